@@ -20,6 +20,7 @@ from promolake.operators.daysplit import weekday_weekend_sales
 from promolake.operators.facts import filter_promoted
 from promolake.operators.promotions import current_promotions
 from promolake.schema import AGGREGATE_KEYS, UPDATE_COLUMN
+from promolake.sources.versioned import latest_version, read_latest, write_version
 
 
 def _at_or_before(mark: str | None):
@@ -66,3 +67,15 @@ def merge_aggregate_delta(previous: DataFrame, promotion: DataFrame, facts: dict
             F.sum("weekend_sales").cast("decimal(20,4)").alias("weekend_sales"),
         )
     )
+
+
+def update_stored_aggregate(spark, root: str, promotion: DataFrame, facts: dict[str, DataFrame],
+                            calendar: DataFrame, store: DataFrame, marks: dict[str, str | None]) -> DataFrame:
+    """Merge the rows after ``marks`` into the stored aggregate and store the result as
+    its next version (see ``promolake.sources.versioned``); returns the new version."""
+    version = latest_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no stored aggregate under {root}")
+    merged = merge_aggregate_delta(read_latest(spark, root), promotion, facts, calendar, store, marks)
+    write_version(spark, merged, root, version + 1)
+    return read_latest(spark, root)
