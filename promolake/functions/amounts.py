@@ -27,7 +27,10 @@ def is_valid_amount(text: Column | str, precision: int = 10, scale: int = 4) ->
     without rounding: at most precision - scale significant integer digits and at
     most scale significant fraction digits. NULL text gives NULL.
     """
-    t = F.trim(_as_column(text))
+    return _fits(F.trim(_as_column(text)), precision, scale)
+
+
+def _fits(t: Column, precision: int, scale: int) -> Column:
     integer_digits = F.regexp_extract(t, _INTEGER_DIGITS, 1)
     fraction_digits = F.regexp_extract(t, _FRACTION_DIGITS, 1)
     return (
@@ -40,7 +43,7 @@ def is_valid_amount(text: Column | str, precision: int = 10, scale: int = 4) ->
 def amount_from_text(text: Column | str, precision: int = 10, scale: int = 4) -> Column:
     """The exact decimal value of an amount stored as text, or NULL when it isn't valid."""
     t = F.trim(_as_column(text))
-    return F.when(is_valid_amount(t, precision, scale), t.try_cast(f"decimal({precision},{scale})"))
+    return F.when(_fits(t, precision, scale), t.try_cast(f"decimal({precision},{scale})"))
 
 
 def whole_number(c: Column | str) -> Column:

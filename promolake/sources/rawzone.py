@@ -19,7 +19,7 @@ append. The mark in the newest commit record is the table's high-water mark.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +46,13 @@ class Commit:
 
 @dataclass
 class RawZone:
+    """One writer per table at a time is assumed; the commit log read for a table
+    is remembered by this object and updated as it commits."""
+
     spark: SparkSession
     root: str
     file_format: str = AVRO
+    _known: dict = field(default_factory=dict, repr=False)
 
     def folder(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -61,6 +65,11 @@ class RawZone:
 
     def commits(self, table: str) -> list[Commit]:
         """Committed batches of a table in order (one small record per batch)."""
+        if table not in self._known:
+            self._known[table] = self._read_commits(table)
+        return list(self._known[table])
+
+    def _read_commits(self, table: str) -> list[Commit]:
         try:
             rows = (
                 self.spark.read.schema(COMMIT_DDL)
@@ -106,6 +115,8 @@ class RawZone:
             [(c.batch, c.kind, c.rows, c.previous_mark, c.mark, c.folder_name()) for c in commits], COMMIT_DDL
         )
         records.coalesce(1).write.mode("overwrite").json(f"{self._commit_root(table)}/{commits[0].batch:012d}")
+        known = [c for c in self.commits(table) if c.batch < commits[0].batch]
+        self._known[table] = known + sorted(commits, key=lambda c: c.batch)
 
     def write_batch(self, table: str, rows: DataFrame, kind: str, mark_column: str | None = None,
                     previous_mark: str | None = None, commit_empty: bool = False,
