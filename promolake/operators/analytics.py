@@ -72,14 +72,18 @@ def promotion_cost_sales_regression(cleansed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_promotion(cleansed: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per promotion.
-
-    A relative standard deviation of 1% keeps every estimate well within 5% of
-    the exact count while each group's sketch stays a few kilobytes.
+def approx_distinct_customers_by_promotion(cleansed: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct customers per promotion.
+
+    The sketch keeps exact coupons while a promotion has few customers (so
+    small counts come out exact) and switches to 2^``lg_config_k`` registers
+    beyond that: 16 KB per promotion and a relative standard error of 0.8%,
+    which keeps every estimate well within 5% of the exact count. Sketches
+    merge before the shuffle, so only one sketch per promotion and task moves.
     """
+    sketch = F.hll_sketch_agg("customer_id", lg_config_k)
     return cleansed.groupBy("promotion_id").agg(
-        F.approx_count_distinct("customer_id", rsd=relative_error).cast("double").alias("distinct_customers")
+        F.hll_sketch_estimate(sketch).cast("double").alias("distinct_customers")
     )
 
 

@@ -2,8 +2,8 @@
 
 Each table's mark lives in ``<root>/table_name=<table>/`` as a one-line
 comma-separated file holding ``yyyy-MM-dd HH:mm:ss.ffffff``; saving a new mark
-replaces only that table's folder (dynamic partition overwrite). An empty line
-means the table has no mark.
+replaces only that table's folder (dynamic partition overwrite). The text
+``\\N`` means the table has no mark.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from promolake.functions.marks import format_mark, parse_mark
 
+# Text written for a table without a mark.
+_NO_MARK = "\\N"
+
 
 def latest_marks(tables: dict[str, DataFrame], column: str = "last_update_date") -> DataFrame:
     """Each table's newest non-NULL update time (NULL when it has no dated rows).
@@ -37,7 +40,7 @@ def save_marks(marks: DataFrame, root: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "false")
-        .option("emptyValue", "")
+        .option("nullValue", _NO_MARK)
         .partitionBy("table_name")
         .csv(root)
     )
@@ -45,8 +48,13 @@ def save_marks(marks: DataFrame, root: str) -> None:
 
 def read_marks(spark: SparkSession, root: str) -> DataFrame:
     """Read saved marks back as (table_name, mark TIMESTAMP_NTZ)."""
-    raw = spark.read.schema("mark STRING, table_name STRING").option("header", "false").csv(root)
-    return raw.select("table_name", parse_mark(F.nullif(F.col("mark"), F.lit(""))).alias("mark"))
+    raw = (
+        spark.read.schema("mark STRING, table_name STRING")
+        .option("header", "false")
+        .option("nullValue", _NO_MARK)
+        .csv(root)
+    )
+    return raw.select("table_name", parse_mark("mark").alias("mark"))
 
 
 def parse_saved_marks(load_marks: DataFrame) -> DataFrame:
