@@ -378,3 +378,26 @@ def merge_promotion_updates_job(spark: SparkSession, source_dir: str) -> DataFra
     empty = spark.createDataFrame([], promotion.schema)
     merge_promotion_versions(empty, promotion).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- further views of the same data -----------------------------------------------------
+
+def promotion_return_on_cost_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promoted sales per promotion against its current cost."""
+    return analytics.promotion_return_on_cost(_cleansed(_sources(spark, source_dir)))
+
+
+def promotion_lift_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promoted versus unpromoted sales per region and month."""
+    src = _sources(spark, source_dir)
+    return analytics.promotion_lift_by_region(
+        union_fact_years(*_facts(src)), filter_promoted(src.table("promotion")),
+        src.table("time_by_day"), src.table("store"),
+    )
+
+
+def sales_outside_promotion_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per promotion, promoted sales made outside its planned run."""
+    src = _sources(spark, source_dir)
+    cleansed = _cleansed(src, promotion_columns=("cost", "start_date", "end_date"))
+    return quality.sales_outside_promotion_run(cleansed, src.table("time_by_day"))

@@ -120,3 +120,44 @@ def top_products_by_region(star: DataFrame, n: int = 10) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("est_rows"))
     )
     return top_n(counts, ["region_id"], [F.col("est_rows").desc(), F.col("product_id").asc_nulls_last()], n)
+
+
+def promotion_return_on_cost(cleansed: DataFrame) -> DataFrame:
+    """Per promotion: its current name and cost, total promoted sales and rows, and
+    sales per unit of cost (NULL when the cost is NULL or 0)."""
+    summed = cleansed.groupBy("promotion_id").agg(
+        F.max("promotion_name").alias("promotion_name"),
+        F.max("cost").alias("cost"),
+        F.sum("store_sales").cast("decimal(20,4)").alias("store_sales"),
+        F.count(F.lit(1)).alias("sale_rows"),
+    )
+    per_cost = F.when(F.col("cost") != 0, F.col("store_sales").cast("double") / F.col("cost").cast("double"))
+    return summed.withColumn("sales_per_cost", per_cost.cast("double"))
+
+
+def promotion_lift_by_region(sales: DataFrame, promoted_ids: DataFrame, calendar: DataFrame,
+                             store: DataFrame) -> DataFrame:
+    """Promoted and unpromoted sales per region, year and month, and the promoted share.
+
+    ``sales`` are all fact rows (both years); a sale is promoted when its
+    promotion_id is above 0 and the promotion exists (``promoted_ids``), and
+    unpromoted when its promotion_id is 0. Sales must match the calendar and
+    the store; NULL amounts are ignored.
+    """
+    flagged = sales.join(
+        promoted_ids.select("promotion_id").distinct().withColumn("_known", F.lit(True)), "promotion_id", "left"
+    )
+    joined = flagged.join(calendar.select("time_id", "the_year", "the_month"), "time_id").join(
+        store.select("store_id", "region_id"), "store_id"
+    )
+    promoted = (F.col("promotion_id") > 0) & F.col("_known").isNotNull()
+    summed = joined.groupBy("region_id", "the_year", "the_month").agg(
+        F.coalesce(F.sum(F.when(promoted, F.col("store_sales"))), F.lit(0)).cast("decimal(38,4)").alias("promoted_sales"),
+        F.coalesce(F.sum(F.when(F.col("promotion_id") == 0, F.col("store_sales"))), F.lit(0))
+        .cast("decimal(38,4)")
+        .alias("unpromoted_sales"),
+    )
+    total = F.col("promoted_sales") + F.col("unpromoted_sales")
+    return summed.withColumn(
+        "promoted_share", F.when(total != 0, F.col("promoted_sales").cast("double") / total.cast("double"))
+    )

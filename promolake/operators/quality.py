@@ -102,3 +102,22 @@ def late_arriving_sales(facts: dict[str, DataFrame], calendar: DataFrame, days:
             .select(F.lit(name).alias("table_name"), "the_year", "the_month", "all_rows", "late_rows")
         )
     return reduce(DataFrame.unionByName, per_table)
+
+
+def sales_outside_promotion_run(cleansed_with_run: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per promotion: promoted sales on calendar days, how many fall outside the current
+    version's planned run (before its start day or after its end day), and how many
+    have no planned run to compare with (NULL start or end).
+
+    ``cleansed_with_run`` is the cleansed zone carrying the current version's
+    ``start_date`` and ``end_date``.
+    """
+    dated = cleansed_with_run.join(calendar.select("time_id", "the_date"), "time_id")
+    start, end = F.to_date("start_date"), F.to_date("end_date")
+    unknown = F.col("start_date").isNull() | F.col("end_date").isNull()
+    outside = ~unknown & ((F.col("the_date") < start) | (F.col("the_date") > end))
+    return dated.groupBy("promotion_id").agg(
+        F.count(F.lit(1)).alias("sale_rows"),
+        F.count_if(outside).alias("outside_rows"),
+        F.count_if(unknown).alias("no_run_rows"),
+    )

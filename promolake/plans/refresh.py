@@ -1,8 +1,9 @@
 """Weekly full refresh and hourly incremental refresh of every zone and report.
 
 One Spark application per refresh: snapshot or delta load into the raw zone,
-then the cleansed zone (Parquet), the curated aggregate (CSV), the published
-warehouse table and the two report tables. The raw zone's committed batches
+then the cleansed zone (Parquet), the curated aggregate (CSV), an audit of the
+sales the aggregate drops, the published warehouse table and the two report
+tables. The raw zone's committed batches
 identify what was loaded; a record of them is written only after the reports,
 so a rebuild that fails is retried by the next run even when no new rows
 arrived, and a run with nothing new skips the rebuild.
@@ -19,6 +20,7 @@ from pyspark.errors import AnalysisException
 
 from promolake.operators.cleanse import cleanse_promotion_sales, star_join_calendar_store
 from promolake.operators.daysplit import weekday_weekend_sales
+from promolake.operators.quality import unmatched_sales_audit
 from promolake.operators.reports import best_promotions_report, total_sales_report
 from promolake.plans.ingest import incremental_load, snapshot_load
 from promolake.schema import FACT_TABLES, SOURCE_TABLES
@@ -41,12 +43,13 @@ class Zones:
     published: str
     database: str
     warehouse_location: str | None = None
+    audit: str | None = None
 
     @classmethod
     def under(cls, root: str, database: str) -> "Zones":
         root = root.rstrip("/")
         return cls(f"{root}/raw", f"{root}/cleansed", f"{root}/curated", f"{root}/published",
-                   database, f"{root}/warehouse")
+                   database, f"{root}/warehouse", f"{root}/audit")
 
     def table(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -78,10 +81,20 @@ def _record_published(spark: SparkSession, zones: Zones, state: dict) -> None:
 
 
 def rebuild(spark: SparkSession, zone: RawZone, zones: Zones) -> DataFrame:
-    """Rebuild cleansed, curated, published and report tables from the whole raw zone."""
+    """Rebuild cleansed, curated, published and report tables from the whole raw zone.
+
+    When ``zones.audit`` is set, the count of fact rows the aggregate keeps and
+    drops (by reason) is written there before anything is published.
+    """
     state = zone.state(SOURCE_TABLES)
     write_cleansed(build_cleansed(zone), zones.cleansed)
     write_curated_csv(build_aggregate(spark, zone, zones.cleansed), zones.curated)
+    if zones.audit:
+        audit = unmatched_sales_audit(
+            {t: zone.read(t) for t in FACT_TABLES}, zone.read("promotion"), zone.read("time_by_day"),
+            zone.read("store"),
+        )
+        audit.coalesce(1).write.mode("overwrite").parquet(zones.audit)
     published = publish_aggregate(spark, zones.curated, zones.database, AGGREGATE_TABLE, zones.warehouse_location)
     replace_table(total_sales_report(published), zones.table(TOTAL_SALES_TABLE))
     replace_table(best_promotions_report(published), zones.table(BEST_PROMOTIONS_TABLE))
