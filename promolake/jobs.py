@@ -9,13 +9,11 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from promolake.operators import analytics, quality, reports
 from promolake.operators.cleanse import (
     cleanse_promotion_sales,
     matched_sales,
-    star_join_calendar_store,
     star_join_columns,
     within_period,
 )
@@ -32,7 +30,6 @@ from promolake.schema import (
     FACT_COLUMNS,
     FACT_TABLES,
     SALES_1998_SOURCE_DDL,
-    SOURCE_TABLES,
     TRACKED_TABLES,
 )
 from promolake.settings import new_run_folder

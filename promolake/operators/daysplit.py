@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolake.functions.days import is_weekday, is_weekend
-from promolake.schema import AGGREGATE_KEYS
-
-MONTH_KEYS = ("promotion_id", "region_id", "the_year", "the_month")
+from promolake.schema import AGGREGATE_KEYS, WEEKEND_DAYS
 
 
 def _any_null(columns) -> Column:
@@ -51,22 +49,25 @@ def weekday_weekend_sales(matched: DataFrame, merge_null_keys: bool = False) ->
     )
 
 
+# The matched variant is written in Spark SQL over the matched sales, passed to
+# ``spark.sql`` as a DataFrame argument (no session-wide view name is taken).
+_WEEKEND_LIST = ", ".join(f"'{d}'" for d in WEEKEND_DAYS)
+MATCHED_HALVES_SQL = """
+SELECT promotion_id, region_id, the_year, the_month,
+       CAST(sum(CASE WHEN the_day NOT IN ('Saturday', 'Sunday') THEN store_sales END) AS DECIMAL(20,4))
+         AS weekday_sales,
+       CAST(sum(CASE WHEN the_day IN ('Saturday', 'Sunday') THEN store_sales END) AS DECIMAL(20,4))
+         AS weekend_sales
+FROM {matched}
+WHERE the_day IS NOT NULL
+  AND promotion_id IS NOT NULL AND region_id IS NOT NULL AND the_year IS NOT NULL AND the_month IS NOT NULL
+GROUP BY promotion_id, region_id, the_year, the_month
+HAVING count_if(the_day NOT IN ('Saturday', 'Sunday')) > 0 AND count_if(the_day IN ('Saturday', 'Sunday')) > 0
+""".replace("'Saturday', 'Sunday'", _WEEKEND_LIST)
+
+
 def weekday_weekend_sales_matched(matched: DataFrame) -> DataFrame:
     """Groups of promotion, region, year and month (no NULL key, cost not a key) that
     have at least one weekday and one weekend sale, with both sums (a half whose
     amounts are all NULL sums to NULL)."""
-    keyed = matched.where(F.col("the_day").isNotNull() & ~_any_null(MONTH_KEYS))
-    return (
-        keyed.groupBy(*MONTH_KEYS)
-        .agg(
-            *_side_sums(),
-            F.count_if(is_weekday()).alias("_weekday_rows"),
-            F.count_if(is_weekend()).alias("_weekend_rows"),
-        )
-        .where((F.col("_weekday_rows") > 0) & (F.col("_weekend_rows") > 0))
-        .select(
-            *MONTH_KEYS,
-            F.col("weekday_sales").cast("decimal(20,4)").alias("weekday_sales"),
-            F.col("weekend_sales").cast("decimal(20,4)").alias("weekend_sales"),
-        )
-    )
+    return matched.sparkSession.sql(MATCHED_HALVES_SQL, matched=matched)

@@ -24,7 +24,7 @@ from promolake.operators.quality import unmatched_sales_audit
 from promolake.operators.reports import best_promotions_report, total_sales_report
 from promolake.plans.ingest import incremental_load, snapshot_load
 from promolake.schema import FACT_TABLES, SOURCE_TABLES
-from promolake.sources.files import read_curated_csv, write_cleansed, write_curated_csv
+from promolake.sources.files import write_cleansed, write_curated_csv
 from promolake.sources.rawzone import RawZone
 from promolake.sources.warehouse import publish_aggregate, replace_table
 
