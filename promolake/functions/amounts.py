@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An amount is an optional sign, digits, and optionally a point followed by digits.
-_AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Integer digits after leading zeros, and fraction digits before trailing zeros.
-_INTEGER_DIGITS = r"^[+-]?0*([0-9]*)"
-_FRACTION_DIGITS = r"\.([0-9]*?)0*$"
+
+def _amount_pattern(precision: int, scale: int) -> str:
+    """An optional sign and digits, optionally a point and digits, whose value fits
+    DECIMAL(precision, scale) exactly: leading zeros, then at most precision - scale
+    integer digits; trailing zeros aside, at most scale fraction digits."""
+    integer = f"(?=[0-9])0*[0-9]{{0,{precision - scale}}}"
+    fraction = f"(\\.(?=[0-9])[0-9]{{0,{scale}}}0*)?"
+    return f"^[+-]?{integer}{fraction}$"
 
 
 def _as_column(c: Column | str) -> Column:
@@ -24,26 +27,15 @@ def is_valid_amount(text: Column | str, precision: int = 10, scale: int = 4) ->
     """True when the text, trimmed of spaces, is a plain decimal that fits exactly.
 
     "Fits exactly" means the value is representable in DECIMAL(precision, scale)
-    without rounding: at most precision - scale significant integer digits and at
-    most scale significant fraction digits. NULL text gives NULL.
+    without rounding. NULL text gives NULL.
     """
-    return _fits(F.trim(_as_column(text)), precision, scale)
-
-
-def _fits(t: Column, precision: int, scale: int) -> Column:
-    integer_digits = F.regexp_extract(t, _INTEGER_DIGITS, 1)
-    fraction_digits = F.regexp_extract(t, _FRACTION_DIGITS, 1)
-    return (
-        t.rlike(_AMOUNT_PATTERN)
-        & (F.length(integer_digits) <= precision - scale)
-        & (F.length(fraction_digits) <= scale)
-    )
+    return F.trim(_as_column(text)).rlike(_amount_pattern(precision, scale))
 
 
 def amount_from_text(text: Column | str, precision: int = 10, scale: int = 4) -> Column:
     """The exact decimal value of an amount stored as text, or NULL when it isn't valid."""
     t = F.trim(_as_column(text))
-    return F.when(_fits(t, precision, scale), t.try_cast(f"decimal({precision},{scale})"))
+    return F.when(t.rlike(_amount_pattern(precision, scale)), t.try_cast(f"decimal({precision},{scale})"))
 
 
 def whole_number(c: Column | str) -> Column:
