@@ -31,6 +31,7 @@ from promolake.schema import (
     FACT_TABLES,
     SALES_1998_SOURCE_DDL,
     TRACKED_TABLES,
+    WAREHOUSE_AGGREGATE_DDL,
 )
 from promolake.settings import new_run_folder
 from promolake.sources import files, marks, warehouse
@@ -118,8 +119,9 @@ def weekday_weekend_sales_for_period_job(spark: SparkSession, source_dir: str,
 # --- reports -------------------------------------------------------------------------------
 
 def _replace_and_read(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    database = f"promolake_{label}_{new_run_folder(spark, label).rsplit('/', 1)[-1]}"
-    warehouse.ensure_database(spark, database, new_run_folder(spark, f"{label}-warehouse"))
+    root = new_run_folder(spark, label)
+    database = f"promolake_{label}_{root.rsplit('/', 1)[-1]}"
+    warehouse.ensure_database(spark, database, f"{root}/warehouse")
     name = f"`{database}`.`{label}`"
     warehouse.replace_table(df, name)
     return spark.table(name)
@@ -313,6 +315,7 @@ def bulk_load_curated_csv_job(spark: SparkSession, source_dir: str) -> DataFrame
     database = f"promolake_{root.rsplit('/', 1)[-1]}"
     warehouse.ensure_database(spark, database, f"{root}/warehouse")
     table = f"`{database}`.`aggregate_sales`"
+    warehouse.replace_with_empty(spark, table, WAREHOUSE_AGGREGATE_DDL)
     warehouse.bulk_load_curated(spark, f"{root}/curated", table)
     return warehouse.bulk_load_curated(spark, f"{root}/curated", table)
 
