@@ -339,14 +339,14 @@ def rows_changed_since_mark_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def snapshot_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Initial full load into a new raw zone."""
-    zone = RawZone(spark, new_run_folder(spark, "raw"))
+    zone = RawZone(spark, new_run_folder(spark, "raw"), fresh=True)
     return ingest.snapshot_load(spark, _sources(spark, source_dir), zone)
 
 
 def incremental_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incremental load from the saved marks into a new raw zone."""
     src = _sources(spark, source_dir)
-    zone = RawZone(spark, new_run_folder(spark, "raw"))
+    zone = RawZone(spark, new_run_folder(spark, "raw"), fresh=True)
     return ingest.incremental_load(spark, src, zone, _saved_marks(src))
 
 
@@ -359,7 +359,7 @@ def detect_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def catch_up_incremental_loads_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay hourly loads from the saved marks into a new raw zone."""
     src = _sources(spark, source_dir)
-    zone = RawZone(spark, new_run_folder(spark, "raw"))
+    zone = RawZone(spark, new_run_folder(spark, "raw"), fresh=True)
     return ingest.catch_up_incremental_loads(spark, src, zone, _saved_marks(src))
 
 
@@ -367,7 +367,7 @@ def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly rebuild into fresh zones; returns the published aggregate."""
     root = new_run_folder(spark, "refresh")
     zones = refresh.Zones.under(root, f"promolake_{root.rsplit('/', 1)[-1]}")
-    return refresh.full_refresh(spark, _sources(spark, source_dir), zones)
+    return refresh.full_refresh(spark, _sources(spark, source_dir), zones, fresh=True)
 
 
 def merge_promotion_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -102,12 +102,13 @@ def rebuild(spark: SparkSession, zone: RawZone, zones: Zones) -> DataFrame:
     return spark.table(zones.table(AGGREGATE_TABLE))
 
 
-def full_refresh(spark: SparkSession, sources, zones: Zones) -> DataFrame:
+def full_refresh(spark: SparkSession, sources, zones: Zones, fresh: bool = False) -> DataFrame:
     """Snapshot every source table, then rebuild and republish everything.
 
+    ``fresh`` declares zones this process has just created (nothing to read yet).
     Returns the published aggregate table.
     """
-    zone = RawZone(spark, zones.raw)
+    zone = RawZone(spark, zones.raw, fresh=fresh)
     snapshot_load(spark, sources, zone)
     return rebuild(spark, zone, zones)
 

@@ -44,14 +44,28 @@ class Commit:
         return self.location or f"batch={self.batch}"
 
 
+def _records_frame(spark: SparkSession, commits: list[Commit]) -> DataFrame:
+    """A DataFrame of commit records; a few are built from literals without a
+    round trip through Python serialization."""
+    values = [(c.batch, c.kind, c.rows, c.previous_mark, c.mark, c.folder_name()) for c in commits]
+    if len(values) > 64:
+        return spark.createDataFrame(values, COMMIT_DDL)
+    names = [part.split()[0] for part in COMMIT_DDL.split(", ")]
+    types = [part.split()[1] for part in COMMIT_DDL.split(", ")]
+    rows = [F.struct(*[F.lit(v).cast(t).alias(n) for v, n, t in zip(row, names, types)]) for row in values]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
 @dataclass
 class RawZone:
     """One writer per table at a time is assumed; the commit log read for a table
-    is remembered by this object and updated as it commits."""
+    is remembered by this object and updated as it commits. ``fresh`` declares a
+    zone folder this process has just created, so there is no log to read yet."""
 
     spark: SparkSession
     root: str
     file_format: str = AVRO
+    fresh: bool = False
     _known: dict = field(default_factory=dict, repr=False)
 
     def folder(self, table: str) -> str:
@@ -66,7 +80,7 @@ class RawZone:
     def commits(self, table: str) -> list[Commit]:
         """Committed batches of a table in order (one small record per batch)."""
         if table not in self._known:
-            self._known[table] = self._read_commits(table)
+            self._known[table] = [] if self.fresh else self._read_commits(table)
         return list(self._known[table])
 
     def _read_commits(self, table: str) -> list[Commit]:
@@ -111,9 +125,7 @@ class RawZone:
         """Make batches visible by writing their commit records in one small file."""
         if not commits:
             return
-        records = self.spark.createDataFrame(
-            [(c.batch, c.kind, c.rows, c.previous_mark, c.mark, c.folder_name()) for c in commits], COMMIT_DDL
-        )
+        records = _records_frame(self.spark, commits)
         records.coalesce(1).write.mode("overwrite").json(f"{self._commit_root(table)}/{commits[0].batch:012d}")
         known = [c for c in self.commits(table) if c.batch < commits[0].batch]
         self._known[table] = known + sorted(commits, key=lambda c: c.batch)
