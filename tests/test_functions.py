@@ -49,3 +49,36 @@ def test_unreadable_mark_is_an_error(spark, bad):
     df = spark.createDataFrame([(bad,)], "m STRING")
     with pytest.raises(Exception):
         df.select(parse_mark(F.col("m"))).collect()
+
+
+def _expected_amount(text):
+    """Brute-force statement of the amount rule with Python's decimal module."""
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t):
+        return None
+    try:
+        value = Decimal(t)
+    except InvalidOperation:
+        return None
+    if value != value.quantize(Decimal("0.0001")) or abs(value) >= Decimal(10) ** 6:
+        return None
+    return value
+
+
+def test_amount_rule_matches_a_brute_force_statement(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = "0123456789" * 3 + "+-. ,e"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))) for _ in range(3000)]
+    texts += [f"{rng.choice(['', '+', '-'])}{'0' * rng.randint(0, 3)}{rng.randint(0, 10 ** rng.randint(1, 8))}"
+              f".{rng.randint(0, 10 ** rng.randint(1, 7))}{'0' * rng.randint(0, 3)}" for _ in range(3000)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    got = {r["i"]: r["v"] for r in df.select("i", amount_from_text("t").alias("v")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == _expected_amount(t), t
