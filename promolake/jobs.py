@@ -401,3 +401,9 @@ def sales_outside_promotion_run_job(spark: SparkSession, source_dir: str) -> Dat
     src = _sources(spark, source_dir)
     cleansed = _cleansed(src, promotion_columns=("cost", "start_date", "end_date"))
     return quality.sales_outside_promotion_run(cleansed, src.table("time_by_day"))
+
+
+def store_type_promotion_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promoted sales per store format and year."""
+    src = _sources(spark, source_dir)
+    return analytics.store_type_promotion_sales(_cleansed(src), src.table("time_by_day"), src.table("store"))

@@ -161,3 +161,14 @@ def promotion_lift_by_region(sales: DataFrame, promoted_ids: DataFrame, calendar
     return summed.withColumn(
         "promoted_share", F.when(total != 0, F.col("promoted_sales").cast("double") / total.cast("double"))
     )
+
+
+def store_type_promotion_sales(cleansed: DataFrame, calendar: DataFrame, store: DataFrame) -> DataFrame:
+    """Promoted sales per store format (as stored; NULL its own group) and calendar year,
+    with the number of distinct promotions and stores behind them."""
+    joined = join_calendar(cleansed, calendar).join(store.select("store_id", "store_type"), "store_id")
+    return joined.groupBy("store_type", "the_year").agg(
+        F.sum("store_sales").cast("decimal(38,4)").alias("store_sales"),
+        F.count_distinct("promotion_id").alias("promotions"),
+        F.count_distinct("store_id").alias("stores"),
+    )
