@@ -41,14 +41,18 @@ def promotion_sales_by_media_type(cleansed_with_media: DataFrame, calendar: Data
     """Sales and number of promotions per media type (as stored) and calendar year.
 
     Expects the cleansed sales carrying their promotion's current ``media_type``.
+    Sales are first summed per promotion (a media type is a promotion
+    attribute), so the distinct count runs over that small result instead of
+    replicating every sale.
     """
-    return (
+    per_promotion = (
         join_calendar(cleansed_with_media, calendar)
-        .groupBy("media_type", "the_year")
-        .agg(
-            F.sum("store_sales").cast("decimal(38,4)").alias("store_sales"),
-            F.count_distinct("promotion_id").alias("promotions"),
-        )
+        .groupBy("media_type", "the_year", "promotion_id")
+        .agg(F.sum("store_sales").alias("store_sales"))
+    )
+    return per_promotion.groupBy("media_type", "the_year").agg(
+        F.sum("store_sales").cast("decimal(38,4)").alias("store_sales"),
+        F.count("promotion_id").alias("promotions"),
     )
 
 
@@ -165,9 +169,18 @@ def promotion_lift_by_region(sales: DataFrame, promoted_ids: DataFrame, calendar
 
 def store_type_promotion_sales(cleansed: DataFrame, calendar: DataFrame, store: DataFrame) -> DataFrame:
     """Promoted sales per store format (as stored; NULL its own group) and calendar year,
-    with the number of distinct promotions and stores behind them."""
-    joined = join_calendar(cleansed, calendar).join(store.select("store_id", "store_type"), "store_id")
-    return joined.groupBy("store_type", "the_year").agg(
+    with the number of distinct promotions and stores behind them.
+
+    Sales are first summed per promotion and store, so the two distinct counts
+    run over that small result rather than over every sale.
+    """
+    per_pair = (
+        join_calendar(cleansed, calendar)
+        .join(store.select("store_id", "store_type"), "store_id")
+        .groupBy("store_type", "the_year", "promotion_id", "store_id")
+        .agg(F.sum("store_sales").alias("store_sales"))
+    )
+    return per_pair.groupBy("store_type", "the_year").agg(
         F.sum("store_sales").cast("decimal(38,4)").alias("store_sales"),
         F.count_distinct("promotion_id").alias("promotions"),
         F.count_distinct("store_id").alias("stores"),
