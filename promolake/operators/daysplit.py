@@ -71,3 +71,68 @@ def weekday_weekend_sales_matched(matched: DataFrame) -> DataFrame:
     have at least one weekday and one weekend sale, with both sums (a half whose
     amounts are all NULL sums to NULL)."""
     return matched.sparkSession.sql(MATCHED_HALVES_SQL, matched=matched)
+
+
+# --- the aggregate kept as mergeable state ------------------------------------------------
+
+STATE_MEASURES = ("weekday_sales", "weekend_sales", "weekday_rows", "weekend_rows")
+
+
+def day_split_state(matched: DataFrame) -> DataFrame:
+    """The aggregate as mergeable state: one row per group (NULL keys grouped
+    together) with both sums (NULL when a half has no amounts) and the number of
+    weekday and weekend sales behind them.
+
+    Both published shapes derive from it (``split_rows``, ``merged_rows``), and
+    two states over disjoint sales merge by adding (``merge_states``).
+    """
+    dated = matched.where(F.col("the_day").isNotNull())
+    return dated.groupBy(*AGGREGATE_KEYS).agg(
+        *_side_sums(),
+        F.count_if(is_weekday()).alias("weekday_rows"),
+        F.count_if(is_weekend()).alias("weekend_rows"),
+    )
+
+
+def merge_states(*states: DataFrame) -> DataFrame:
+    """Add states over disjoint sales group by group. Every input must carry the
+    same measure columns (all four, or just the two sums)."""
+    measures = [c for c in STATE_MEASURES if c in states[0].columns]
+    combined = reduce(DataFrame.unionByName, [s.select(*AGGREGATE_KEYS, *measures) for s in states])
+    sums = {"weekday_sales", "weekend_sales"}
+    return combined.groupBy(*AGGREGATE_KEYS).agg(
+        *[
+            F.sum(c).cast("decimal(20,4)").alias(c) if c in sums else F.sum(c).cast("bigint").alias(c)
+            for c in measures
+        ]
+    )
+
+
+def merged_rows(state: DataFrame) -> DataFrame:
+    """One row per group with a missing side as 0: the aggregate with NULL keys grouped."""
+    return state.select(
+        *AGGREGATE_KEYS,
+        F.coalesce("weekday_sales", F.lit(0)).cast("decimal(20,4)").alias("weekday_sales"),
+        F.coalesce("weekend_sales", F.lit(0)).cast("decimal(20,4)").alias("weekend_sales"),
+    )
+
+
+def split_rows(state: DataFrame) -> DataFrame:
+    """The curated aggregate from state: a group with a NULL key gives a weekday row
+    and a weekend row (each only if it has such sales), others give one row."""
+    zero = F.lit(0).cast("decimal(20,4)")
+    wd = F.coalesce("weekday_sales", zero).cast("decimal(20,4)")
+    we = F.coalesce("weekend_sales", zero).cast("decimal(20,4)")
+
+    def half(present, weekday, weekend):
+        return F.when(present, F.struct(weekday.alias("weekday_sales"), weekend.alias("weekend_sales")))
+
+    halves = F.when(
+        _any_null(AGGREGATE_KEYS),
+        F.array(half(F.col("weekday_rows") > 0, wd, zero), half(F.col("weekend_rows") > 0, zero, we)),
+    ).otherwise(F.array(half(F.lit(True), wd, we)))
+    return (
+        state.select(*AGGREGATE_KEYS, F.explode(halves).alias("_half"))
+        .where(F.col("_half").isNotNull())
+        .select(*AGGREGATE_KEYS, "_half.weekday_sales", "_half.weekend_sales")
+    )

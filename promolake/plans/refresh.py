@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from promolake.operators.cleanse import cleanse_promotion_sales, star_join_calendar_store
-from promolake.operators.daysplit import weekday_weekend_sales
+from promolake.operators.daysplit import day_split_state, split_rows, weekday_weekend_sales
 from promolake.operators.quality import unmatched_sales_audit
 from promolake.operators.reports import best_promotions_report, total_sales_report
+from promolake.plans.incremental import merge_day_split
 from promolake.plans.ingest import incremental_load, snapshot_load
-from promolake.schema import FACT_TABLES, SOURCE_TABLES
+from promolake.schema import FACT_TABLES, SOURCE_TABLES, TRACKED_TABLES
 from promolake.sources.files import write_cleansed, write_curated_csv
 from promolake.sources.rawzone import RawZone
+from promolake.sources.versioned import latest_version, read_latest, write_version
 from promolake.sources.warehouse import publish_aggregate, replace_table
 
 AGGREGATE_TABLE = "aggregate_sales"
@@ -44,12 +46,13 @@ class Zones:
     database: str
     warehouse_location: str | None = None
     audit: str | None = None
+    state: str | None = None
 
     @classmethod
     def under(cls, root: str, database: str) -> "Zones":
         root = root.rstrip("/")
         return cls(f"{root}/raw", f"{root}/cleansed", f"{root}/curated", f"{root}/published",
-                   database, f"{root}/warehouse", f"{root}/audit")
+                   database, f"{root}/warehouse", f"{root}/audit", f"{root}/state")
 
     def table(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -66,6 +69,12 @@ def build_aggregate(spark: SparkSession, zone: RawZone, cleansed_path: str) -> D
     return weekday_weekend_sales(star_join_calendar_store(cleansed, zone.read("time_by_day"), zone.read("store")))
 
 
+def build_state(spark: SparkSession, zone: RawZone, cleansed_path: str) -> DataFrame:
+    """The aggregate's mergeable state from the cleansed zone and the raw dimensions."""
+    cleansed = spark.read.parquet(cleansed_path)
+    return day_split_state(star_join_calendar_store(cleansed, zone.read("time_by_day"), zone.read("store")))
+
+
 def _published_state(spark: SparkSession, zones: Zones) -> dict | None:
     try:
         rows = spark.read.text(zones.published).collect()
@@ -84,16 +93,28 @@ def rebuild(spark: SparkSession, zone: RawZone, zones: Zones) -> DataFrame:
     """Rebuild cleansed, curated, published and report tables from the whole raw zone.
 
     When ``zones.audit`` is set, the count of fact rows the aggregate keeps and
-    drops (by reason) is written there before anything is published.
+    drops (by reason) is written there before anything is published. When
+    ``zones.state`` is set, the aggregate is kept there as mergeable state.
     """
     state = zone.state(SOURCE_TABLES)
     write_cleansed(build_cleansed(zone), zones.cleansed)
-    write_curated_csv(build_aggregate(spark, zone, zones.cleansed), zones.curated)
-    if zones.audit:
-        audit = unmatched_sales_audit(
-            {t: zone.read(t) for t in FACT_TABLES}, zone.read("promotion"), zone.read("time_by_day"),
-            zone.read("store"),
-        )
+    if zones.state:
+        # Keep the aggregate as mergeable state so later refreshes can apply deltas.
+        version = (latest_version(spark, zones.state) or 0) + 1
+        write_version(spark, build_state(spark, zone, zones.cleansed), zones.state, version)
+        aggregate = split_rows(read_latest(spark, zones.state))
+    else:
+        aggregate = build_aggregate(spark, zone, zones.cleansed)
+    return _publish(spark, zone, zones, state, aggregate, {t: zone.read(t) for t in FACT_TABLES})
+
+
+def _publish(spark: SparkSession, zone: RawZone, zones: Zones, state: dict, aggregate: DataFrame,
+             audited: dict[str, DataFrame]) -> DataFrame:
+    """Write the curated files, audit the given fact rows, publish the aggregate and
+    both reports, and record what was published."""
+    write_curated_csv(aggregate, zones.curated)
+    if zones.audit and audited:
+        audit = unmatched_sales_audit(audited, zone.read("promotion"), zone.read("time_by_day"), zone.read("store"))
         audit.coalesce(1).write.mode("overwrite").parquet(zones.audit)
     published = publish_aggregate(spark, zones.curated, zones.database, AGGREGATE_TABLE, zones.warehouse_location)
     replace_table(total_sales_report(published), zones.table(TOTAL_SALES_TABLE))
@@ -119,16 +140,60 @@ def has_unpublished_changes(spark: SparkSession, zone: RawZone, zones: Zones) ->
 
 
 def incremental_refresh(spark: SparkSession, sources, zones: Zones,
-                        saved_marks: dict[str, str | None] | None = None) -> DataFrame:
-    """Load deltas since the marks and, only if anything is unpublished, rebuild.
-
-    Returns the published aggregate table.
+                        saved_marks: dict[str, str | None] | None = None, rescan: bool = True) -> DataFrame:
+    """Load deltas since the marks and, only if anything is unpublished, refresh.
+
+    With ``rescan`` the zones are rebuilt from the whole raw zone. Without it
+    the stored aggregate state is brought up to date from the newly committed
+    batches alone (see ``refresh_from_deltas``), so an hourly refresh costs in
+    proportion to what arrived rather than to all history. Returns the
+    published aggregate table.
     """
     zone = RawZone(spark, zones.raw)
     incremental_load(spark, sources, zone, saved_marks)
-    if has_unpublished_changes(spark, zone, zones):
+    if not has_unpublished_changes(spark, zone, zones):
+        return spark.table(zones.table(AGGREGATE_TABLE))
+    if rescan:
         return rebuild(spark, zone, zones)
-    return spark.table(zones.table(AGGREGATE_TABLE))
+    return refresh_from_deltas(spark, zone, zones)
+
+
+def refresh_from_deltas(spark: SparkSession, zone: RawZone, zones: Zones) -> DataFrame:
+    """Apply the batches committed since the last publish to the stored aggregate
+    state, then rewrite the curated files and republish.
+
+    Falls back to a full rebuild when there is no stored state or published
+    record yet, when a dimension (store or calendar) changed, or when a table
+    received a new snapshot. The cleansed zone is left to the next rebuild.
+    """
+    published = _published_state(spark, zones)
+    current = zone.state(SOURCE_TABLES)
+    previous = read_latest(spark, zones.state) if zones.state else None
+    if (
+        published is None
+        or previous is None
+        or any(published.get(t) != current[t] for t in SOURCE_TABLES if t not in TRACKED_TABLES)
+        or any(published.get(t, -1) < 0 for t in TRACKED_TABLES)
+        or any((zone.latest_snapshot(t) or -1) > published.get(t, -1) for t in TRACKED_TABLES)
+    ):
+        return rebuild(spark, zone, zones)
+
+    def since(table: str) -> list[DataFrame]:
+        return [zone.read(table, after=published[table])] if current[table] > published[table] else []
+
+    new_facts = {t: since(t)[0] for t in FACT_TABLES if since(t)}
+    merged = merge_day_split(
+        previous,
+        zone.read("promotion", through=published["promotion"]),
+        zone.read("promotion"),
+        [zone.read(t, through=published[t]) for t in FACT_TABLES],
+        list(new_facts.values()),
+        zone.read("time_by_day"),
+        zone.read("store"),
+    )
+    write_version(spark, merged, zones.state, latest_version(spark, zones.state) + 1)
+    aggregate = split_rows(read_latest(spark, zones.state))
+    return _publish(spark, zone, zones, current, aggregate, new_facts)
 
 
 def reconcile(full: DataFrame, incremental: DataFrame) -> DataFrame:

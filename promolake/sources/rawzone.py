@@ -153,14 +153,26 @@ class RawZone:
         start = snapshots[-1] if snapshots else 0
         return [c for c in done if c.batch >= start]
 
-    def read(self, table: str) -> DataFrame:
-        """The table as loaded: latest snapshot plus every committed delta after it."""
-        visible = self.visible_batches(table)
+    def read(self, table: str, after: int | None = None, through: int | None = None) -> DataFrame:
+        """The table as loaded: latest snapshot plus every committed delta after it.
+
+        ``after`` and ``through`` narrow the read to the visible batches numbered
+        above ``after`` and up to ``through``.
+        """
+        visible = [
+            c for c in self.visible_batches(table)
+            if (after is None or c.batch > after) and (through is None or c.batch <= through)
+        ]
         if not visible:
-            raise FileNotFoundError(f"raw zone has no committed batch for {table}")
+            raise FileNotFoundError(f"raw zone has no committed batch for {table} in that range")
         folders = sorted({c.folder_name() for c in visible})
         return self.spark.read.format(self.file_format).load([f"{self.folder(table)}/{f}" for f in folders])
 
+    def latest_snapshot(self, table: str) -> int | None:
+        """Number of the newest committed snapshot batch, if any."""
+        snapshots = [c.batch for c in self.commits(table) if c.kind == "snapshot"]
+        return snapshots[-1] if snapshots else None
+
     def state(self, tables) -> dict[str, int]:
         """Last committed batch per table: what a rebuild would read."""
         out = {}

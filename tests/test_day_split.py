@@ -89,3 +89,21 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = rows(weekday_weekend_sales(matched.repartition(1)))
     many = rows(weekday_weekend_sales(matched.repartition(7)))
     assert one == many
+
+
+def test_state_gives_both_shapes(spark):
+    from promolake.operators.daysplit import day_split_state, merged_rows, split_rows
+
+    _, matched = _matched(spark)
+    state = day_split_state(matched)
+    assert rows(split_rows(state)) == rows(weekday_weekend_sales(matched))
+    assert rows(merged_rows(state)) == rows(weekday_weekend_sales(matched, merge_null_keys=True))
+
+
+def test_states_over_disjoint_sales_add_up(spark):
+    from promolake.operators.daysplit import day_split_state, merge_states, split_rows
+
+    _, matched = _matched(spark)
+    first = day_split_state(matched.where("time_id <= 2"))
+    second = day_split_state(matched.where("time_id > 2"))
+    assert rows(split_rows(merge_states(first, second))) == rows(weekday_weekend_sales(matched))

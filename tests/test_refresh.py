@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from promolake.plans import refresh
@@ -84,3 +85,35 @@ def test_merging_the_delta_equals_a_rebuild(spark):
     merged = merge_aggregate_delta(previous, promotion, facts, cal, store, saved)
     rebuilt = weekday_weekend_sales(matched_sales(promotion, cal, store, *facts.values()), merge_null_keys=True)
     assert normalized(merged.collect()) == normalized(rebuilt.collect())
+
+
+class _UpTo:
+    """Source tables showing only rows dated up to a cutoff (or undated)."""
+
+    def __init__(self, src, cutoff):
+        self.src, self.cutoff = src, cutoff
+
+    def table(self, name):
+        df = self.src.table(name)
+        if name in TRACKED_TABLES and self.cutoff is not None:
+            df = df.where(_up_to(self.cutoff))
+        return df
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_delta_refreshes_equal_a_full_refresh(spark, scratch_dir, folder):
+    src = FileSources(spark, data_dir(folder))
+    saved = saved_marks_as_text(src.table("load_marks"))
+    full = refresh.full_refresh(spark, src, refresh.Zones.under(f"{scratch_dir}/full", "d_full"))
+    zones = refresh.Zones.under(f"{scratch_dir}/delta", "d_delta")
+    _start_at_marks(spark, src, zones, saved)
+    # Publish the starting state, then apply two hourly loads through the state.
+    refresh.rebuild(spark, RawZone(spark, zones.raw), zones)
+    refresh.incremental_refresh(spark, _UpTo(src, "1998-12-31 23:59:59"), zones, saved, rescan=False)
+    inc = refresh.incremental_refresh(spark, src, zones, saved, rescan=False)
+    assert normalized(full.collect()) == normalized(inc.collect())
+    assert RawZone(spark, zones.raw).latest_snapshot("sales_fact_1997") == 0
+    # One rebuild and two delta refreshes each stored a version of the state.
+    from promolake.sources.versioned import latest_version
+
+    assert latest_version(spark, zones.state) == 3
