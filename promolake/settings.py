@@ -13,16 +13,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the setting.
+        return None
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared working directory: ``spark.checkpoint.dir``.
 
     On a local master without the setting a temporary folder is created and
     registered as the checkpoint directory; on a cluster the setting is required.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = _checkpoint_dir(spark)
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.conf.get("spark.master", "").startswith("local"):
         folder = tempfile.mkdtemp(prefix="promolake-")
         spark.sparkContext.setCheckpointDir(folder)
         return folder
