@@ -1,8 +1,8 @@
 """Command line: run one job over a folder of source tables.
 
     python -m promolake --list
-    python -m promolake weekday_weekend_sales /data/foodmart --output /data/out/aggregate
-    spark-submit --py-files promolake.zip promolake/__main__.py best_promotion_overall /data/foodmart
+    python -m promolake weekday_weekend_sales /data/retail --output /data/out/aggregate
+    spark-submit --py-files promolake.zip promolake/__main__.py best_promotion_overall /data/retail
 
 Without ``--output`` the first rows are printed.
 """
