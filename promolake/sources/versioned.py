@@ -32,6 +32,8 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, version: int) -
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """The newest recorded version number (below ``before`` when given)."""
+    if before is not None and before <= 0:
+        return None
     found = [v for v in _records(spark, root) if before is None or v < before]
     return found[-1] if found else None
 
