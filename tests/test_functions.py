@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from promolake.functions import amount_from_text, format_mark, is_valid_amount, parse_mark, whole_number
 
 
+# Amount texts made up for the test, malformed ones included on purpose.
 @pytest.mark.parametrize(
     "text, value",
     [
