@@ -4,6 +4,8 @@ dimensions, one shuffle for the aggregate and no Python in the hot path."""
 import contextlib
 import io
 
+import pytest
+
 from promolake import jobs
 from promolake.sources.tables import FileSources
 from tests.conftest import data_dir
@@ -34,3 +36,16 @@ def test_best_of_group_limits_rows_before_the_shuffle(spark):
 def test_mark_filter_reaches_the_scan(spark):
     plan = _plan(jobs.rows_changed_since_mark_job(spark, data_dir("sf0.01")))
     assert "GreaterThan(last_update_date," in plan
+
+
+def _all_jobs():
+    from promolake.__main__ import available_jobs
+
+    return sorted(available_jobs().items())
+
+
+@pytest.mark.parametrize("name, job", _all_jobs(), ids=[n for n, _ in _all_jobs()])
+def test_no_job_pairs_rows_or_runs_python_per_row(spark, name, job):
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert forbidden not in plan, (name, forbidden)
