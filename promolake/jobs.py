@@ -407,3 +407,9 @@ def store_type_promotion_sales_job(spark: SparkSession, source_dir: str) -> Data
     """Promoted sales per store format and year."""
     src = _sources(spark, source_dir)
     return analytics.store_type_promotion_sales(_cleansed(src), src.table("time_by_day"), src.table("store"))
+
+
+def promotion_sales_weekly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promoted sales per promotion and calendar week."""
+    src = _sources(spark, source_dir)
+    return analytics.promotion_sales_weekly(_cleansed(src), src.table("time_by_day"))

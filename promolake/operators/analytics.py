@@ -185,3 +185,13 @@ def store_type_promotion_sales(cleansed: DataFrame, calendar: DataFrame, store:
         F.count_distinct("promotion_id").alias("promotions"),
         F.count_distinct("store_id").alias("stores"),
     )
+
+
+def promotion_sales_weekly(cleansed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Sales amount and row count per promotion and calendar week (year and week of year)."""
+    weeks = calendar.select("time_id", "the_year", "week_of_year")
+    return (
+        cleansed.join(weeks, "time_id")
+        .groupBy("promotion_id", "the_year", "week_of_year")
+        .agg(F.sum("store_sales").cast("decimal(20,4)").alias("store_sales"), F.count(F.lit(1)).alias("sale_rows"))
+    )
