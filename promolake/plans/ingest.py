@@ -50,8 +50,10 @@ def snapshot_load(spark: SparkSession, sources, zone: RawZone, tables=SOURCE_TAB
 
     Tracked tables get a high-water mark: their newest non-NULL update time,
     microseconds kept (NULL when no row is dated). An empty table loads 0 rows.
+    The new-data flag is cleared first: a snapshot is followed by a full rebuild.
     Returns (table_name, rows_loaded, mark).
     """
+    zone.set_new_data_flag(False)
     out = []
     for name in tables:
         mark_column = UPDATE_COLUMN if name in tracked else None
@@ -60,11 +62,22 @@ def snapshot_load(spark: SparkSession, sources, zone: RawZone, tables=SOURCE_TAB
     return _summary(spark, out, SNAPSHOT_SUMMARY_DDL)
 
 
-def _starting_mark(zone: RawZone, table: str, saved: dict[str, str | None]) -> tuple[list[Commit], str | None]:
+def _starting_point(zone: RawZone, table: str, saved: dict[str, str | None]):
+    """The committed batches, the mark to load after, and the filter picking new rows.
+
+    A table the zone already holds has had every undated row loaded, so only
+    dated rows can be new, even when no dated row was seen yet. Otherwise the
+    saved mark applies, and without one every row is new.
+    """
     done = zone.commits(table)
     if done:
-        return done, done[-1].mark
-    return done, saved.get(table)
+        marks = [c.mark for c in done if c.mark is not None]
+        previous = marks[-1] if marks else None
+        if previous is None:
+            return done, None, lambda df: df.where(F.col(UPDATE_COLUMN).isNotNull())
+        return done, previous, lambda df: rows_changed_since(df, previous)
+    previous = saved.get(table)
+    return done, previous, lambda df: rows_changed_since(df, previous)
 
 
 def incremental_load(spark: SparkSession, sources, zone: RawZone, saved_marks: dict[str, str | None] | None = None,
@@ -75,18 +88,21 @@ def incremental_load(spark: SparkSession, sources, zone: RawZone, saved_marks: d
     yet, the saved mark passed in. Returns (table_name, previous_mark,
     rows_loaded, new_mark); new_mark is the newest update among the loaded rows,
     or the previous mark when nothing arrived. A second run loads 0 rows. A run
-    that fails part-way is retried by running it again.
+    that fails part-way is retried by running it again. When any rows arrived,
+    the zone's new-data flag is raised.
     """
     saved = saved_marks or {}
     out = []
     for name in tracked:
-        done, previous = _starting_mark(zone, name, saved)
-        delta = rows_changed_since(sources.table(name), previous)
+        done, previous, newer = _starting_point(zone, name, saved)
+        delta = newer(sources.table(name))
         batch = done[-1].batch + 1 if done else 0
         count, seen = zone.stage(name, delta, batch, UPDATE_COLUMN)
         if count > 0:
             zone.commit(name, [Commit(batch, "delta", count, previous, seen)])
         out.append((name, previous, count, seen if count > 0 else previous))
+    if any(row[2] > 0 for row in out):
+        zone.set_new_data_flag(True)
     return _summary(spark, out, LOAD_SUMMARY_DDL)
 
 
@@ -122,9 +138,9 @@ def catch_up_incremental_loads(spark: SparkSession, sources, zone: RawZone,
     saved = saved_marks or {}
     out = []
     for name in tracked:
-        done, previous = _starting_mark(zone, name, saved)
+        done, previous, newer = _starting_point(zone, name, saved)
         base = done[-1].batch + 1 if done else 0
-        backlog = rows_changed_since(sources.table(name), previous)
+        backlog = newer(sources.table(name))
         slot = _window_index(F.col(UPDATE_COLUMN), window)
         plan = (
             backlog.where(F.col(UPDATE_COLUMN).isNotNull())
@@ -134,8 +150,8 @@ def catch_up_incremental_loads(spark: SparkSession, sources, zone: RawZone,
             .collect()
         )
         commits = []
-        if previous is None:
-            # Without a mark the first load takes everything, undated rows included.
+        if previous is None and not done:
+            # Without any mark the first load takes everything, undated rows included.
             count, _ = zone.stage(name, backlog.where(F.col(UPDATE_COLUMN).isNull()), base, None)
             if count:
                 commits.append(Commit(base, "delta", count, None, None))
@@ -152,6 +168,8 @@ def catch_up_incremental_loads(spark: SparkSession, sources, zone: RawZone,
         zone.commit(name, commits)
         loaded = sum(c.rows for c in commits)
         out.append((name, previous, loaded, plan[-1]["mark"] if plan else previous))
+    if any(row[2] > 0 for row in out):
+        zone.set_new_data_flag(True)
     return _summary(spark, out, LOAD_SUMMARY_DDL)
 
 

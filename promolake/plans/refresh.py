@@ -120,6 +120,8 @@ def _publish(spark: SparkSession, zone: RawZone, zones: Zones, state: dict, aggr
     replace_table(total_sales_report(published), zones.table(TOTAL_SALES_TABLE))
     replace_table(best_promotions_report(published), zones.table(BEST_PROMOTIONS_TABLE))
     _record_published(spark, zones, state)
+    if zone.new_data_flag():
+        zone.set_new_data_flag(False)
     return spark.table(zones.table(AGGREGATE_TABLE))
 
 
@@ -135,8 +137,10 @@ def full_refresh(spark: SparkSession, sources, zones: Zones, fresh: bool = False
 
 
 def has_unpublished_changes(spark: SparkSession, zone: RawZone, zones: Zones) -> bool:
-    """True when the raw zone holds batches the published tables were not built from."""
-    return _published_state(spark, zones) != zone.state(SOURCE_TABLES)
+    """True when the new-data flag is raised or the raw zone holds batches the
+    published tables were not built from. The flag is cleared only after the
+    reports are written, so a rebuild that failed runs again on the next refresh."""
+    return zone.new_data_flag() or _published_state(spark, zones) != zone.state(SOURCE_TABLES)
 
 
 def incremental_refresh(spark: SparkSession, sources, zones: Zones,

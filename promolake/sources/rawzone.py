@@ -173,6 +173,40 @@ class RawZone:
         snapshots = [c.batch for c in self.commits(table) if c.kind == "snapshot"]
         return snapshots[-1] if snapshots else None
 
+    # --- the new-data flag: raised by loads that add rows, cleared once published ---
+
+    def _flag_root(self) -> str:
+        return f"{self.root.rstrip('/')}/_new_data"
+
+    def _flag_records(self) -> list:
+        if self.fresh and "_flag" not in self._known:
+            return []
+        try:
+            rows = (
+                self.spark.read.schema("seq BIGINT, raised BOOLEAN")
+                .option("recursiveFileLookup", "true")
+                .json(self._flag_root())
+                .collect()
+            )
+        except AnalysisException:
+            return []
+        return sorted((r["seq"], r["raised"]) for r in rows if r["seq"] is not None)
+
+    def new_data_flag(self) -> bool:
+        """True when a load added rows that have not been published since."""
+        records = self._flag_records()
+        return bool(records and records[-1][1])
+
+    def set_new_data_flag(self, raised: bool) -> None:
+        """Raise or clear the flag by appending a record; earlier records stay."""
+        records = self._flag_records()
+        seq = records[-1][0] + 1 if records else 0
+        record = self.spark.range(1).select(
+            F.lit(seq).cast("bigint").alias("seq"), F.lit(raised).alias("raised")
+        )
+        record.coalesce(1).write.mode("overwrite").json(f"{self._flag_root()}/{seq:012d}")
+        self._known["_flag"] = True
+
     def state(self, tables) -> dict[str, int]:
         """Last committed batch per table: what a rebuild would read."""
         out = {}

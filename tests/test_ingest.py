@@ -118,3 +118,15 @@ def test_marks_saved_as_text_replace_the_old_ones(spark, scratch_dir):
     marks.save_marks(second, scratch_dir)
     got = {r["table_name"]: r["mark"] for r in marks.read_marks(spark, scratch_dir).collect()}
     assert got == {"a": ts("1998-02-01 00:00:00"), "b": None}
+
+
+def test_new_data_flag_follows_loads(spark, scratch_dir):
+    src = _sources(spark, [None], [ts("1998-01-01 00:00:00")])
+    zone = RawZone(spark, scratch_dir)
+    ingest.snapshot_load(spark, src, zone, tables=("promotion", "sales_fact_1997", "sales_fact_1998"))
+    assert not RawZone(spark, scratch_dir).new_data_flag()
+    ingest.incremental_load(spark, src, zone)
+    assert not RawZone(spark, scratch_dir).new_data_flag()
+    src.tables["sales_fact_1997"] = _fact(spark, [ts("1998-01-01 00:00:00"), ts("1998-01-02 00:00:00")])
+    ingest.incremental_load(spark, src, zone)
+    assert RawZone(spark, scratch_dir).new_data_flag()
