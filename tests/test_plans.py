@@ -24,6 +24,8 @@ def test_flagship_pushes_filters_prunes_columns_and_broadcasts_dimensions(spark)
     assert "GreaterThan(promotion_id,0)" in plan
     assert "ReadSchema: struct<time_id:bigint,promotion_id:bigint,store_id:bigint,store_sales:decimal(10,4)>" in plan
     assert plan.count("BroadcastHashJoin Inner") == 3
+    # Each fact table is scanned once.
+    assert plan.count("sales_fact_1997.parquet]") == 1 and plan.count("sales_fact_1998.parquet]") == 1
     assert "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
