@@ -47,16 +47,19 @@ def _facts(src: FileSources) -> list[DataFrame]:
     return [src.table(t) for t in FACT_TABLES]
 
 
-def _cleansed(src: FileSources, promotion_columns=("cost", "promotion_name")) -> DataFrame:
+def cleansed_sales(src: FileSources, promotion_columns=("cost", "promotion_name")) -> DataFrame:
+    """Promoted sales with their promotion's current version (not written anywhere)."""
     return cleanse_promotion_sales(src.table("promotion"), *_facts(src), promotion_columns=promotion_columns)
 
 
-def _matched(src: FileSources) -> DataFrame:
+def matched_star(src: FileSources) -> DataFrame:
+    """Cleansed sales joined with their calendar day and store region."""
     return matched_sales(src.table("promotion"), src.table("time_by_day"), src.table("store"), *_facts(src))
 
 
-def _aggregate(src: FileSources, merge_null_keys: bool = False) -> DataFrame:
-    return weekday_weekend_sales(_matched(src), merge_null_keys=merge_null_keys)
+def curated_aggregate(src: FileSources, merge_null_keys: bool = False) -> DataFrame:
+    """The weekday/weekend aggregate over the source tables (not written anywhere)."""
+    return weekday_weekend_sales(matched_star(src), merge_null_keys=merge_null_keys)
 
 
 def _saved_marks(src: FileSources) -> dict[str, str | None]:
@@ -79,13 +82,13 @@ def cleanse_promotion_sales_job(spark: SparkSession, source_dir: str) -> DataFra
     """Write the cleansed zone (promoted sales with their promotion's current version)
     as Parquet, replacing the previous zone, and return it read back."""
     path = new_run_folder(spark, "cleansed")
-    files.write_cleansed(_cleansed(_sources(spark, source_dir)), path)
+    files.write_cleansed(cleansed_sales(_sources(spark, source_dir)), path)
     return spark.read.parquet(path)
 
 
 def star_join_calendar_store_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed sales with their calendar day and store region."""
-    return star_join_columns(_matched(_sources(spark, source_dir)))
+    return star_join_columns(matched_star(_sources(spark, source_dir)))
 
 
 # --- the weekday/weekend aggregate ---------------------------------------------------------
@@ -93,18 +96,18 @@ def star_join_calendar_store_job(spark: SparkSession, source_dir: str) -> DataFr
 def weekday_weekend_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The curated aggregate, written as headerless CSV and read back by position."""
     path = new_run_folder(spark, "curated")
-    files.write_curated_csv(_aggregate(_sources(spark, source_dir)), path)
+    files.write_curated_csv(curated_aggregate(_sources(spark, source_dir)), path)
     return files.read_curated_csv(spark, path)
 
 
 def weekday_weekend_sales_merged_nulls_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The aggregate with NULL keys grouped together: exactly one row per group."""
-    return _aggregate(_sources(spark, source_dir), merge_null_keys=True)
+    return curated_aggregate(_sources(spark, source_dir), merge_null_keys=True)
 
 
 def weekday_weekend_sales_matched_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups with both weekday and weekend sales, cost not a key."""
-    return weekday_weekend_sales_matched(_matched(_sources(spark, source_dir)))
+    return weekday_weekend_sales_matched(matched_star(_sources(spark, source_dir)))
 
 
 def weekday_weekend_sales_for_period_job(spark: SparkSession, source_dir: str,
@@ -129,39 +132,39 @@ def _replace_and_read(spark: SparkSession, df: DataFrame, label: str) -> DataFra
 
 def total_sales_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the total sales report table and return it ordered by region."""
-    report = reports.total_sales_report(_aggregate(_sources(spark, source_dir)))
+    report = reports.total_sales_report(curated_aggregate(_sources(spark, source_dir)))
     return _replace_and_read(spark, report, "total_sales").orderBy("region_id")
 
 
 def best_promotions_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the best promotions report table and return it."""
-    report = reports.best_promotions_report(_aggregate(_sources(spark, source_dir)))
+    report = reports.best_promotions_report(curated_aggregate(_sources(spark, source_dir)))
     return _replace_and_read(spark, report, "best_promotions")
 
 
 def region_month_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekday and weekend sales per region, year and month."""
-    return reports.region_month_sales(_aggregate(_sources(spark, source_dir)))
+    return reports.region_month_sales(curated_aggregate(_sources(spark, source_dir)))
 
 
 def best_promotion_overall_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region's best promotion across all months, ties kept."""
-    return reports.best_promotion_overall(_aggregate(_sources(spark, source_dir)))
+    return reports.best_promotion_overall(curated_aggregate(_sources(spark, source_dir)))
 
 
 def best_promotion_per_region_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region and month's best promotions, ties kept."""
-    return reports.best_promotion_per_region_month(_aggregate(_sources(spark, source_dir), merge_null_keys=True))
+    return reports.best_promotion_per_region_month(curated_aggregate(_sources(spark, source_dir), merge_null_keys=True))
 
 
 def best_promotion_per_region_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region and year's best promotions, ties kept."""
-    return reports.best_promotion_per_region_year(_aggregate(_sources(spark, source_dir), merge_null_keys=True))
+    return reports.best_promotion_per_region_year(curated_aggregate(_sources(spark, source_dir), merge_null_keys=True))
 
 
 def weekend_share_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekend share of promoted sales per region and year."""
-    return reports.weekend_share_by_region(_aggregate(_sources(spark, source_dir)))
+    return reports.weekend_share_by_region(curated_aggregate(_sources(spark, source_dir)))
 
 
 # --- promotion analytics -------------------------------------------------------------------
@@ -169,7 +172,7 @@ def weekend_share_by_region_job(spark: SparkSession, source_dir: str) -> DataFra
 def promotion_sales_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Promoted sales per promotion and day."""
     src = _sources(spark, source_dir)
-    return analytics.promotion_sales_daily(_cleansed(src), src.table("time_by_day"))
+    return analytics.promotion_sales_daily(cleansed_sales(src), src.table("time_by_day"))
 
 
 def promotion_version_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,34 +182,34 @@ def promotion_version_history_job(spark: SparkSession, source_dir: str) -> DataF
 
 def customer_promotion_reach_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct customers and sale rows per promotion."""
-    return analytics.customer_promotion_reach(_cleansed(_sources(spark, source_dir)))
+    return analytics.customer_promotion_reach(cleansed_sales(_sources(spark, source_dir)))
 
 
 def promotion_sales_by_media_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Promoted sales per media type and year."""
     src = _sources(spark, source_dir)
-    cleansed = _cleansed(src, promotion_columns=("cost", "media_type"))
+    cleansed = cleansed_sales(src, promotion_columns=("cost", "media_type"))
     return analytics.promotion_sales_by_media_type(cleansed, src.table("time_by_day"))
 
 
 def promotion_cost_sales_regression_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares fit of promoted sales against promotion cost."""
-    return analytics.promotion_cost_sales_regression(_cleansed(_sources(spark, source_dir)))
+    return analytics.promotion_cost_sales_regression(cleansed_sales(_sources(spark, source_dir)))
 
 
 def approx_distinct_customers_by_promotion_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based distinct customers per promotion."""
-    return analytics.approx_distinct_customers_by_promotion(_cleansed(_sources(spark, source_dir)))
+    return analytics.approx_distinct_customers_by_promotion(cleansed_sales(_sources(spark, source_dir)))
 
 
 def approx_sales_percentiles_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate sale-amount percentiles per region."""
-    return analytics.approx_sales_percentiles_by_region(_matched(_sources(spark, source_dir)))
+    return analytics.approx_sales_percentiles_by_region(matched_star(_sources(spark, source_dir)))
 
 
 def approx_top_products_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region's ten most frequently sold products."""
-    return analytics.top_products_by_region(_matched(_sources(spark, source_dir)))
+    return analytics.top_products_by_region(matched_star(_sources(spark, source_dir)))
 
 
 # --- data quality ----------------------------------------------------------------------------
@@ -274,7 +277,7 @@ def write_raw_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_cleansed_zone_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the cleansed zone twice (replacing), and read it back: one copy."""
     path = new_run_folder(spark, "cleansed")
-    cleansed = _cleansed(_sources(spark, source_dir))
+    cleansed = cleansed_sales(_sources(spark, source_dir))
     files.write_cleansed(cleansed, path)
     files.write_cleansed(cleansed, path)
     return spark.read.parquet(path)
@@ -283,14 +286,14 @@ def write_cleansed_zone_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_curated_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the aggregate as headerless CSV, read back by position with its types."""
     path = new_run_folder(spark, "curated")
-    files.write_curated_csv(_aggregate(_sources(spark, source_dir)), path)
+    files.write_curated_csv(curated_aggregate(_sources(spark, source_dir)), path)
     return files.read_curated_csv(spark, path)
 
 
 def write_with_file_limit_job(spark: SparkSession, source_dir: str, max_files: int = 2) -> DataFrame:
     """Write the cleansed zone as at most ``max_files`` files and read it back."""
     path = new_run_folder(spark, "file-limit")
-    files.write_cleansed(files.limit_files(_cleansed(_sources(spark, source_dir)), max_files), path)
+    files.write_cleansed(files.limit_files(cleansed_sales(_sources(spark, source_dir)), max_files), path)
     return spark.read.parquet(path)
 
 
@@ -311,7 +314,7 @@ def bulk_load_curated_csv_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Load every curated file into the typed aggregate table twice; the second load
     replaces the first."""
     root = new_run_folder(spark, "bulk-load")
-    files.write_curated_csv(_aggregate(_sources(spark, source_dir)), f"{root}/curated")
+    files.write_curated_csv(curated_aggregate(_sources(spark, source_dir)), f"{root}/curated")
     database = f"promolake_{root.rsplit('/', 1)[-1]}"
     warehouse.ensure_database(spark, database, f"{root}/warehouse")
     table = f"`{database}`.`aggregate_sales`"
@@ -323,7 +326,7 @@ def bulk_load_curated_csv_job(spark: SparkSession, source_dir: str) -> DataFrame
 def publish_aggregate_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the curated aggregate and publish it as the typed warehouse table."""
     root = new_run_folder(spark, "publish")
-    files.write_curated_csv(_aggregate(_sources(spark, source_dir)), f"{root}/curated")
+    files.write_curated_csv(curated_aggregate(_sources(spark, source_dir)), f"{root}/curated")
     database = f"promolake_{root.rsplit('/', 1)[-1]}"
     return warehouse.publish_aggregate(spark, f"{root}/curated", database, location=f"{root}/warehouse")
 
@@ -384,7 +387,7 @@ def merge_promotion_updates_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def promotion_return_on_cost_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Promoted sales per promotion against its current cost."""
-    return analytics.promotion_return_on_cost(_cleansed(_sources(spark, source_dir)))
+    return analytics.promotion_return_on_cost(cleansed_sales(_sources(spark, source_dir)))
 
 
 def promotion_lift_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,17 +402,17 @@ def promotion_lift_by_region_job(spark: SparkSession, source_dir: str) -> DataFr
 def sales_outside_promotion_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per promotion, promoted sales made outside its planned run."""
     src = _sources(spark, source_dir)
-    cleansed = _cleansed(src, promotion_columns=("cost", "start_date", "end_date"))
+    cleansed = cleansed_sales(src, promotion_columns=("cost", "start_date", "end_date"))
     return quality.sales_outside_promotion_run(cleansed, src.table("time_by_day"))
 
 
 def store_type_promotion_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Promoted sales per store format and year."""
     src = _sources(spark, source_dir)
-    return analytics.store_type_promotion_sales(_cleansed(src), src.table("time_by_day"), src.table("store"))
+    return analytics.store_type_promotion_sales(cleansed_sales(src), src.table("time_by_day"), src.table("store"))
 
 
 def promotion_sales_weekly_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Promoted sales per promotion and calendar week."""
     src = _sources(spark, source_dir)
-    return analytics.promotion_sales_weekly(_cleansed(src), src.table("time_by_day"))
+    return analytics.promotion_sales_weekly(cleansed_sales(src), src.table("time_by_day"))

@@ -13,7 +13,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_region_month_sums_equal_the_aggregate(spark, folder):
-    agg = jobs._aggregate(FileSources(spark, data_dir(folder)))
+    agg = jobs.curated_aggregate(FileSources(spark, data_dir(folder)))
     region = jobs.region_month_sales_job(spark, data_dir(folder))
     totals = lambda df: df.agg(F.sum("weekday_sales"), F.sum("weekend_sales")).first()
     assert tuple(totals(agg)) == tuple(totals(region))
@@ -29,8 +29,8 @@ def test_merged_aggregate_has_one_row_per_group(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_day_split_adds_up_to_the_sales_on_named_days(spark, folder):
     src = FileSources(spark, data_dir(folder))
-    matched = jobs._matched(src).where(F.col("the_day").isNotNull())
-    agg = jobs._aggregate(src)
+    matched = jobs.matched_star(src).where(F.col("the_day").isNotNull())
+    agg = jobs.curated_aggregate(src)
     split = agg.agg(F.sum(F.col("weekday_sales") + F.col("weekend_sales"))).first()[0]
     assert split == matched.agg(F.sum("store_sales")).first()[0]
 
@@ -60,7 +60,7 @@ def test_audit_accounts_for_every_fact_row(spark, folder):
         assert audit[table] == src.table(table).count()
     kept = jobs.unmatched_sales_audit_job(spark, data_dir(folder)).where("reason = 'kept'") \
         .agg(F.sum("rows")).first()[0]
-    assert kept == jobs._matched(src).where(F.col("the_day").isNotNull()).count()
+    assert kept == jobs.matched_star(src).where(F.col("the_day").isNotNull()).count()
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -80,6 +80,6 @@ def test_weekend_share_is_a_share(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_period_rows_are_flagship_rows(spark, folder):
     period = jobs.weekday_weekend_sales_for_period_job(spark, data_dir(folder))
-    flagship = jobs._aggregate(FileSources(spark, data_dir(folder)))
+    flagship = jobs.curated_aggregate(FileSources(spark, data_dir(folder)))
     in_period = flagship.where((F.col("the_year") == 1998) & F.col("the_month").isin("January", "February", "March"))
     assert period.exceptAll(in_period).count() == 0 and in_period.exceptAll(period).count() == 0

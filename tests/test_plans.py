@@ -19,7 +19,7 @@ def _plan(df) -> str:
 
 
 def test_flagship_pushes_filters_prunes_columns_and_broadcasts_dimensions(spark):
-    agg = jobs._aggregate(FileSources(spark, data_dir("sf0.01")))
+    agg = jobs.curated_aggregate(FileSources(spark, data_dir("sf0.01")))
     plan = _plan(agg)
     assert "GreaterThan(promotion_id,0)" in plan
     assert "ReadSchema: struct<time_id:bigint,promotion_id:bigint,store_id:bigint,store_sales:decimal(10,4)>" in plan

@@ -38,7 +38,7 @@ def test_append_keeps_earlier_files_and_repeats(spark, scratch_dir):
 
 @pytest.mark.parametrize("limit", [1, 2, 5])
 def test_file_limit_bounds_data_files(spark, scratch_dir, limit):
-    cleansed = jobs._cleansed(FileSources(spark, data_dir("sf0.01")))
+    cleansed = jobs.cleansed_sales(FileSources(spark, data_dir("sf0.01")))
     path = f"{scratch_dir}/out"
     files.write_cleansed(files.limit_files(cleansed, limit), path)
     assert 1 <= len(glob.glob(f"{path}/*.parquet")) <= limit
@@ -46,7 +46,7 @@ def test_file_limit_bounds_data_files(spark, scratch_dir, limit):
 
 
 def test_curated_csv_fails_on_a_malformed_file(spark, scratch_dir):
-    agg = jobs._aggregate(FileSources(spark, data_dir("sf0.001")))
+    agg = jobs.curated_aggregate(FileSources(spark, data_dir("sf0.001")))
     path = f"{scratch_dir}/curated"
     files.write_curated_csv(agg, path)
     assert normalized(files.read_curated_csv(spark, path).collect()) == normalized(agg.collect())
