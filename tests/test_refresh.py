@@ -117,3 +117,53 @@ def test_delta_refreshes_equal_a_full_refresh(spark, scratch_dir, folder):
     from promolake.sources.versioned import latest_version
 
     assert latest_version(spark, zones.state) == 3
+
+
+def test_seed_rows_and_a_promotion_update_flow_through_an_hourly_refresh(spark, scratch_dir):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from tests.fixtures import FACT_1997_DDL, FACT_1998_DDL, star
+
+    t0, t1 = dt.datetime(1998, 1, 1), dt.datetime(1998, 2, 1, 0, 0, 0, 1)
+    promotion, calendar, store, f97, f98 = star(spark)
+    promotion = promotion.withColumn("last_update_date", F.lit(t0).cast("timestamp_ntz"))
+    f97 = f97.withColumn("last_update_date", F.lit(t0).cast("timestamp_ntz"))
+    f98 = f98.withColumn("last_update_date", F.lit(t0).cast("timestamp_ntz"))
+
+    class Tables:
+        def __init__(self, **t):
+            self.t = t
+
+        def table(self, name):
+            return self.t[name]
+
+    src = Tables(promotion=promotion, time_by_day=calendar, store=store, sales_fact_1997=f97, sales_fact_1998=f98)
+    zones = refresh.Zones.under(scratch_dir, "seeded")
+    refresh.full_refresh(spark, src, zones)
+
+    # New rows written after the snapshot: a promotion without a cost, four sales of
+    # it on a Saturday, and a new version of promotion 2 with another cost.
+    new_promotions = spark.createDataFrame(
+        [(6, None, "Seed", t1), (2, D(300), "B", t1)], "promotion_id BIGINT, cost DECIMAL(10,4), "
+        "promotion_name STRING, last_update_date TIMESTAMP_NTZ")
+    seeded97 = spark.createDataFrame(
+        [(27, 2, 1500, 6, 10, D(30000), D(0), D(1), t1), (27, 2, 1500, 6, 10, D(40000), D(0), D(1), t1)],
+        FACT_1997_DDL)
+    seeded98 = spark.createDataFrame(
+        [(10, 27, 1500, 2, 6, D(1), D(0), "10000", t1), (10, 27, 1500, 2, 6, D(1), D(0), " 20000.0000 ", t1)],
+        FACT_1998_DDL)
+    src.t["promotion"] = promotion.unionByName(new_promotions)
+    src.t["sales_fact_1997"] = f97.unionByName(seeded97)
+    src.t["sales_fact_1998"] = f98.unionByName(seeded98)
+    for rescan in (False, True):
+        if rescan:
+            zones = refresh.Zones.under(f"{scratch_dir}/again", "seeded_again")
+            src_before = Tables(**{**src.t, "promotion": promotion, "sales_fact_1997": f97, "sales_fact_1998": f98})
+            refresh.full_refresh(spark, src_before, zones)
+        published = refresh.incremental_refresh(spark, src, zones, rescan=rescan)
+        got = {tuple(r) for r in published.collect()}
+        assert (6, 1, "1997", "January", None, D(0), D(100000)) in got
+        # Promotion 2's sales now carry the new cost; the old cost's groups are gone.
+        assert (2, 1, "1997", "January", D(300), D(31), D(0)) in got
+        assert not any(r[0] == 2 and r[4] == D(201) for r in got)
