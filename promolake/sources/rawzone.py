@@ -15,6 +15,10 @@ load that fails between writing data and committing is simply run again and
 overwrites the same uncommitted batch folder, so nothing is duplicated or
 lost. A ``snapshot`` batch replaces everything before it for readers; deltas
 append. The mark in the newest commit record is the table's high-water mark.
+
+The zone also keeps a new-data flag as append-only records under
+``_new_data/``: loads that add rows raise it, and it is cleared once the
+derived zones and reports have been published from those rows.
 """
 
 from __future__ import annotations
