@@ -54,6 +54,7 @@ def hourly_update_counts(tagged_streams: dict[str, DataFrame]) -> DataFrame:
 
     No watermark: a late row still updates its hour, so the state holds one row
     per table and hour, which grows with time, not with the number of rows.
+    (Watermarks also need a TIMESTAMP event time; update times are TIMESTAMP_NTZ.)
     """
     tagged = [
         union_fact_years(df).select(F.lit(name).alias("table_name"), UPDATE_COLUMN, "store_sales")

@@ -14,7 +14,8 @@ def drop_repeats(stream: DataFrame, columns: Sequence[str] | None = None) -> Dat
     The state store remembers every distinct row seen; it is partitioned by the
     row's hash across the shuffle partitions, so it spreads over executors.
     (With a bound on how late a repeat can arrive, ``dropDuplicatesWithinWatermark``
-    would let old state expire.)
+    on a TIMESTAMP event-time column would let old state expire; the sales'
+    update times are TIMESTAMP_NTZ, which watermarks do not accept.)
     """
     return stream.dropDuplicates(list(columns) if columns else None)
 
