@@ -1,12 +1,12 @@
 """Weekly full refresh and hourly incremental refresh of every zone and report.
 
 One Spark application per refresh: snapshot or delta load into the raw zone,
-then the cleansed zone (Parquet), the curated aggregate (CSV), an audit of the
-sales the aggregate drops, the published warehouse table and the two report
-tables. The raw zone's committed batches
-identify what was loaded; a record of them is written only after the reports,
-so a rebuild that fails is retried by the next run even when no new rows
-arrived, and a run with nothing new skips the rebuild.
+then the cleansed zone (Parquet), the aggregate's state, the curated aggregate
+(CSV), an audit of the sales the aggregate drops, the published warehouse table
+and the two report tables. The raw zone's committed batches identify what was
+loaded; a record of them is written, and the new-data flag cleared, only after
+the reports, so a rebuild that fails is retried by the next run even when no
+new rows arrived, and a run with nothing new skips the rebuild.
 """
 
 from __future__ import annotations
