@@ -416,3 +416,13 @@ def promotion_sales_weekly_job(spark: SparkSession, source_dir: str) -> DataFram
     """Promoted sales per promotion and calendar week."""
     src = _sources(spark, source_dir)
     return analytics.promotion_sales_weekly(cleansed_sales(src), src.table("time_by_day"))
+
+
+def promotion_sales_month_over_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month change of each promotion's sales per region."""
+    return analytics.promotion_sales_month_over_month(matched_star(_sources(spark, source_dir)))
+
+
+def repeat_customers_by_promotion_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who bought more than once under each promotion."""
+    return analytics.repeat_customers_by_promotion(cleansed_sales(_sources(spark, source_dir)))

@@ -9,7 +9,7 @@ quantile summaries) that combine partially before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolake.operators.cleanse import join_calendar
@@ -195,3 +195,41 @@ def promotion_sales_weekly(cleansed: DataFrame, calendar: DataFrame) -> DataFram
         .groupBy("promotion_id", "the_year", "week_of_year")
         .agg(F.sum("store_sales").cast("decimal(20,4)").alias("store_sales"), F.count(F.lit(1)).alias("sale_rows"))
     )
+
+
+def promotion_sales_month_over_month(matched: DataFrame) -> DataFrame:
+    """Per region and promotion, each month's promoted sales on named days and the
+    change from the previous month in which that promotion sold in that region.
+
+    The window is partitioned by (region, promotion) over at most one row per
+    month, so no partition grows with the number of sales.
+    """
+    monthly = (
+        matched.where(
+            F.col("the_day").isNotNull() & F.col("region_id").isNotNull() & F.col("promotion_id").isNotNull()
+        )
+        .groupBy("region_id", "promotion_id", "the_year", "month_of_year")
+        .agg(F.sum("store_sales").cast("decimal(20,4)").alias("store_sales"))
+    )
+    order = Window.partitionBy("region_id", "promotion_id").orderBy("the_year", "month_of_year")
+    previous = F.lag("store_sales").over(order)
+    return monthly.select(
+        "region_id", "promotion_id", "the_year", "month_of_year", "store_sales",
+        previous.alias("previous_sales"),
+        (F.col("store_sales") - previous).cast("decimal(21,4)").alias("change"),
+    )
+
+
+def repeat_customers_by_promotion(cleansed: DataFrame) -> DataFrame:
+    """Per promotion: customers (non-NULL) who bought under it, and how many of them
+    bought two or more times. Counted per (promotion, customer) first, so one
+    promotion's customers spread over many tasks."""
+    per_customer = (
+        cleansed.where(F.col("customer_id").isNotNull())
+        .groupBy("promotion_id", "customer_id")
+        .agg(F.count(F.lit(1)).alias("purchases"))
+    )
+    return per_customer.groupBy("promotion_id").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("purchases") >= 2).alias("repeat_customers"),
+    )

@@ -20,7 +20,7 @@ from promolake.operators.facts import filter_promoted, union_fact_years
 from promolake.operators.promotions import current_promotions
 from promolake.schema import CLEANSED_COLUMNS, FACT_COLUMNS
 
-CALENDAR_COLUMNS = ("time_id", "the_date", "the_day", "the_month", "the_year")
+CALENDAR_COLUMNS = ("time_id", "the_date", "the_day", "the_month", "the_year", "month_of_year")
 
 
 def cleanse_promotion_sales(
