@@ -51,8 +51,10 @@ def cleansed_columns(df: DataFrame) -> DataFrame:
 
 
 def join_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Attach the calendar day (date, name, month, year) by time_id; unmatched sales drop."""
-    return sales.join(calendar.select(*CALENDAR_COLUMNS), "time_id", "inner")
+    """Attach the calendar day (date, name, month, year and month number when the
+    calendar has it) by time_id; unmatched sales drop."""
+    columns = [c for c in CALENDAR_COLUMNS if c in calendar.columns]
+    return sales.join(calendar.select(*columns), "time_id", "inner")
 
 
 def star_join_calendar_store(cleansed: DataFrame, calendar: DataFrame, store: DataFrame) -> DataFrame:
