@@ -1,10 +1,13 @@
-"""Command line: run one job over a folder of source tables.
+"""Command line: run one job over a folder of source tables, or a refresh.
 
     python -m promolake --list
     python -m promolake weekday_weekend_sales /data/retail --output /data/out/aggregate
+    python -m promolake full-refresh /data/retail --zones s3a://bucket/retail --database retail
+    python -m promolake incremental-refresh /data/retail --zones s3a://bucket/retail --database retail \\
+        --saved-marks /data/retail/load_marks.parquet --deltas
     spark-submit --py-files promolake.zip promolake/__main__.py best_promotion_overall /data/retail
 
-Without ``--output`` the first rows are printed.
+Without ``--output`` a job's first rows are printed.
 """
 
 from __future__ import annotations
@@ -15,6 +18,11 @@ import inspect
 from pyspark.sql import SparkSession
 
 from promolake import jobs
+from promolake.plans import refresh
+from promolake.sources.marks import saved_marks_as_text
+from promolake.sources.tables import FileSources
+
+REFRESHES = ("full-refresh", "incremental-refresh")
 
 
 def available_jobs() -> dict:
@@ -27,20 +35,37 @@ def available_jobs() -> dict:
 
 def main(argv=None) -> None:
     registry = available_jobs()
-    parser = argparse.ArgumentParser(prog="promolake", description="Run a promolake job.")
-    parser.add_argument("job", nargs="?", choices=sorted(registry))
+    parser = argparse.ArgumentParser(prog="promolake", description="Run a promolake job or refresh.")
+    parser.add_argument("job", nargs="?", choices=sorted(registry) + list(REFRESHES))
     parser.add_argument("source_dir", nargs="?", help="folder holding <table>.parquet files")
-    parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
+    parser.add_argument("--output", help="write a job's result here as Parquet instead of printing it")
+    parser.add_argument("--zones", help="root folder of the raw, cleansed, curated and state zones (refreshes)")
+    parser.add_argument("--database", default="promolake", help="warehouse database for published tables")
+    parser.add_argument("--saved-marks", help="Parquet table of (table_name, mark) for a zone not loaded yet")
+    parser.add_argument("--deltas", action="store_true", help="incremental refresh applies new batches only")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name, fn in sorted(registry.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
+        print("full-refresh: Snapshot the sources and rebuild every zone and report.")
+        print("incremental-refresh: Load rows newer than the marks and refresh if anything is unpublished.")
         return
     if not args.source_dir:
         parser.error("source_dir is required")
     spark = SparkSession.builder.appName(f"promolake-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.source_dir)
+    if args.job in REFRESHES:
+        if not args.zones:
+            parser.error("--zones is required for a refresh")
+        sources = FileSources(spark, args.source_dir)
+        zones = refresh.Zones.under(args.zones, args.database)
+        if args.job == "full-refresh":
+            result = refresh.full_refresh(spark, sources, zones)
+        else:
+            marks = saved_marks_as_text(spark.read.parquet(args.saved_marks)) if args.saved_marks else None
+            result = refresh.incremental_refresh(spark, sources, zones, marks, rescan=not args.deltas)
+    else:
+        result = registry[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

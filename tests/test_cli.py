@@ -8,7 +8,7 @@ from tests.conftest import data_dir
 def test_lists_every_job(capsys):
     main(["--list"])
     listed = {line.split(":")[0] for line in capsys.readouterr().out.splitlines()}
-    assert listed == set(available_jobs())
+    assert listed == set(available_jobs()) | {"full-refresh", "incremental-refresh"}
     assert "weekday_weekend_sales" in listed
 
 
@@ -16,3 +16,14 @@ def test_runs_a_job_into_a_folder(spark, scratch_dir):
     main(["best_promotion_overall", data_dir("sf0.001"), "--output", f"{scratch_dir}/out"])
     expected = available_jobs()["best_promotion_overall"](spark, data_dir("sf0.001"))
     assert normalized(spark.read.parquet(f"{scratch_dir}/out").collect()) == normalized(expected.collect())
+
+
+def test_refreshes_from_the_command_line(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    main(["full-refresh", folder, "--zones", f"{scratch_dir}/zones", "--database", "cli_full",
+          "--output", f"{scratch_dir}/full"])
+    main(["incremental-refresh", folder, "--zones", f"{scratch_dir}/zones", "--database", "cli_full",
+          "--saved-marks", f"{folder}/load_marks.parquet", "--deltas", "--output", f"{scratch_dir}/inc"])
+    full = spark.read.parquet(f"{scratch_dir}/full").collect()
+    assert normalized(full) == normalized(spark.read.parquet(f"{scratch_dir}/inc").collect())
+    assert len(full) > 0
