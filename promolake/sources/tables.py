@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass
 class FileSources:
-    """Source tables stored as ``<folder>/<name>.parquet``."""
+    """Source tables stored as Parquet under one folder, by default as
+    ``<folder>/<name>.parquet`` (a file or a folder of files); ``layout`` changes
+    the name pattern and ``schemas`` declares a table's schema instead of
+    trusting its files."""
 
     spark: SparkSession
     folder: str
     schemas: dict[str, str] = field(default_factory=dict)
+    layout: str = "{name}.parquet"
 
     def path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+        return f"{self.folder.rstrip('/')}/{self.layout.format(name=name)}"
 
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read
