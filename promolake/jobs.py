@@ -79,8 +79,10 @@ def filter_promoted_sales_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def cleanse_promotion_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the cleansed zone (promoted sales with their promotion's current version)
-    as Parquet, replacing the previous zone, and return it read back."""
+    """The cleansed zone, written as Parquet (replacing it) and read back.
+
+    One row per promoted sale with its promotion's current version.
+    """
     path = new_run_folder(spark, "cleansed")
     files.write_cleansed(cleansed_sales(_sources(spark, source_dir)), path)
     return spark.read.parquet(path)
@@ -291,7 +293,7 @@ def write_curated_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_with_file_limit_job(spark: SparkSession, source_dir: str, max_files: int = 2) -> DataFrame:
-    """Write the cleansed zone as at most ``max_files`` files and read it back."""
+    """The cleansed zone written as at most two files (``max_files``) and read back."""
     path = new_run_folder(spark, "file-limit")
     files.write_cleansed(files.limit_files(cleansed_sales(_sources(spark, source_dir)), max_files), path)
     return spark.read.parquet(path)
@@ -311,8 +313,10 @@ def read_high_water_mark_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bulk_load_curated_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load every curated file into the typed aggregate table twice; the second load
-    replaces the first."""
+    """The typed aggregate table after loading every curated file into it twice.
+
+    The second load replaces the first, so the table holds each row once.
+    """
     root = new_run_folder(spark, "bulk-load")
     files.write_curated_csv(curated_aggregate(_sources(spark, source_dir)), f"{root}/curated")
     database = f"promolake_{root.rsplit('/', 1)[-1]}"
@@ -374,8 +378,7 @@ def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_promotion_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge every promotion version into an empty current-promotions table, store it,
-    and return it."""
+    """The current-promotions table after merging every promotion version into it."""
     promotion = _sources(spark, source_dir).table("promotion")
     path = new_run_folder(spark, "current-promotions")
     empty = spark.createDataFrame([], promotion.schema)
