@@ -172,6 +172,18 @@ class RawZone:
         folders = sorted({c.folder_name() for c in visible})
         return self.spark.read.format(self.file_format).load([f"{self.folder(table)}/{f}" for f in folders])
 
+    def compact(self, table: str) -> Commit | None:
+        """Rewrite the visible batches of a table as one new snapshot batch carrying
+        the same rows and mark, so readers open one folder instead of one per load.
+
+        Earlier folders are left in place; readers stop using them. Returns the new
+        batch, or None when the table already reads from a single folder.
+        """
+        visible = self.visible_batches(table)
+        if len({c.folder_name() for c in visible}) <= 1:
+            return None
+        return self.write_batch(table, self.read(table), kind="snapshot", mark=visible[-1].mark)
+
     def latest_snapshot(self, table: str) -> int | None:
         """Number of the newest committed snapshot batch, if any."""
         snapshots = [c.batch for c in self.commits(table) if c.kind == "snapshot"]

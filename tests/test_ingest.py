@@ -8,6 +8,7 @@ import pytest
 from promolake.plans import ingest
 from promolake.sources import marks
 from promolake.sources.rawzone import RawZone
+from tests.compare import normalized
 from tests.fixtures import FACT_1997_DDL
 
 PROMO_DDL = "promotion_id BIGINT, cost DECIMAL(10,4), last_update_date TIMESTAMP_NTZ"
@@ -130,3 +131,24 @@ def test_new_data_flag_follows_loads(spark, scratch_dir):
     src.tables["sales_fact_1997"] = _fact(spark, [ts("1998-01-01 00:00:00"), ts("1998-01-02 00:00:00")])
     ingest.incremental_load(spark, src, zone)
     assert RawZone(spark, scratch_dir).new_data_flag()
+
+
+def test_compaction_keeps_rows_and_mark(spark, scratch_dir):
+    stamps = [ts("1998-01-01 00:00:00"), None]
+    src = _sources(spark, [None], stamps)
+    zone = RawZone(spark, scratch_dir)
+    ingest.snapshot_load(spark, src, zone, tables=("promotion", "sales_fact_1997", "sales_fact_1998"))
+    for day in (2, 3, 4):
+        stamps = stamps + [ts(f"1998-01-0{day} 00:00:00.00000{day}")]
+        src.tables["sales_fact_1997"] = _fact(spark, stamps)
+        ingest.incremental_load(spark, src, zone)
+    before = normalized(zone.read("sales_fact_1997").collect())
+    compacted = zone.compact("sales_fact_1997")
+    assert compacted.kind == "snapshot" and compacted.rows == 5
+    assert compacted.mark == "1998-01-04 00:00:00.000004"
+    again = RawZone(spark, scratch_dir)
+    assert [c.batch for c in again.visible_batches("sales_fact_1997")] == [compacted.batch]
+    assert normalized(again.read("sales_fact_1997").collect()) == before
+    assert again.compact("sales_fact_1997") is None
+    summary = {r["table_name"]: r["rows_loaded"] for r in ingest.incremental_load(spark, src, again).collect()}
+    assert summary["sales_fact_1997"] == 0
