@@ -35,7 +35,13 @@ def cleanse_promotion_sales(
     last_update_date is dropped; ``promotion_columns`` chooses which attributes of
     the current version ride along.
     """
-    current = current_promotions(filter_promoted(promotion)).select(
+    # Only the ordering columns and the requested attributes enter the version
+    # choice; other columns could only break ties between equal attributes.
+    wanted = ["promotion_id"] + [
+        c for c in dict.fromkeys(("last_update_date", "cost", "promotion_name", *promotion_columns))
+        if c in promotion.columns
+    ]
+    current = current_promotions(filter_promoted(promotion).select(*wanted)).select(
         "promotion_id", *promotion_columns
     )
     sales = filter_promoted(union_fact_years(*facts)).drop("last_update_date")
