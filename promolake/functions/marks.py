@@ -15,11 +15,13 @@ _PARSE_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 def parse_mark(text: Column | str) -> Column:
     """Parse mark text into a TIMESTAMP_NTZ; NULL stays NULL, any other form raises."""
     c = F.col(text) if isinstance(text, str) else text
-    invalid = F.raise_error(F.concat(F.lit("unreadable high-water mark: "), c))
+    invalid = F.raise_error(F.concat(F.lit("unreadable high-water mark: "), c)).cast("timestamp_ntz")
+    # An impossible date in the right layout parses to NULL when ANSI mode is off; it is an error too.
+    parsed = F.coalesce(F.to_timestamp_ntz(c, F.lit(_PARSE_FORMAT)), invalid)
     return (
         F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(c.rlike(_MARK_PATTERN), F.to_timestamp_ntz(c, F.lit(_PARSE_FORMAT)))
-        .otherwise(invalid.cast("timestamp_ntz"))
+        .when(c.rlike(_MARK_PATTERN), parsed)
+        .otherwise(invalid)
     )
 
 

@@ -83,3 +83,14 @@ def test_amount_rule_matches_a_brute_force_statement(spark):
     got = {r["i"]: r["v"] for r in df.select("i", amount_from_text("t").alias("v")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == _expected_amount(t), t
+
+
+def test_impossible_mark_date_is_an_error_without_ansi(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([("1998-02-30 00:00:00",)], "m STRING")
+        with pytest.raises(Exception):
+            df.select(parse_mark("m")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
