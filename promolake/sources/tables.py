@@ -36,15 +36,18 @@ class FileSources:
 
 @dataclass
 class RangePartitioning:
-    """Split a JDBC read into ``num_partitions`` ranges of an integer column.
+    """Split a JDBC read into ``num_partitions`` ranges of a column.
 
-    Rows outside [lower, upper] and NULLs still load: Spark's first and last
-    ranges are open-ended and the first one also takes NULLs.
+    The column is an integer (bounds as numbers) or a date or timestamp (bounds
+    as text such as ``1998-06-30 00:00:00``), for example ``last_update_date``
+    to spread a large delta. Rows outside [lower, upper] and NULLs still load:
+    Spark's first and last ranges are open-ended and the first one also takes
+    NULLs.
     """
 
     column: str
-    lower: int
-    upper: int
+    lower: int | str
+    upper: int | str
     num_partitions: int
 
 
