@@ -429,3 +429,8 @@ def promotion_sales_month_over_month_job(spark: SparkSession, source_dir: str) -
 def repeat_customers_by_promotion_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers who bought more than once under each promotion."""
     return analytics.repeat_customers_by_promotion(cleansed_sales(_sources(spark, source_dir)))
+
+
+def promotion_share_of_region_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each promotion's share of its region's monthly promoted sales."""
+    return analytics.promotion_share_of_region_sales(matched_star(_sources(spark, source_dir)))

@@ -233,3 +233,21 @@ def repeat_customers_by_promotion(cleansed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("purchases") >= 2).alias("repeat_customers"),
     )
+
+
+def promotion_share_of_region_sales(matched: DataFrame) -> DataFrame:
+    """Each promotion's promoted sales on named days per region, year and month, and
+    its share of the region's total for that month (NULL when the total is 0).
+
+    Sales are summed per promotion first; the share window then runs over one
+    row per promotion and month, never over sales.
+    """
+    monthly = (
+        matched.where(F.col("the_day").isNotNull() & F.col("region_id").isNotNull())
+        .groupBy("region_id", "the_year", "the_month", "promotion_id")
+        .agg(F.coalesce(F.sum("store_sales"), F.lit(0)).cast("decimal(20,4)").alias("store_sales"))
+    )
+    total = F.sum("store_sales").over(Window.partitionBy("region_id", "the_year", "the_month"))
+    return monthly.withColumn(
+        "share", F.when(total != 0, F.col("store_sales").cast("double") / total.cast("double"))
+    )
