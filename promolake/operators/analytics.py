@@ -1,10 +1,14 @@
-"""Promotion analytics over the cleansed zone: daily sales, reach, channels,
-cost effectiveness and fast approximate views.
+"""Promotion analytics over the cleansed zone and the star join: sales by day,
+week and month (with month-over-month change and shares of a region), reach
+and repeat customers, channels and store formats, lift, cost effectiveness
+and fast approximate views.
 
 Exact distinct counts are planned by Spark as a two-level aggregation keyed
-first on (promotion, customer), so one very large promotion is still spread
-over many tasks. Approximate answers use mergeable sketches (HyperLogLog++,
-quantile summaries) that combine partially before the shuffle.
+first on (promotion, customer), or pre-aggregated per promotion (and store)
+by hand, so one very large promotion is still spread over many tasks.
+Approximate answers use mergeable sketches (HyperLogLog, quantile summaries)
+that combine partially before the shuffle. Windows only ever run over
+aggregated rows (one per promotion and month, or per product), never over sales.
 """
 
 from __future__ import annotations
