@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promolake.llm.arrow import add_columns, slices, utf8
+from promolake.llm.automaton import SuffixAutomaton
 from promolake.llm.tables import documents
 
 #: Texts are parsed in pieces of so many bytes, each from a fresh phrase.
@@ -28,36 +29,6 @@ PIECE = 512
 TOGETHER = 8 << 20
 
 
-def suffix_automaton(symbols: bytes) -> list[dict[int, int]]:
-    """Transitions of the smallest automaton that accepts every substring, from state 0."""
-    moves: list[dict[int, int]] = [{}]
-    link, length, last = [-1], [0], 0
-    for symbol in symbols:
-        new = len(moves)
-        moves.append({})
-        length.append(length[last] + 1)
-        link.append(0)
-        at = last
-        while at >= 0 and symbol not in moves[at]:
-            moves[at][symbol] = new
-            at = link[at]
-        if at >= 0:
-            target = moves[at][symbol]
-            if length[target] == length[at] + 1:
-                link[new] = target
-            else:
-                copy = len(moves)
-                moves.append(dict(moves[target]))
-                length.append(length[at] + 1)
-                link.append(link[target])
-                link[new] = link[target] = copy
-                while at >= 0 and moves[at].get(symbol) == target:
-                    moves[at][symbol] = copy
-                    at = link[at]
-        last = new
-    return moves
-
-
 class LanguageModel:
     """Phrase tables of the languages and the byte classes they share."""
 
@@ -74,7 +45,7 @@ class LanguageModel:
         self.tables, self.costs = [], []
         for language in self.languages:
             symbols = self.classes[np.frombuffer(samples[language].lower().encode(), np.uint8)].astype(np.uint8)
-            self.tables.append(self._table(suffix_automaton(symbols.tobytes())))
+            self.tables.append(self._table(SuffixAutomaton(symbols.tolist()).moves))
             self.costs.append(math.log2(len(symbols) + 2))
 
     def _table(self, moves: list[dict[int, int]]) -> np.ndarray:
