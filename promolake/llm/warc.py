@@ -81,7 +81,7 @@ def write_archive(folder: str, records: Iterator[bytes]) -> tuple[str, int, int]
     files.create_dir(root, recursive=True)
     path = f"{root}/{uuid.uuid4().hex}.warc.zst"
     count = 0
-    with files.open_output_stream(path) as out:
+    with files.open_output_stream(path, compression=None) as out:
         if words:
             held = words.as_bytes()
             out.write(struct.pack("<II", DICTIONARY_FRAME, len(held)) + held)
@@ -103,7 +103,7 @@ def read_archive(path: str) -> Iterator[tuple]:
     None. Raises ValueError if a payload does not match its digest.
     """
     files, place = open_folder(path)
-    with files.open_input_stream(place) as source:
+    with files.open_input_stream(place, compression=None) as source:
         start = source.read(8)
         magic, size = struct.unpack("<II", start) if len(start) == 8 else (0, 0)
         words = None
