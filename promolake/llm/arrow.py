@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+#: Rows computed at once, so that long texts do not pile up.
+ROWS = 2000
+
+
 def add_columns(df: DataFrame, columns: str, compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """Append the columns (a DDL string) that ``compute`` returns for each batch.
 
@@ -19,7 +23,7 @@ def add_columns(df: DataFrame, columns: str, compute: Callable[[pa.RecordBatch],
     kept = [name for name in df.columns if name not in added.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             arrays = [batch.column(name) for name in kept] + [pa.array(x) for x in compute(batch)]
             yield pa.RecordBatch.from_arrays(arrays, names=[*kept, *added.names])
 

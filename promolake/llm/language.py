@@ -26,7 +26,7 @@ from promolake.llm.tables import documents
 #: Texts are parsed in pieces of so many bytes, each from a fresh phrase.
 PIECE = 512
 #: Bytes of text that advance together.
-TOGETHER = 8 << 20
+TOGETHER = 4 << 20
 
 
 class LanguageModel:
@@ -37,7 +37,7 @@ class LanguageModel:
         used = sorted({b for text in samples.values() for b in text.lower().encode() if b in letters or b >= 128})
         # Class 0: anything in ASCII that is no letter. The last class: bytes in no sample.
         self.width = len(used) + 2
-        self.classes = np.full(256, self.width - 1, np.int32)
+        self.classes = np.full(256, self.width - 1, np.uint8)
         self.classes[:128] = 0
         self.classes[list(letters)] = self.width - 1
         self.classes[used] = np.arange(1, len(used) + 1)

@@ -27,7 +27,7 @@ from promolake.llm.arrow import add_columns
 from promolake.llm.tables import documents
 
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class Encoded(dict):

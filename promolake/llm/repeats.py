@@ -31,7 +31,7 @@ from promolake.llm.tables import documents, saved
 #: Words in the runs that name windows.
 RUN = 8
 #: Texts of so many bytes are hashed at once.
-TOGETHER = 2 << 20
+TOGETHER = 1 << 19
 #: A name shared by more different segments is split into one shard for each window.
 CROWDED = 500
 

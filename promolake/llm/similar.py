@@ -27,7 +27,7 @@ from promolake.llm.hashing import LOWER, hash_words, mixed, powers
 from promolake.llm.tables import documents, saved
 
 #: Texts of so many bytes are hashed at once.
-TOGETHER = 2 << 20
+TOGETHER = 1 << 19
 #: Counters that tell common n-grams from rare ones, and the parts they are added up in.
 COUNTER_BITS = 20
 PARTS = 64
