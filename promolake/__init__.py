@@ -1,4 +1,4 @@
-"""promolake: promotion sales analytics over a retail star schema, built on Spark.
+"""promolake: promotion sales analytics over a chain-store star schema, built on Spark.
 
 The library loads source tables into an append-only raw zone (full snapshots or
 incremental deltas behind high-water marks), derives a cleansed zone of promoted

@@ -1,11 +1,11 @@
 """Command line: run one job over a folder of source tables, or a refresh.
 
     python -m promolake --list
-    python -m promolake weekday_weekend_sales /data/retail --output /data/out/aggregate
-    python -m promolake full-refresh /data/retail --zones s3a://bucket/retail --database retail
-    python -m promolake incremental-refresh /data/retail --zones s3a://bucket/retail --database retail \\
-        --saved-marks /data/retail/load_marks.parquet --deltas
-    spark-submit --py-files promolake.zip promolake/__main__.py best_promotion_overall /data/retail
+    python -m promolake weekday_weekend_sales /data/stores --output /data/out/aggregate
+    python -m promolake full-refresh /data/stores --zones s3a://bucket/zones --database promotions
+    python -m promolake incremental-refresh /data/stores --zones s3a://bucket/zones --database promotions \\
+        --saved-marks /data/stores/load_marks.parquet --deltas
+    spark-submit --py-files promolake.zip promolake/__main__.py best_promotion_overall /data/stores
 
 Without ``--output`` a job's first rows are printed.
 """

@@ -16,7 +16,7 @@ def _amount_pattern(precision: int, scale: int) -> str:
     integer digits; trailing zeros aside, at most scale fraction digits."""
     integer = f"(?=[0-9])0*[0-9]{{0,{precision - scale}}}"
     fraction = f"(\\.(?=[0-9])[0-9]{{0,{scale}}}0*)?"
-    return f"^[+-]?{integer}{fraction}$"
+    return f"^[+-]?{integer}{fraction}\\z"
 
 
 def _as_column(c: Column | str) -> Column:

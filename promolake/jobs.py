@@ -9,6 +9,7 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promolake.operators import analytics, quality, reports
 from promolake.operators.cleanse import (
@@ -117,8 +118,10 @@ def weekday_weekend_sales_for_period_job(spark: SparkSession, source_dir: str,
     """The aggregate restated for one period of calendar days only (the first quarter of 1998)."""
     src = _sources(spark, source_dir)
     calendar = within_period(src.table("time_by_day"), first_day, last_day)
-    matched = matched_sales(src.table("promotion"), calendar, src.table("store"), *_facts(src))
-    return weekday_weekend_sales(matched)
+    # Days are numbered in order, so the period's first and last number bound the fact scans.
+    first, last = calendar.agg(F.min("time_id"), F.max("time_id")).first()
+    facts = [fact.where(F.col("time_id").between(first, last)) for fact in _facts(src)]
+    return weekday_weekend_sales(matched_sales(src.table("promotion"), calendar, src.table("store"), *facts))
 
 
 # --- reports -------------------------------------------------------------------------------

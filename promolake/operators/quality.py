@@ -70,25 +70,13 @@ def duplicate_sales_rows(facts: dict[str, DataFrame], columns: list[str]) -> Dat
     NULL equals NULL and text compares exactly; store_sales is shown as text (a
     decimal amount is rendered with its four decimals).
 
-    Nearly every row is unique, so grouping whole rows would shuffle the whole
-    table. Instead a 96-bit fingerprint of each row is counted first (a few
-    bytes per row cross the shuffle), and only rows whose fingerprint occurs
-    more than once are grouped exactly. The fingerprint only narrows the
-    candidates; the exact grouping decides, so a fingerprint collision can't
-    produce a false duplicate. The candidate set is small and reaches the fact
-    scan through a size-checked broadcast, falling back to a shuffle join.
+    One scan and one shuffle per table; copies of a row collapse in each task first.
     """
     per_table = []
     for name, fact in facts.items():
         cols = [F.col(c).cast("string").alias(c) if c == "store_sales" else F.col(c) for c in columns]
-        rows = fact.select(*cols).withColumns(
-            {"_fp1": F.xxhash64(*[F.col(c) for c in columns]), "_fp2": F.hash(*[F.col(c) for c in columns])}
-        )
-        repeated = (
-            rows.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-        )
         per_table.append(
-            rows.join(repeated, ["_fp1", "_fp2"], "left_semi")
+            fact.select(*cols)
             .groupBy(*columns)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)

@@ -80,6 +80,13 @@ def _starting_point(zone: RawZone, table: str, saved: dict[str, str | None]):
     return done, previous, lambda df: rows_changed_since(df, previous)
 
 
+def raise_flag(zone: RawZone) -> None:
+    """Announce new rows before they are committed: a load that stops in between then
+    costs a needless refresh, never a missed one."""
+    if not zone.new_data_flag():
+        zone.set_new_data_flag(True)
+
+
 def incremental_load(spark: SparkSession, sources, zone: RawZone, saved_marks: dict[str, str | None] | None = None,
                      tracked=TRACKED_TABLES) -> DataFrame:
     """Append each tracked table's rows newer than its mark to the raw zone.
@@ -99,10 +106,9 @@ def incremental_load(spark: SparkSession, sources, zone: RawZone, saved_marks: d
         batch = done[-1].batch + 1 if done else 0
         count, seen = zone.stage(name, delta, batch, UPDATE_COLUMN)
         if count > 0:
+            raise_flag(zone)
             zone.commit(name, [Commit(batch, "delta", count, previous, seen)])
         out.append((name, previous, count, seen if count > 0 else previous))
-    if any(row[2] > 0 for row in out):
-        zone.set_new_data_flag(True)
     return _summary(spark, out, LOAD_SUMMARY_DDL)
 
 
@@ -165,11 +171,11 @@ def catch_up_incremental_loads(spark: SparkSession, sources, zone: RawZone,
             for offset, row in enumerate(plan):
                 commits.append(Commit(base + offset, "delta", int(row["rows"]), prior, row["mark"], location))
                 prior = row["mark"]
+        if commits:
+            raise_flag(zone)
         zone.commit(name, commits)
         loaded = sum(c.rows for c in commits)
         out.append((name, previous, loaded, plan[-1]["mark"] if plan else previous))
-    if any(row[2] > 0 for row in out):
-        zone.set_new_data_flag(True)
     return _summary(spark, out, LOAD_SUMMARY_DDL)
 
 

@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from promolake.operators.cleanse import cleanse_promotion_sales, star_join_calendar_store
 from promolake.operators.daysplit import day_split_state, split_rows, weekday_weekend_sales
@@ -27,6 +26,7 @@ from promolake.plans.ingest import incremental_load, snapshot_load
 from promolake.schema import FACT_TABLES, SOURCE_TABLES, TRACKED_TABLES
 from promolake.sources.files import write_cleansed, write_curated_csv
 from promolake.sources.rawzone import RawZone
+from promolake.sources.records import rows_if_present
 from promolake.sources.versioned import latest_version, read_latest, write_version
 from promolake.sources.warehouse import publish_aggregate, replace_table
 
@@ -76,10 +76,7 @@ def build_state(spark: SparkSession, zone: RawZone, cleansed_path: str) -> DataF
 
 
 def _published_state(spark: SparkSession, zones: Zones) -> dict | None:
-    try:
-        rows = spark.read.text(zones.published).collect()
-    except AnalysisException:
-        return None
+    rows = rows_if_present(lambda: spark.read.text(zones.published))
     return json.loads(rows[0]["value"]) if rows else None
 
 

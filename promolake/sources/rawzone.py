@@ -27,10 +27,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from promolake.functions.marks import format_mark
 from promolake.sources.files import AVRO
+from promolake.sources.records import read_records
 
 COMMIT_DDL = "batch BIGINT, kind STRING, rows BIGINT, previous_mark STRING, mark STRING, location STRING"
 
@@ -49,15 +49,9 @@ class Commit:
 
 
 def _records_frame(spark: SparkSession, commits: list[Commit]) -> DataFrame:
-    """A DataFrame of commit records; a few are built from literals without a
-    round trip through Python serialization."""
+    """A DataFrame of commit records."""
     values = [(c.batch, c.kind, c.rows, c.previous_mark, c.mark, c.folder_name()) for c in commits]
-    if len(values) > 64:
-        return spark.createDataFrame(values, COMMIT_DDL)
-    names = [part.split()[0] for part in COMMIT_DDL.split(", ")]
-    types = [part.split()[1] for part in COMMIT_DDL.split(", ")]
-    rows = [F.struct(*[F.lit(v).cast(t).alias(n) for v, n, t in zip(row, names, types)]) for row in values]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    return spark.createDataFrame(values, COMMIT_DDL)
 
 
 @dataclass
@@ -88,17 +82,8 @@ class RawZone:
         return list(self._known[table])
 
     def _read_commits(self, table: str) -> list[Commit]:
-        try:
-            rows = (
-                self.spark.read.schema(COMMIT_DDL)
-                .option("recursiveFileLookup", "true")
-                .json(self._commit_root(table))
-                .collect()
-            )
-        except AnalysisException:
-            return []
-        found = sorted((Commit(**r.asDict()) for r in rows if r["batch"] is not None), key=lambda c: c.batch)
-        return found
+        rows = read_records(self.spark, self._commit_root(table), COMMIT_DDL)
+        return sorted((Commit(**r.asDict()) for r in rows), key=lambda c: c.batch)
 
     def next_batch(self, table: str) -> int:
         done = self.commits(table)
@@ -197,16 +182,8 @@ class RawZone:
     def _flag_records(self) -> list:
         if self.fresh and "_flag" not in self._known:
             return []
-        try:
-            rows = (
-                self.spark.read.schema("seq BIGINT, raised BOOLEAN")
-                .option("recursiveFileLookup", "true")
-                .json(self._flag_root())
-                .collect()
-            )
-        except AnalysisException:
-            return []
-        return sorted((r["seq"], r["raised"]) for r in rows if r["seq"] is not None)
+        rows = read_records(self.spark, self._flag_root(), "seq BIGINT, raised BOOLEAN")
+        return sorted((r["seq"], r["raised"]) for r in rows)
 
     def new_data_flag(self) -> bool:
         """True when a load added rows that have not been published since."""

@@ -9,17 +9,12 @@ a retry is idempotent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
+
+from promolake.sources.records import read_records
 
 
 def _records(spark: SparkSession, root: str) -> list[int]:
-    try:
-        rows = spark.read.schema("version BIGINT").option("recursiveFileLookup", "true").json(
-            f"{root}/_versions"
-        ).collect()
-    except AnalysisException:
-        return []
-    return sorted(r["version"] for r in rows if r["version"] is not None)
+    return sorted(r["version"] for r in read_records(spark, f"{root}/_versions", "version BIGINT"))
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str, version: int) -> None:

@@ -7,9 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from promolake import jobs
+from promolake.functions.amounts import amount_from_text, is_valid_amount
+from promolake.schema import WAREHOUSE_AGGREGATE_DDL
 from promolake.sources import files
+from promolake.sources.records import read_records
 from promolake.sources.tables import FileSources
-from promolake.sources.warehouse import bulk_load_curated, ensure_database
+from promolake.sources.warehouse import bulk_load_curated, ensure_database, replace_with_empty
 from tests.compare import normalized
 from tests.conftest import data_dir
 
@@ -50,8 +53,26 @@ def test_curated_csv_fails_on_a_malformed_file(spark, scratch_dir):
     path = f"{scratch_dir}/curated"
     files.write_curated_csv(agg, path)
     assert normalized(files.read_curated_csv(spark, path).collect()) == normalized(agg.collect())
+    ensure_database(spark, "sink_tests", f"{scratch_dir}/wh")
+    replace_with_empty(spark, "sink_tests.aggregate_sales", WAREHOUSE_AGGREGATE_DDL)
+    loaded = normalized(bulk_load_curated(spark, path, "sink_tests.aggregate_sales").collect())
+    assert len(loaded) == agg.count()
     with open(os.path.join(path, "part-bad.csv"), "w") as f:
         f.write("not-a-number,1,1998,January,1.0,2.0,3.0\n")  # made-up malformed line
-    ensure_database(spark, "sink_tests", f"{scratch_dir}/wh")
-    with pytest.raises(Exception):
-        bulk_load_curated(spark, path, "sink_tests.aggregate_sales").collect()
+    with pytest.raises(Exception, match="not-a-number|MALFORMED"):
+        bulk_load_curated(spark, path, "sink_tests.aggregate_sales")
+    assert normalized(spark.table("sink_tests.aggregate_sales").collect()) == loaded
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r", "\u0085", "\u2028"])
+def test_an_amount_with_a_line_break_is_no_amount(spark, ending):
+    row = spark.createDataFrame([(f"12.5{ending}",)], "t string").select(is_valid_amount("t"), amount_from_text("t")).first()
+    assert tuple(row) == (False, None)
+
+
+def test_unreadable_records_are_not_taken_for_missing_ones(spark, scratch_dir):
+    assert read_records(spark, f"{scratch_dir}/none", "version BIGINT") == []
+    with open(f"{scratch_dir}/one.json", "w") as f:
+        f.write("{broken")  # made-up damaged record
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        read_records(spark, scratch_dir, "version BIGINT")
