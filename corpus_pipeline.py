@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from promolake.llm.language import held_out, identify, train
 from promolake.llm.mixing import mix_sources
-from promolake.llm.pieces import PieceModel, decode_ids, default_model, encode_texts
+from promolake.llm.pieces import PieceModel, default_model, round_trip
 from promolake.llm.repeats import remove_repeats
 from promolake.llm.similar import group_similar
 from promolake.llm.tables import documents, saved, words
@@ -57,8 +57,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    model = PieceModel(default_model())
-    decoded = decode_ids(encode_texts(docs, "text", model), "ids", model)
+    decoded = round_trip(docs, "text", PieceModel(default_model()))
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("exact"))
 

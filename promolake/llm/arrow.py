@@ -26,6 +26,7 @@ def add_columns(df: DataFrame, columns: str, compute: Callable[[pa.RecordBatch],
         for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             arrays = [batch.column(name) for name in kept] + [pa.array(x) for x in compute(batch)]
             yield pa.RecordBatch.from_arrays(arrays, names=[*kept, *added.names])
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, StructType([*df.select(*kept).schema.fields, *added.fields]))
 

@@ -243,6 +243,12 @@ class PieceModel:
         return text.removeprefix(" ")
 
 
+def id_lists(found: list[np.ndarray]) -> pa.Array:
+    """The ids of several texts as one column."""
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
+
+
 def encode_texts(df: DataFrame, text: str, model: PieceModel) -> DataFrame:
     """Add ``ids`` (array of int) for whole texts; a null or empty text has none.
 
@@ -251,13 +257,26 @@ def encode_texts(df: DataFrame, text: str, model: PieceModel) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def compute(batch: pa.RecordBatch) -> list:
-        found = [shared.value.encode(x.as_py()) for x in batch.column(text)]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return [pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))]
+        return [id_lists([shared.value.encode(x.as_py()) for x in batch.column(text)])]
 
     return add_columns(df, "ids array<int>", compute)
 
 
+def round_trip(df: DataFrame, text: str, model: PieceModel) -> DataFrame:
+    """Add ``ids`` as ``encode_texts`` does and ``decoded``, the text that the ids give back.
+
+    Encoding and decoding one after another would keep two Python workers and two models
+    busy for every task.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(model)
+
+    def compute(batch: pa.RecordBatch) -> list:
+        found = [shared.value.encode(x.as_py()) for x in batch.column(text)]
+        return [id_lists(found), pa.array(map(shared.value.decode, found), pa.string())]
+
+    return add_columns(df, "ids array<int>, decoded string", compute)
+
+
 def decode_ids(df: DataFrame, ids: str, model: PieceModel) -> DataFrame:
     """Add ``decoded``, the text of a column of ids; null counts as no ids."""
     shared = df.sparkSession.sparkContext.broadcast(model)
@@ -277,8 +296,7 @@ def default_model() -> str:
 def encode_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Encode all documents and decode the ids again; one row of digests per document."""
     model = PieceModel(model_path or default_model())
-    encoded = encode_texts(documents(spark, folder).select("doc_id", "text"), "text", model).drop("text")
-    return decode_ids(encoded, "ids", model).select(
+    return round_trip(documents(spark, folder).select("doc_id", "text"), "text", model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -109,6 +109,10 @@ def test_pieces_of_odd_documents_decode_to_their_texts(odd_docs, no_docs, model_
     for row in pieces.decode_ids(encoded, "ids", model).collect():
         assert row.decoded == (row.text or "")
     assert pieces.encode_texts(no_docs, "text", model).count() == 0
+    stepwise = pieces.decode_ids(encoded, "ids", model).select("doc_id", "ids", "decoded").collect()
+    at_once = pieces.round_trip(odd_docs, "text", model).select("doc_id", "ids", "decoded").collect()
+    assert sorted(map(repr, at_once)) == sorted(map(repr, stepwise))
+    assert pieces.round_trip(no_docs, "text", model).count() == 0
 
 
 def counted(text: str | None) -> tuple[int, ...]:
