@@ -7,7 +7,8 @@ Layout for a table ``t`` under the zone root::
 
 Several batches may share one folder (``location``) when they are written in
 one pass, as a catch-up does with its hourly windows; they are then committed
-together.
+together, and their marks tell whose rows are whose. A streamed batch lies in a
+folder named after its stream and micro-batch.
 
 A batch becomes visible only once its commit record exists, so a half-written
 delta is never read. The next batch number follows the last committed one; a
@@ -23,12 +24,15 @@ derived zones and reports have been published from those rows.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.functions.marks import format_mark
+from promolake.schema import UPDATE_COLUMN
 from promolake.sources.files import AVRO
 from promolake.sources.records import read_records
 
@@ -54,6 +58,13 @@ def _records_frame(spark: SparkSession, commits: list[Commit]) -> DataFrame:
     return spark.createDataFrame(values, COMMIT_DDL)
 
 
+def _between_marks(batches: list[Commit]) -> Column:
+    """The rows of consecutive batches in a folder that they share with others."""
+    updated, mark = F.col(UPDATE_COLUMN), lambda text: F.lit(text).cast("timestamp_ntz")
+    upto = updated <= mark(batches[-1].mark)
+    return upto if batches[0].previous_mark is None else upto & (updated > mark(batches[0].previous_mark))
+
+
 @dataclass
 class RawZone:
     """One writer per table at a time is assumed; the commit log read for a table
@@ -97,16 +108,16 @@ class RawZone:
     def has_commits(self, table: str) -> bool:
         return bool(self.commits(table))
 
-    def stage(self, table: str, rows: DataFrame, batch: int, mark_column: str | None) -> tuple[int, str | None]:
+    def stage(self, table: str, rows: DataFrame, batch: int, mark_column: str | None,
+              location: str | None = None) -> tuple[int, str | None]:
         """Write one batch's rows (replacing an uncommitted attempt) and return the
         row count and newest mark observed while writing, without a second read."""
         metrics = [F.count(F.lit(1)).alias("rows")]
         if mark_column is not None:
             metrics.append(format_mark(F.max(mark_column)).alias("mark"))
         obs = Observation(f"raw_{table}_{batch}")
-        rows.observe(obs, *metrics).write.mode("overwrite").format(self.file_format).save(
-            self.batch_path(table, batch)
-        )
+        path = f"{self.folder(table)}/{location}" if location else self.batch_path(table, batch)
+        rows.observe(obs, *metrics).write.mode("overwrite").format(self.file_format).save(path)
         seen = obs.get
         return int(seen["rows"]), seen.get("mark")
 
@@ -148,14 +159,19 @@ class RawZone:
         ``after`` and ``through`` narrow the read to the visible batches numbered
         above ``after`` and up to ``through``.
         """
-        visible = [
-            c for c in self.visible_batches(table)
-            if (after is None or c.batch > after) and (through is None or c.batch <= through)
-        ]
-        if not visible:
+        chosen: dict[str, list[Commit]] = {}
+        for c in self.visible_batches(table):
+            if (after is None or c.batch > after) and (through is None or c.batch <= through):
+                chosen.setdefault(c.folder_name(), []).append(c)
+        if not chosen:
             raise FileNotFoundError(f"raw zone has no committed batch for {table} in that range")
-        folders = sorted({c.folder_name() for c in visible})
-        return self.spark.read.format(self.file_format).load([f"{self.folder(table)}/{f}" for f in folders])
+        load = lambda *names: self.spark.read.format(self.file_format).load([f"{self.folder(table)}/{n}" for n in names])
+        sharing = Counter(c.folder_name() for c in self.commits(table))
+        partly = [name for name, batches in chosen.items() if len(batches) < sharing[name]]
+        parts = [load(name).where(_between_marks(chosen[name])) for name in partly]
+        if whole := sorted(chosen.keys() - partly):
+            parts.append(load(*whole))
+        return reduce(DataFrame.unionByName, parts)
 
     def compact(self, table: str) -> Commit | None:
         """Rewrite the visible batches of a table as one new snapshot batch carrying

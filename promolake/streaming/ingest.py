@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from promolake.sources.files import AVRO
+from promolake.plans.ingest import raise_flag
+from promolake.schema import UPDATE_COLUMN
+from promolake.sources.rawzone import Commit, RawZone
 
 
 def read_landing(spark: SparkSession, landing: str, schema, files_per_batch: int | None = None):
@@ -16,21 +18,31 @@ def read_landing(spark: SparkSession, landing: str, schema, files_per_batch: int
     return reader.parquet(landing)
 
 
-def ingest_to_raw(spark: SparkSession, landing: str, schema, raw_path: str, checkpoint: str,
+def append_micro_batch(zone: RawZone, table: str, rows: DataFrame, name: str) -> None:
+    """Commit a micro-batch to the raw zone under a name of its own, unless it is there already."""
+    done = zone.commits(table)
+    if any(commit.location == name for commit in done):
+        return
+    batch, previous = zone.next_batch(table), zone.mark(table)
+    count, newest = zone.stage(table, rows, batch, UPDATE_COLUMN, location=name)
+    if count:
+        raise_flag(zone)
+        # Rows may arrive late; the mark never goes back.
+        mark = max((m for m in (previous, newest) if m is not None), default=None)
+        zone.commit(table, [Commit(batch, "delta", count, previous, mark, name)])
+
+
+def ingest_to_raw(zone: RawZone, table: str, landing: str, schema, checkpoint: str, stream: str = "stream",
                   files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Append every new landing file's rows to a raw-zone folder in the raw format.
+    """Append every new landing file's rows to a table of the raw zone, where refreshes see them.
 
-    The file sink commits each micro-batch in its metadata log and the checkpoint
-    records which files were consumed, so after a stop the query resumes with
-    the next unread file and never writes a batch twice. With ``available_now``
-    the query processes what has arrived and stops.
+    The checkpoint records which files were consumed. A micro-batch that is run again after
+    a stop finds its own commit and adds nothing. ``stream`` names the query in the zone;
+    a query with another checkpoint needs another name. With ``available_now`` the query
+    processes what has arrived and stops.
     """
-    writer = (
-        read_landing(spark, landing, schema, files_per_batch)
-        .writeStream.format(AVRO)
-        .option("path", raw_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    writer = read_landing(zone.spark, landing, schema, files_per_batch).writeStream.option(
+        "checkpointLocation", checkpoint
+    ).foreachBatch(lambda rows, number: append_micro_batch(zone, table, rows, f"{stream}={number}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

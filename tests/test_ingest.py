@@ -101,7 +101,8 @@ def test_catch_up_equals_one_incremental_load(spark, scratch_dir):
     windows = [c for c in RawZone(spark, f"{scratch_dir}/b").commits("sales_fact_1997")]
     assert [c.rows for c in windows] == [2, 1, 1]
     assert windows[-1].mark == "1998-01-03 05:10:00.000000"
-    assert zone.read("sales_fact_1997").count() == 4
+    assert [zone.read("sales_fact_1997", through=c.batch).count() for c in windows] == [2, 3, 4]
+    assert zone.read("sales_fact_1997", after=windows[0].batch, through=windows[1].batch).count() == 1
 
 
 def test_detect_changes_counts_rows_after_each_mark(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from promolake.operators.cleanse import matched_sales
 from promolake.operators.daysplit import weekday_weekend_sales
 from promolake.operators.promotions import current_promotions
-from promolake.sources.files import read_raw
+from promolake.sources.rawzone import RawZone
 from promolake.sources.versioned import read_latest
 from promolake.streaming import aggregates, dedupe, ingest, upsert
 from tests.compare import normalized
@@ -30,12 +30,18 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, scratch_dir):
     df = spark.createDataFrame(rows_, FACT_1997_DDL)
     landing = f"{scratch_dir}/landing"
     _land(df.where("time_id < 3"), landing)
-    args = (spark, landing, df.schema, f"{scratch_dir}/raw", f"{scratch_dir}/cp")
+    zone = RawZone(spark, f"{scratch_dir}/raw")
+    args = (zone, "sales_fact_1997", landing, df.schema, f"{scratch_dir}/cp")
     ingest.ingest_to_raw(*args, files_per_batch=1).awaitTermination()
     _land(df.where("time_id >= 3"), landing)
     ingest.ingest_to_raw(*args, files_per_batch=1).awaitTermination()
     ingest.ingest_to_raw(*args, files_per_batch=1).awaitTermination()
-    assert normalized(read_raw(spark, f"{scratch_dir}/raw").collect()) == normalized(df.collect())
+    again = RawZone(spark, f"{scratch_dir}/raw")
+    last = again.commits("sales_fact_1997")[-1]
+    # Stopped between the zone's commit and the checkpoint's: the same micro-batch comes again.
+    ingest.append_micro_batch(again, "sales_fact_1997", df.limit(1), last.location)
+    assert again.new_data_flag() and last.mark == "1998-01-01 00:00:00.123456"
+    assert normalized(again.read("sales_fact_1997").collect()) == normalized(df.collect())
 
 
 def test_running_day_split_equals_the_batch_aggregate(spark, scratch_dir):
