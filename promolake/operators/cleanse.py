@@ -74,6 +74,11 @@ def star_join_calendar_store(cleansed: DataFrame, calendar: DataFrame, store: Da
     )
 
 
+def promoted_sales(calendar: DataFrame, store: DataFrame, *facts: DataFrame) -> DataFrame:
+    """Each promoted sale with its day and region, whether or not its promotion is known yet."""
+    return star_join_calendar_store(filter_promoted(union_fact_years(*facts)), calendar, store)
+
+
 def star_join_columns(joined: DataFrame) -> DataFrame:
     """The star join's published columns."""
     return joined.select(

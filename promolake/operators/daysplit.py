@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolake.functions.days import is_weekday, is_weekend
+from promolake.operators.facts import filter_promoted
+from promolake.operators.promotions import current_promotions
 from promolake.schema import AGGREGATE_KEYS
 
 
@@ -74,19 +76,23 @@ def weekday_weekend_sales_matched(matched: DataFrame) -> DataFrame:
 
 # --- the aggregate kept as mergeable state ------------------------------------------------
 
+STATE_KEYS = tuple(k for k in AGGREGATE_KEYS if k != "cost")
 STATE_MEASURES = ("weekday_sales", "weekend_sales", "weekday_rows", "weekend_rows")
 
 
-def day_split_state(matched: DataFrame) -> DataFrame:
-    """The aggregate as mergeable state: one row per group (NULL keys grouped
-    together) with both sums (NULL when a half has no amounts) and the number of
-    weekday and weekend sales behind them.
+def day_split_state(sales: DataFrame) -> DataFrame:
+    """The aggregate as mergeable state: one row per promotion, region, year and month
+    (NULL keys grouped together) with both sums (NULL when a half has no amounts) and
+    the number of weekday and weekend sales behind them.
 
-    Both published shapes derive from it (``split_rows``, ``merged_rows``), and
-    two states over disjoint sales merge by adding (``merge_states``).
+    The state holds nothing of the promotions but their ids, so it stays right when a
+    promotion's cost changes, and it can keep sales whose promotion is not known yet.
+    ``with_current_costs`` adds the costs; both published shapes derive from its result
+    (``split_rows``, ``merged_rows``). Two states over disjoint sales merge by adding
+    (``merge_states``).
     """
-    dated = matched.where(F.col("the_day").isNotNull())
-    return dated.groupBy(*AGGREGATE_KEYS).agg(
+    dated = sales.where(F.col("the_day").isNotNull())
+    return dated.groupBy(*STATE_KEYS).agg(
         *_side_sums(),
         F.count_if(is_weekday()).alias("weekday_rows"),
         F.count_if(is_weekend()).alias("weekend_rows"),
@@ -97,9 +103,9 @@ def merge_states(*states: DataFrame) -> DataFrame:
     """Add states over disjoint sales group by group. Every input must carry the
     same measure columns (all four, or just the two sums)."""
     measures = [c for c in STATE_MEASURES if c in states[0].columns]
-    combined = reduce(DataFrame.unionByName, [s.select(*AGGREGATE_KEYS, *measures) for s in states])
+    combined = reduce(DataFrame.unionByName, [s.select(*STATE_KEYS, *measures) for s in states])
     sums = {"weekday_sales", "weekend_sales"}
-    return combined.groupBy(*AGGREGATE_KEYS).agg(
+    return combined.groupBy(*STATE_KEYS).agg(
         *[
             F.sum(c).cast("decimal(20,4)").alias(c) if c in sums else F.sum(c).cast("bigint").alias(c)
             for c in measures
@@ -107,8 +113,15 @@ def merge_states(*states: DataFrame) -> DataFrame:
     )
 
 
+def with_current_costs(state: DataFrame, promotion: DataFrame) -> DataFrame:
+    """The state's groups of known promotions, each with its promotion's current cost."""
+    costs = current_promotions(filter_promoted(promotion)).select("promotion_id", "cost")
+    return state.join(costs, "promotion_id")
+
+
 def merged_rows(state: DataFrame) -> DataFrame:
-    """One row per group with a missing side as 0: the aggregate with NULL keys grouped."""
+    """One row per group with a missing side as 0: the aggregate with NULL keys grouped.
+    ``state`` carries the current costs."""
     return state.select(
         *AGGREGATE_KEYS,
         F.coalesce("weekday_sales", F.lit(0)).cast("decimal(20,4)").alias("weekday_sales"),
@@ -117,7 +130,7 @@ def merged_rows(state: DataFrame) -> DataFrame:
 
 
 def split_rows(state: DataFrame) -> DataFrame:
-    """The curated aggregate from state: a group with a NULL key gives a weekday row
+    """The curated aggregate from state with current costs: a group with a NULL key gives a weekday row
     and a weekend row (each only if it has such sales), others give one row."""
     zero = F.lit(0).cast("decimal(20,4)")
     wd = F.coalesce("weekday_sales", zero).cast("decimal(20,4)")

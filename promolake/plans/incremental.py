@@ -1,84 +1,45 @@
 """Incremental maintenance of the weekday/weekend aggregate.
 
-Instead of rescanning all history, a stored aggregate (NULL keys grouped
-together, one row per group) is updated from the newly loaded rows only. A new
-promotion version can change a promotion's current cost, which moves all of
-its groups to a new cost key; because the current cost is a function of the
-promotion alone, those groups are re-keyed in the stored aggregate without
-touching their sales. Only promotions that had no version at all before need
-their earlier sales read again, through a semi-join with that (small) set of
-ids; when there are none, adaptive execution drops that scan.
+Instead of rescanning all history, stored sums are updated from the newly loaded
+sales only. They are kept per promotion, region, year and month, also for
+promotions that are not known yet. Costs are joined when the aggregate is read, so
+a new promotion version, or a promotion that arrives after its sales, needs no
+earlier sales again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from promolake.operators.cleanse import cleanse_promotion_sales, star_join_calendar_store
-from promolake.operators.daysplit import day_split_state, merge_states, merged_rows
-from promolake.operators.facts import filter_promoted
-from promolake.operators.promotions import current_promotions
-from promolake.schema import UPDATE_COLUMN
+from promolake.operators.cleanse import promoted_sales
+from promolake.operators.daysplit import day_split_state, merge_states, merged_rows, with_current_costs
+from promolake.plans.ingest import rows_changed_since
 from promolake.sources.versioned import latest_version, read_latest, write_version
 
 
-def merge_day_split(previous: DataFrame, promotion_before: DataFrame, promotion_all: DataFrame,
-                    old_facts: list[DataFrame], new_facts: list[DataFrame], calendar: DataFrame,
-                    store: DataFrame) -> DataFrame:
-    """The aggregate state over old and new rows, from the state over the old rows.
+def add_new_sales(previous: DataFrame, new_facts: list[DataFrame], calendar: DataFrame, store: DataFrame) -> DataFrame:
+    """The state over old and new sales, from the state over the old ones.
 
-    ``previous`` was computed from ``old_facts`` with the promotions in
-    ``promotion_before``; ``promotion_all`` adds the new promotion versions and
-    ``new_facts`` the new sales. ``previous`` may carry the row counts of
-    ``day_split_state`` or just the two sums; the result carries the same.
+    ``previous`` may carry the row counts of ``day_split_state`` or just the two
+    sums; the result carries the same.
     """
-    known_before = current_promotions(filter_promoted(promotion_before)).select("promotion_id")
-    current = current_promotions(filter_promoted(promotion_all)).select("promotion_id", "cost")
-    first_seen = current.select("promotion_id").join(known_before, "promotion_id", "left_anti")
-
-    moved = current.select("promotion_id", F.col("cost").alias("_current_cost"), F.lit(True).alias("_known"))
-    rekeyed = (
-        previous.join(moved, "promotion_id", "left")
-        .withColumn("cost", F.when(F.col("_known"), F.col("_current_cost")).otherwise(F.col("cost")))
-        .drop("_current_cost", "_known")
-    )
-
-    changed = list(new_facts) + [f.join(first_seen, "promotion_id", "left_semi") for f in old_facts]
-    delta = day_split_state(star_join_calendar_store(cleanse_promotion_sales(promotion_all, *changed), calendar, store))
-    return merge_states(rekeyed, delta.select(*rekeyed.columns))
-
-
-def _at_or_before(mark: str | None):
-    if mark is None:
-        return F.lit(False)
-    return F.col(UPDATE_COLUMN).isNull() | (F.col(UPDATE_COLUMN) <= F.lit(mark).cast("timestamp_ntz"))
-
-
-def merge_aggregate_delta(previous: DataFrame, promotion: DataFrame, facts: dict[str, DataFrame],
-                          calendar: DataFrame, store: DataFrame, marks: dict[str, str | None]) -> DataFrame:
-    """Bring a stored aggregate (NULL keys grouped) up to date with the rows written
-    after ``marks``.
-
-    ``previous`` is the aggregate of every fact and promotion row at or before
-    its table's mark (or undated). The result equals the aggregate over the
-    whole tables; groups whose promotion moved to a new cost disappear under
-    their old key.
-    """
-    promotion_before = promotion.where(_at_or_before(marks.get("promotion")))
-    old = [f.where(_at_or_before(marks.get(name))) for name, f in facts.items()]
-    new = [f.where(~_at_or_before(marks.get(name))) for name, f in facts.items()]
-    state = merge_day_split(previous, promotion_before, promotion, old, new, calendar, store)
-    return merged_rows(state)
+    if not new_facts:
+        return previous
+    return merge_states(previous, day_split_state(promoted_sales(calendar, store, *new_facts)))
 
 
 def update_stored_aggregate(spark: SparkSession, root: str, promotion: DataFrame, facts: dict[str, DataFrame],
                             calendar: DataFrame, store: DataFrame, marks: dict[str, str | None]) -> DataFrame:
-    """Merge the rows after ``marks`` into the stored aggregate and store the result as
-    its next version (see ``promolake.sources.versioned``); returns the new version."""
+    """Add the sales written after ``marks`` to the stored sums and return the aggregate
+    (NULL keys grouped), which equals the aggregate over the whole tables.
+
+    The sums are stored as numbered versions (see ``promolake.sources.versioned``). The
+    version before covers every fact row at or before its table's mark (or undated),
+    those of unknown promotions included; other columns, such as a cost, are not used.
+    """
     version = latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no stored aggregate under {root}")
-    merged = merge_aggregate_delta(read_latest(spark, root), promotion, facts, calendar, store, marks)
-    write_version(spark, merged, root, version + 1)
-    return read_latest(spark, root)
+    new = [rows_changed_since(f, marks.get(name)) for name, f in facts.items()]
+    write_version(spark, add_new_sales(read_latest(spark, root), new, calendar, store), root, version + 1)
+    return merged_rows(with_current_costs(read_latest(spark, root), promotion))

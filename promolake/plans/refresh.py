@@ -17,11 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolake.operators.cleanse import cleanse_promotion_sales, star_join_calendar_store
-from promolake.operators.daysplit import day_split_state, split_rows, weekday_weekend_sales
+from promolake.operators.cleanse import cleanse_promotion_sales, promoted_sales, star_join_calendar_store
+from promolake.operators.daysplit import day_split_state, split_rows, weekday_weekend_sales, with_current_costs
 from promolake.operators.quality import unmatched_sales_audit
 from promolake.operators.reports import best_promotions_report, total_sales_report
-from promolake.plans.incremental import merge_day_split
+from promolake.plans.incremental import add_new_sales
 from promolake.plans.ingest import incremental_load, snapshot_load
 from promolake.schema import FACT_TABLES, SOURCE_TABLES, TRACKED_TABLES
 from promolake.sources.files import write_cleansed, write_curated_csv
@@ -69,10 +69,16 @@ def build_aggregate(spark: SparkSession, zone: RawZone, cleansed_path: str) -> D
     return weekday_weekend_sales(star_join_calendar_store(cleansed, zone.read("time_by_day"), zone.read("store")))
 
 
-def build_state(spark: SparkSession, zone: RawZone, cleansed_path: str) -> DataFrame:
-    """The aggregate's mergeable state from the cleansed zone and the raw dimensions."""
-    cleansed = spark.read.parquet(cleansed_path)
-    return day_split_state(star_join_calendar_store(cleansed, zone.read("time_by_day"), zone.read("store")))
+def build_state(zone: RawZone) -> DataFrame:
+    """The aggregate's mergeable state from the raw zone: the cleansed zone lacks the
+    sales of promotions that are not known yet."""
+    facts = [zone.read(t) for t in FACT_TABLES]
+    return day_split_state(promoted_sales(zone.read("time_by_day"), zone.read("store"), *facts))
+
+
+def stored_aggregate(spark: SparkSession, zone: RawZone, zones: Zones) -> DataFrame:
+    """The aggregate from the stored state and the raw zone's current promotions."""
+    return split_rows(with_current_costs(read_latest(spark, zones.state), zone.read("promotion")))
 
 
 def _published_state(spark: SparkSession, zones: Zones) -> dict | None:
@@ -98,8 +104,8 @@ def rebuild(spark: SparkSession, zone: RawZone, zones: Zones) -> DataFrame:
     if zones.state:
         # Keep the aggregate as mergeable state so later refreshes can apply deltas.
         version = (latest_version(spark, zones.state) or 0) + 1
-        write_version(spark, build_state(spark, zone, zones.cleansed), zones.state, version)
-        aggregate = split_rows(read_latest(spark, zones.state))
+        write_version(spark, build_state(zone), zones.state, version)
+        aggregate = stored_aggregate(spark, zone, zones)
     else:
         aggregate = build_aggregate(spark, zone, zones.cleansed)
     return _publish(spark, zone, zones, state, aggregate, {t: zone.read(t) for t in FACT_TABLES})
@@ -183,17 +189,9 @@ def refresh_from_deltas(spark: SparkSession, zone: RawZone, zones: Zones) -> Dat
         return [zone.read(table, after=published[table])] if current[table] > published[table] else []
 
     new_facts = {t: since(t)[0] for t in FACT_TABLES if since(t)}
-    merged = merge_day_split(
-        previous,
-        zone.read("promotion", through=published["promotion"]),
-        zone.read("promotion"),
-        [zone.read(t, through=published[t]) for t in FACT_TABLES],
-        list(new_facts.values()),
-        zone.read("time_by_day"),
-        zone.read("store"),
-    )
+    merged = add_new_sales(previous, list(new_facts.values()), zone.read("time_by_day"), zone.read("store"))
     write_version(spark, merged, zones.state, latest_version(spark, zones.state) + 1)
-    aggregate = split_rows(read_latest(spark, zones.state))
+    aggregate = stored_aggregate(spark, zone, zones)
     return _publish(spark, zone, zones, current, aggregate, new_facts)
 
 

@@ -1,10 +1,11 @@
 """Running aggregates over streaming sales, kept in Spark's state store.
 
-Fact rows arrive as streams; the dimensions (promotions, calendar, stores)
-are read whole and joined to each micro-batch, so only the aggregate's
-groups are kept as state. Results are published by ``foreachBatch`` as
-numbered versions of a table (see ``promolake.sources.versioned``), keyed by
-the micro-batch id, so a retried batch rewrites the same version.
+Fact rows arrive as streams; calendar and stores are read whole and joined to each
+micro-batch, so only the aggregate's groups are kept as state. Sums are published by
+``foreachBatch`` as numbered versions of a table (see ``promolake.sources.versioned``),
+keyed by the micro-batch id, so a retried batch rewrites the same version. Promotions
+are joined when a published table is read: a changed cost, or a promotion that arrives
+after its sales, shows at once.
 """
 
 from __future__ import annotations
@@ -15,35 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from promolake.operators.cleanse import cleanse_promotion_sales, star_join_calendar_store
-from promolake.operators.daysplit import weekday_weekend_sales
+from promolake.operators.cleanse import promoted_sales
+from promolake.operators.daysplit import day_split_state
 from promolake.operators.facts import union_fact_years
 from promolake.operators.ranking import top_with_ties
 from promolake.schema import UPDATE_COLUMN
 from promolake.sources.versioned import write_version
 
 
-def streaming_matched_sales(fact_streams: Sequence[DataFrame], promotion: DataFrame, calendar: DataFrame,
-                            store: DataFrame) -> DataFrame:
-    """Promoted sales from the fact streams joined with the static dimensions."""
-    return star_join_calendar_store(cleanse_promotion_sales(promotion, *fact_streams), calendar, store)
+def weekday_weekend_state(fact_streams: Sequence[DataFrame], calendar: DataFrame, store: DataFrame) -> DataFrame:
+    """Running weekday and weekend sums per promotion, region, year and month.
 
-
-def weekday_weekend_state(fact_streams: Sequence[DataFrame], promotion: DataFrame, calendar: DataFrame,
-                          store: DataFrame) -> DataFrame:
-    """Weekday/weekend sales per group, NULL keys grouped together, as a streaming aggregate."""
-    return weekday_weekend_sales(streaming_matched_sales(fact_streams, promotion, calendar, store),
-                                 merge_null_keys=True)
+    ``merged_rows(with_current_costs(published, promotion))`` of
+    ``promolake.operators.daysplit`` gives the aggregate as of now.
+    """
+    return day_split_state(promoted_sales(calendar, store, *fact_streams))
 
 
-def region_promotion_totals(fact_streams: Sequence[DataFrame], promotion: DataFrame, calendar: DataFrame,
-                            store: DataFrame) -> DataFrame:
-    """Running total of promoted sales on named days per (region, promotion), non-NULL keys only."""
-    matched = streaming_matched_sales(fact_streams, promotion, calendar, store)
+def region_promotion_totals(fact_streams: Sequence[DataFrame], calendar: DataFrame, store: DataFrame) -> DataFrame:
+    """Running total of promoted sales on named days per (region, promotion), non-NULL regions only."""
     return (
-        matched.where(
-            F.col("the_day").isNotNull() & F.col("region_id").isNotNull() & F.col("promotion_id").isNotNull()
-        )
+        promoted_sales(calendar, store, *fact_streams)
+        .where(F.col("the_day").isNotNull() & F.col("region_id").isNotNull())
         .groupBy("region_id", "promotion_id")
         .agg(F.coalesce(F.sum("store_sales"), F.lit(0)).cast("decimal(38,4)").alias("total_sales"))
     )
@@ -79,23 +73,19 @@ def hourly_update_counts(tagged_streams: dict[str, DataFrame]) -> DataFrame:
 
 
 def publish_versions(spark: SparkSession, state: DataFrame, table_root: str, checkpoint: str,
-                     transform=None, available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True) -> StreamingQuery:
     """Run a streaming aggregate in complete mode and publish each micro-batch's result
-    (optionally transformed, e.g. ranked) as a new version of a table."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform is not None else batch
-        write_version(spark, out, table_root, batch_id)
-
+    as a new version of a table."""
     writer = (
         state.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(lambda batch, batch_id: write_version(spark, batch, table_root, batch_id))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def best_promotion_of_totals(totals: DataFrame) -> DataFrame:
-    """Per region, the promotions whose running total is the largest; ties kept."""
-    return top_with_ties(totals, ["region_id"], "total_sales").select("region_id", "promotion_id", "total_sales")
+def best_promotion_of_totals(totals: DataFrame, promotion: DataFrame) -> DataFrame:
+    """Per region, the known promotions whose running total is the largest; ties kept."""
+    known = totals.join(promotion, "promotion_id", "left_semi")
+    return top_with_ties(known, ["region_id"], "total_sales").select("region_id", "promotion_id", "total_sales")

@@ -92,18 +92,23 @@ def test_result_does_not_depend_on_partitioning(spark):
 
 
 def test_state_gives_both_shapes(spark):
-    from promolake.operators.daysplit import day_split_state, merged_rows, split_rows
+    from promolake.operators.cleanse import promoted_sales
+    from promolake.operators.daysplit import day_split_state, merged_rows, split_rows, with_current_costs
 
     _, matched = _matched(spark)
-    state = day_split_state(matched)
+    promotion, calendar, store, f97, f98 = star(spark)
+    kept = day_split_state(promoted_sales(calendar, store, f97, f98))
+    assert kept.where("promotion_id = 99").count() == 1  # waits for its promotion
+    state = with_current_costs(kept, promotion)
     assert rows(split_rows(state)) == rows(weekday_weekend_sales(matched))
     assert rows(merged_rows(state)) == rows(weekday_weekend_sales(matched, merge_null_keys=True))
 
 
 def test_states_over_disjoint_sales_add_up(spark):
-    from promolake.operators.daysplit import day_split_state, merge_states, split_rows
+    from promolake.operators.daysplit import day_split_state, merge_states, split_rows, with_current_costs
 
     _, matched = _matched(spark)
     first = day_split_state(matched.where("time_id <= 2"))
     second = day_split_state(matched.where("time_id > 2"))
-    assert rows(split_rows(merge_states(first, second))) == rows(weekday_weekend_sales(matched))
+    both = with_current_costs(merge_states(first, second), star(spark)[0])
+    assert rows(split_rows(both)) == rows(weekday_weekend_sales(matched))

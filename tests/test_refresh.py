@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from promolake.plans import refresh
-from promolake.plans.incremental import merge_aggregate_delta
-from promolake.operators.cleanse import matched_sales
-from promolake.operators.daysplit import weekday_weekend_sales
+from promolake.plans.incremental import update_stored_aggregate
+from promolake.operators.cleanse import matched_sales, promoted_sales
+from promolake.operators.daysplit import day_split_state, weekday_weekend_sales
 from promolake.schema import FACT_TABLES, TRACKED_TABLES
 from promolake.sources.marks import saved_marks_as_text
 from promolake.sources.rawzone import RawZone
 from promolake.sources.tables import FileSources
+from promolake.sources.versioned import write_version
 from tests.compare import normalized
 from tests.conftest import data_dir
 
@@ -72,17 +73,14 @@ def test_reconcile_lists_rows_whose_copies_differ(spark):
     assert got == [(1, None, 2, 1), (3, "y", 0, 1)]
 
 
-def test_merging_the_delta_equals_a_rebuild(spark):
+def test_merging_the_delta_equals_a_rebuild(spark, scratch_dir):
     src = FileSources(spark, data_dir("odd"))
     saved = saved_marks_as_text(src.table("load_marks"))
     facts = {t: src.table(t) for t in FACT_TABLES}
     cal, store, promotion = src.table("time_by_day"), src.table("store"), src.table("promotion")
-    previous = weekday_weekend_sales(
-        matched_sales(promotion.where(_up_to(saved["promotion"])), cal, store,
-                      *[f.where(_up_to(saved[t])) for t, f in facts.items()]),
-        merge_null_keys=True,
-    )
-    merged = merge_aggregate_delta(previous, promotion, facts, cal, store, saved)
+    old = [f.where(_up_to(saved[t])) for t, f in facts.items()]
+    write_version(spark, day_split_state(promoted_sales(cal, store, *old)), scratch_dir, 0)
+    merged = update_stored_aggregate(spark, scratch_dir, promotion, facts, cal, store, saved)
     rebuilt = weekday_weekend_sales(matched_sales(promotion, cal, store, *facts.values()), merge_null_keys=True)
     assert normalized(merged.collect()) == normalized(rebuilt.collect())
 
@@ -143,9 +141,10 @@ def test_seed_rows_and_a_promotion_update_flow_through_an_hourly_refresh(spark,
     refresh.full_refresh(spark, src, zones)
 
     # New rows written after the snapshot: a promotion without a cost, four sales of
-    # it on a Saturday, and a new version of promotion 2 with another cost.
+    # it on a Saturday, a new version of promotion 2 with another cost, and promotion
+    # 99, which comes later than its sale.
     new_promotions = spark.createDataFrame(
-        [(6, None, "Seed", t1), (2, D(300), "B", t1)], "promotion_id BIGINT, cost DECIMAL(10,4), "
+        [(6, None, "Seed", t1), (2, D(300), "B", t1), (99, D(7), "Late", t1)], "promotion_id BIGINT, cost DECIMAL(10,4), "
         "promotion_name STRING, last_update_date TIMESTAMP_NTZ")
     seeded97 = spark.createDataFrame(
         [(27, 2, 1500, 6, 10, D(30000), D(0), D(1), t1), (27, 2, 1500, 6, 10, D(40000), D(0), D(1), t1)],
@@ -164,6 +163,7 @@ def test_seed_rows_and_a_promotion_update_flow_through_an_hourly_refresh(spark,
         published = refresh.incremental_refresh(spark, src, zones, rescan=rescan)
         got = {tuple(r) for r in published.collect()}
         assert (6, 1, "1997", "January", None, D(0), D(100000)) in got
+        assert (99, 1, "1997", "January", D(7), D(999), D(0)) in got
         # Promotion 2's sales now carry the new cost; the old cost's groups are gone.
         assert (2, 1, "1997", "January", D(300), D(31), D(0)) in got
         assert not any(r[0] == 2 and r[4] == D(201) for r in got)

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from promolake.operators.cleanse import matched_sales
-from promolake.operators.daysplit import weekday_weekend_sales
+from promolake.operators.daysplit import merged_rows, weekday_weekend_sales, with_current_costs
 from promolake.operators.promotions import current_promotions
 from promolake.sources.rawzone import RawZone
 from promolake.sources.versioned import read_latest
@@ -53,14 +53,33 @@ def test_running_day_split_equals_the_batch_aggregate(spark, scratch_dir):
     def start():
         streams = [ingest.read_landing(spark, landing97, f97.schema, 1),
                    ingest.read_landing(spark, landing98, f98.schema, 1)]
-        state = aggregates.weekday_weekend_state(streams, promotion, calendar, store)
+        state = aggregates.weekday_weekend_state(streams, calendar, store)
         return aggregates.publish_versions(spark, state, f"{scratch_dir}/t", f"{scratch_dir}/cp")
 
     start().awaitTermination()
     _land(f97.where("time_id > 2"), landing97)
     start().awaitTermination()
-    expected = weekday_weekend_sales(matched_sales(promotion, calendar, store, f97, f98), merge_null_keys=True)
-    assert rows(read_latest(spark, f"{scratch_dir}/t")) == rows(expected)
+    # After the stream: another cost for promotion 2, and promotion 99 comes later than its sale.
+    stamp = F.lit("1998-02-01").cast("timestamp_ntz")
+    later = promotion.where("promotion_id = 2").withColumns({"cost": F.lit(D("300.0000")), "last_update_date": stamp})
+    late = later.withColumn("promotion_id", F.lit(99).cast("bigint"))
+    for known in (promotion, promotion.unionByName(later).unionByName(late)):
+        expected = weekday_weekend_sales(matched_sales(known, calendar, store, f97, f98), merge_null_keys=True)
+        assert rows(merged_rows(with_current_costs(read_latest(spark, f"{scratch_dir}/t"), known))) == rows(expected)
+
+
+def test_running_best_promotion_waits_for_late_promotions(spark, scratch_dir):
+    promotion, calendar, store, f97, f98 = star(spark)
+    landing = f"{scratch_dir}/landing"
+    _land(f97, landing)
+    totals = aggregates.region_promotion_totals([ingest.read_landing(spark, landing, f97.schema, 1)], calendar, store)
+    aggregates.publish_versions(spark, totals, f"{scratch_dir}/t", f"{scratch_dir}/cp").awaitTermination()
+    published = read_latest(spark, f"{scratch_dir}/t")
+    best = aggregates.best_promotion_of_totals(published, promotion)
+    assert rows(best) == [(1, 2, D(31)), (2, 3, D(13)), (3, 4, D(8))]
+    late = promotion.where("promotion_id = 2").withColumn("promotion_id", F.lit(99).cast("bigint"))
+    best = aggregates.best_promotion_of_totals(published, promotion.unionByName(late))
+    assert rows(best) == [(1, 99, D(999)), (2, 3, D(13)), (3, 4, D(8))]
 
 
 def test_dedupe_counts_a_resent_batch_once(spark, scratch_dir):
