@@ -8,41 +8,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unmatched_sales_audit(facts: dict[str, DataFrame], promotion: DataFrame, calendar: DataFrame,
-                          store: DataFrame) -> DataFrame:
-    """Per fact table, how many rows the promotion aggregate keeps and why the others drop.
+def sales_match_counts(facts: dict[str, DataFrame], calendar: DataFrame, store: DataFrame) -> DataFrame:
+    """Fact rows per table, promotion (NULL if not promoted) and what day and store say of them.
 
-    Each row takes the first reason that applies: not_promoted, unknown_promotion,
-    unknown_day, unknown_store, null_day, else kept. Only three key columns are
-    read from each fact table; the dimensions are deduplicated to their keys and
-    joined with left outer joins, so every fact row is counted exactly once.
+    ``reason`` is unknown_day, unknown_store, null_day, else kept. Only three key columns
+    are read from each fact table; the dimensions are joined with left outer joins, so
+    every fact row is counted exactly once. Counts over disjoint rows merge by adding
+    (``merge_match_counts``), whatever becomes of the promotions.
     """
-    promotion_ids = promotion.select("promotion_id").distinct().withColumn("_known_promotion", F.lit(True))
     days = calendar.select("time_id", "the_day").withColumn("_known_day", F.lit(True))
     stores = store.select("store_id").distinct().withColumn("_known_store", F.lit(True))
     reason = (
-        F.when(F.col("promotion_id").isNull() | (F.col("promotion_id") <= 0), "not_promoted")
-        .when(F.col("_known_promotion").isNull(), "unknown_promotion")
-        .when(F.col("_known_day").isNull(), "unknown_day")
+        F.when(F.col("_known_day").isNull(), "unknown_day")
         .when(F.col("_known_store").isNull(), "unknown_store")
         .when(F.col("the_day").isNull(), "null_day")
         .otherwise("kept")
     )
+    promoted = F.when(F.col("promotion_id") > 0, F.col("promotion_id"))
     per_table = []
     for name, fact in facts.items():
-        tagged = (
+        counted = (
             fact.select("promotion_id", "time_id", "store_id")
-            .join(promotion_ids, "promotion_id", "left")
             .join(days, "time_id", "left")
             .join(stores, "store_id", "left")
-            .groupBy(reason.alias("reason"))
+            .groupBy(promoted.alias("promotion_id"), reason.alias("reason"))
             .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), "reason", "rows")
+            .select(F.lit(name).alias("table_name"), "promotion_id", "reason", "rows")
         )
-        per_table.append(tagged)
+        per_table.append(counted)
     return reduce(DataFrame.unionByName, per_table)
 
 
+def merge_match_counts(*counts: DataFrame) -> DataFrame:
+    """Add ``sales_match_counts`` of disjoint rows."""
+    combined = reduce(DataFrame.unionByName, counts)
+    return combined.groupBy("table_name", "promotion_id", "reason").agg(F.sum("rows").alias("rows"))
+
+
+def audit_of_counts(counts: DataFrame, promotion: DataFrame) -> DataFrame:
+    """The audit of dropped sales (see ``unmatched_sales_audit``) as of these promotions."""
+    known = promotion.select("promotion_id").distinct().withColumn("_known_promotion", F.lit(True))
+    reason = (
+        F.when(F.col("promotion_id").isNull(), "not_promoted")
+        .when(F.col("_known_promotion").isNull(), "unknown_promotion")
+        .otherwise(F.col("reason"))
+    )
+    judged = counts.join(known, "promotion_id", "left").select("table_name", reason.alias("reason"), "rows")
+    return judged.groupBy("table_name", "reason").agg(F.sum("rows").alias("rows"))
+
+
+def unmatched_sales_audit(facts: dict[str, DataFrame], promotion: DataFrame, calendar: DataFrame,
+                          store: DataFrame) -> DataFrame:
+    """Per fact table, how many rows the promotion aggregate keeps and why the others drop.
+
+    Each row takes the first reason that applies: not_promoted, unknown_promotion,
+    unknown_day, unknown_store, null_day, else kept.
+    """
+    return audit_of_counts(sales_match_counts(facts, calendar, store), promotion)
+
+
 def source_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column of each table: the table's row count and the column's NULLs.
 

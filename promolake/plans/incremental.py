@@ -23,8 +23,6 @@ def add_new_sales(previous: DataFrame, new_facts: list[DataFrame], calendar: Dat
     ``previous`` may carry the row counts of ``day_split_state`` or just the two
     sums; the result carries the same.
     """
-    if not new_facts:
-        return previous
     return merge_states(previous, day_split_state(promoted_sales(calendar, store, *new_facts)))
 
 
@@ -36,6 +34,7 @@ def update_stored_aggregate(spark: SparkSession, root: str, promotion: DataFrame
     The sums are stored as numbered versions (see ``promolake.sources.versioned``). The
     version before covers every fact row at or before its table's mark (or undated),
     those of unknown promotions included; other columns, such as a cost, are not used.
+    Each call adds its sales, so the marks must have moved on before the next one.
     """
     version = latest_version(spark, root)
     if version is None:

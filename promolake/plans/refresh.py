@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from promolake.operators.cleanse import cleanse_promotion_sales, promoted_sales, star_join_calendar_store
 from promolake.operators.daysplit import day_split_state, split_rows, weekday_weekend_sales, with_current_costs
-from promolake.operators.quality import unmatched_sales_audit
+from promolake.operators.quality import audit_of_counts, merge_match_counts, sales_match_counts
 from promolake.operators.reports import best_promotions_report, total_sales_report
 from promolake.plans.incremental import add_new_sales
 from promolake.plans.ingest import incremental_load, snapshot_load
@@ -34,6 +34,9 @@ AGGREGATE_TABLE = "aggregate_sales"
 TOTAL_SALES_TABLE = "total_sales"
 BEST_PROMOTIONS_TABLE = "best_promotions"
 
+#: Names the published version of the aggregate's state in the record of what was published.
+STATE_VERSION = "state_version"
+
 
 @dataclass
 class Zones:
@@ -54,6 +57,11 @@ class Zones:
         return cls(f"{root}/raw", f"{root}/cleansed", f"{root}/curated", f"{root}/published",
                    database, f"{root}/warehouse", f"{root}/audit", f"{root}/state")
 
+    @property
+    def audit_counts(self) -> str:
+        """Where the counts behind the audit are kept, beside the aggregate's state."""
+        return f"{self.audit}-counts"
+
     def table(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
@@ -81,6 +89,15 @@ def stored_aggregate(spark: SparkSession, zone: RawZone, zones: Zones) -> DataFr
     return split_rows(with_current_costs(read_latest(spark, zones.state), zone.read("promotion")))
 
 
+def _store_state(spark: SparkSession, zones: Zones, sums: DataFrame, counts: DataFrame) -> int:
+    """Write the aggregate's state and the audit's counts as the next version."""
+    version = (latest_version(spark, zones.state) or 0) + 1
+    write_version(spark, sums, zones.state, version)
+    if zones.audit:
+        write_version(spark, counts, zones.audit_counts, version)
+    return version
+
+
 def _published_state(spark: SparkSession, zones: Zones) -> dict | None:
     rows = rows_if_present(lambda: spark.read.text(zones.published))
     return json.loads(rows[0]["value"]) if rows else None
@@ -101,24 +118,26 @@ def rebuild(spark: SparkSession, zone: RawZone, zones: Zones) -> DataFrame:
     """
     state = zone.state(SOURCE_TABLES)
     write_cleansed(build_cleansed(zone), zones.cleansed)
+    counts = sales_match_counts({t: zone.read(t) for t in FACT_TABLES}, zone.read("time_by_day"), zone.read("store"))
     if zones.state:
         # Keep the aggregate as mergeable state so later refreshes can apply deltas.
-        version = (latest_version(spark, zones.state) or 0) + 1
-        write_version(spark, build_state(zone), zones.state, version)
-        aggregate = stored_aggregate(spark, zone, zones)
-    else:
-        aggregate = build_aggregate(spark, zone, zones.cleansed)
-    return _publish(spark, zone, zones, state, aggregate, {t: zone.read(t) for t in FACT_TABLES})
+        state[STATE_VERSION] = _store_state(spark, zones, build_state(zone), counts)
+        return _publish_stored(spark, zone, zones, state)
+    return _publish(spark, zone, zones, state, build_aggregate(spark, zone, zones.cleansed), counts)
+
+
+def _publish_stored(spark: SparkSession, zone: RawZone, zones: Zones, state: dict) -> DataFrame:
+    counts = read_latest(spark, zones.audit_counts) if zones.audit else None
+    return _publish(spark, zone, zones, state, stored_aggregate(spark, zone, zones), counts)
 
 
 def _publish(spark: SparkSession, zone: RawZone, zones: Zones, state: dict, aggregate: DataFrame,
-             audited: dict[str, DataFrame]) -> DataFrame:
-    """Write the curated files, audit the given fact rows, publish the aggregate and
-    both reports, and record what was published."""
+             counts: DataFrame | None) -> DataFrame:
+    """Write the curated files and the audit, publish the aggregate and both reports,
+    and record what was published."""
     write_curated_csv(aggregate, zones.curated)
-    if zones.audit and audited:
-        audit = unmatched_sales_audit(audited, zone.read("promotion"), zone.read("time_by_day"), zone.read("store"))
-        audit.coalesce(1).write.mode("overwrite").parquet(zones.audit)
+    if zones.audit:
+        audit_of_counts(counts, zone.read("promotion")).coalesce(1).write.mode("overwrite").parquet(zones.audit)
     published = publish_aggregate(spark, zones.curated, zones.database, AGGREGATE_TABLE, zones.warehouse_location)
     replace_table(total_sales_report(published), zones.table(TOTAL_SALES_TABLE))
     replace_table(best_promotions_report(published), zones.table(BEST_PROMOTIONS_TABLE))
@@ -143,7 +162,8 @@ def has_unpublished_changes(spark: SparkSession, zone: RawZone, zones: Zones) ->
     """True when the new-data flag is raised or the raw zone holds batches the
     published tables were not built from. The flag is cleared only after the
     reports are written, so a rebuild that failed runs again on the next refresh."""
-    return zone.new_data_flag() or _published_state(spark, zones) != zone.state(SOURCE_TABLES)
+    published = _published_state(spark, zones) or {}
+    return zone.new_data_flag() or {t: published.get(t) for t in SOURCE_TABLES} != zone.state(SOURCE_TABLES)
 
 
 def incremental_refresh(spark: SparkSession, sources, zones: Zones,
@@ -167,32 +187,37 @@ def incremental_refresh(spark: SparkSession, sources, zones: Zones,
 
 def refresh_from_deltas(spark: SparkSession, zone: RawZone, zones: Zones) -> DataFrame:
     """Apply the batches committed since the last publish to the stored aggregate
-    state, then rewrite the curated files and republish.
+    state and the audit's counts, then rewrite the curated files and republish.
 
+    The batches are added to the version that was published, not to the newest: a
+    refresh that stopped before publishing leaves a version that holds them already.
     Falls back to a full rebuild when there is no stored state or published
     record yet, when a dimension (store or calendar) changed, or when a table
     received a new snapshot. The cleansed zone is left to the next rebuild.
     """
     published = _published_state(spark, zones)
     current = zone.state(SOURCE_TABLES)
-    previous = read_latest(spark, zones.state) if zones.state else None
+    version = (published or {}).get(STATE_VERSION)
+    counts = read_latest(spark, zones.audit_counts, before=version + 1) if version and zones.audit else None
     if (
-        published is None
-        or previous is None
+        version is None
+        or not zones.state
+        or (zones.audit and counts is None)
         or any(published.get(t) != current[t] for t in SOURCE_TABLES if t not in TRACKED_TABLES)
         or any(published.get(t, -1) < 0 for t in TRACKED_TABLES)
         or any((zone.latest_snapshot(t) or -1) > published.get(t, -1) for t in TRACKED_TABLES)
     ):
         return rebuild(spark, zone, zones)
 
-    def since(table: str) -> list[DataFrame]:
-        return [zone.read(table, after=published[table])] if current[table] > published[table] else []
-
-    new_facts = {t: since(t)[0] for t in FACT_TABLES if since(t)}
-    merged = add_new_sales(previous, list(new_facts.values()), zone.read("time_by_day"), zone.read("store"))
-    write_version(spark, merged, zones.state, latest_version(spark, zones.state) + 1)
-    aggregate = stored_aggregate(spark, zone, zones)
-    return _publish(spark, zone, zones, current, aggregate, new_facts)
+    sums = read_latest(spark, zones.state, before=version + 1)
+    new_facts = {t: zone.read(t, after=published[t]) for t in FACT_TABLES if current[t] > published[t]}
+    if new_facts:
+        calendar, store = zone.read("time_by_day"), zone.read("store")
+        sums = add_new_sales(sums, list(new_facts.values()), calendar, store)
+        if zones.audit:
+            counts = merge_match_counts(counts, sales_match_counts(new_facts, calendar, store))
+    current[STATE_VERSION] = _store_state(spark, zones, sums, counts)
+    return _publish_stored(spark, zone, zones, current)
 
 
 def reconcile(full: DataFrame, incremental: DataFrame) -> DataFrame:

@@ -99,22 +99,28 @@ class _UpTo:
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_delta_refreshes_equal_a_full_refresh(spark, scratch_dir, folder):
+def test_delta_refreshes_equal_a_full_refresh(spark, scratch_dir, monkeypatch, folder):
     src = FileSources(spark, data_dir(folder))
     saved = saved_marks_as_text(src.table("load_marks"))
     full = refresh.full_refresh(spark, src, refresh.Zones.under(f"{scratch_dir}/full", "d_full"))
     zones = refresh.Zones.under(f"{scratch_dir}/delta", "d_delta")
     _start_at_marks(spark, src, zones, saved)
-    # Publish the starting state, then apply two hourly loads through the state.
+    # Publish the starting state, then apply two hourly loads through the state. The
+    # second one stops before it has published, and runs again.
     refresh.rebuild(spark, RawZone(spark, zones.raw), zones)
     refresh.incremental_refresh(spark, _UpTo(src, "1998-12-31 23:59:59"), zones, saved, rescan=False)
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(refresh, "write_curated_csv", lambda *_: 1 / 0)
+        refresh.incremental_refresh(spark, src, zones, saved, rescan=False)
     inc = refresh.incremental_refresh(spark, src, zones, saved, rescan=False)
     assert normalized(full.collect()) == normalized(inc.collect())
+    audits = [normalized(spark.read.parquet(f"{scratch_dir}/{z}/audit").collect()) for z in ("full", "delta")]
+    assert audits[0] == audits[1]
     assert RawZone(spark, zones.raw).latest_snapshot("sales_fact_1997") == 0
-    # One rebuild and two delta refreshes each stored a version of the state.
+    # One rebuild and three delta refreshes each stored a version of the state.
     from promolake.sources.versioned import latest_version
 
-    assert latest_version(spark, zones.state) == 3
+    assert latest_version(spark, zones.state) == 4
 
 
 def test_seed_rows_and_a_promotion_update_flow_through_an_hourly_refresh(spark, scratch_dir):
