@@ -19,10 +19,13 @@ from promolake.llm.tables import documents, saved, words
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language (without text or letters); fill in missing languages."""
+    """Drop documents without text or letters; fill in missing languages.
+
+    They stay null if no labelled document is there to learn from.
+    """
     found = identify(docs, "text", train(docs.where(~held_out("doc_id")), "text", "lang"))
-    known = found.where("lang_pred <> 'und'").withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return known.select(docs.columns)
+    guess = F.when(F.col("lang_pred") != "und", F.col("lang_pred"))
+    return found.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", guess)).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -144,3 +144,10 @@ def test_every_stage_takes_odd_and_empty_documents(spark, odd_docs, no_docs):
             after = stage(spark, docs, "").cache()
             assert after.count() <= 3 * docs.count()
             assert name == "token ids" or after.columns == docs.columns
+
+
+def test_documents_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "some words", None, "s", 10), (2, "12 !", None, "s", 4), (3, None, None, "s", None), (4, "more", None, "s", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    after = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((row.doc_id, row.lang) for row in after) == [(1, None), (4, None)]
