@@ -9,7 +9,8 @@ equal names, and neighbouring windows mostly share theirs. Such a stretch of win
 segment, one row. A segment whose words another document has just so is settled by a
 minimum. The others that share a name form a reference shard: its suffix automaton is fed
 with one document after another, and the matching statistics of the next one against it
-show which of its windows have been there before.
+show which of its windows have been there before. Where so many segments share a name that
+a shard could outgrow its task, each window's hash and the smallest id that has it decide.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from promolake.llm.tables import documents, saved
 RUN = 8
 #: Texts of so many bytes are hashed at once.
 TOGETHER = 1 << 19
-#: A name shared by more different segments is split into one shard for each window.
+#: A name shared by more different segments gets no shard; its windows are settled one by one.
 CROWDED = 500
 
 
@@ -95,7 +96,8 @@ def sort_out(segments: DataFrame) -> DataFrame:
 def cut_passages(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     """(shard, doc_id, text_id, start, words) for the wanted segments, words as hashes.
 
-    Segments of crowded names come window by window, each in the shard of its own words.
+    Segments of crowded names come window by window, with the window's hash as shard and
+    null words.
     """
     cuts = wanted.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("name", "start", "windows", "rivals")).alias("cuts"))
 
@@ -112,7 +114,7 @@ def cut_passages(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
                     else:
                         at = np.arange(start, start + count)
                         shards = spans(hashes, at, at + window).view(np.int64).tolist()
-                        found += [(shard, k, hashes[k : k + window]) for shard, k in zip(shards, at.tolist(), strict=True)]
+                        found += [(shard, k, None) for shard, k in zip(shards, at.tolist(), strict=True)]
                 shards, starts, words = zip(*found, strict=True)
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -120,7 +122,7 @@ def cut_passages(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
                         "doc_id": pa.array(one.column("doc_id").to_pylist() * len(found), pa.int64()),
                         "text_id": pa.array(one.column("text_id").to_pylist() * len(found), pa.int64()),
                         "start": pa.array(starts, pa.int32()),
-                        "words": pa.array([w.tobytes() for w in words], pa.binary()),
+                        "words": pa.array([None if w is None else w.tobytes() for w in words], pa.binary()),
                     }
                 )
 
@@ -156,6 +158,13 @@ def match_shards(passages: DataFrame, window: int) -> DataFrame:
     return sorted_rows.mapInArrow(run, "doc_id long, text_id long, start int, end int")
 
 
+def match_windows(windows: DataFrame, window: int) -> DataFrame:
+    """(doc_id, text_id, start, end) of single windows that a document with a smaller id has."""
+    ids = windows.groupBy("shard").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = windows.join(ids.where("first < last"), "shard").where("doc_id > first")
+    return later.select("doc_id", "text_id", "start", (F.col("start") + window).alias("end"))
+
+
 def remove_repeats(df: DataFrame, window: int = 50) -> DataFrame:
     """Add ``kept`` (the words that stay, with single spaces), ``n_words`` and ``n_removed``.
 
@@ -169,8 +178,15 @@ def remove_repeats(df: DataFrame, window: int = 50) -> DataFrame:
     segments = saved(find_segments(texts, window), "windows")
     sorted_out = saved(sort_out(segments), "repeats")
     seen = sorted_out.where("seen").select("doc_id", "text_id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    passages = cut_passages(texts, sorted_out.where("not seen and rivals > 1"), window)
-    gone = seen.unionByName(match_shards(passages, window)).groupBy("doc_id", "text_id")
+    wanted = sorted_out.where("not seen and rivals > 1")
+    passages = cut_passages(texts, wanted, window)
+    if wanted.where(F.col("rivals") > CROWDED).isEmpty():
+        matched = match_shards(passages, window)
+    else:
+        passages = saved(passages, "passages")
+        matched = match_shards(passages.where("words is not null"), window)
+        matched = matched.unionByName(match_windows(passages.where("words is null"), window))
+    gone = seen.unionByName(matched).groupBy("doc_id", "text_id")
     marked = docs.join(gone.agg(F.collect_set(F.struct("start", "end")).alias("gone")), ["doc_id", "text_id"], "left")
 
     def compute(batch: pa.RecordBatch) -> list:

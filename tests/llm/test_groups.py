@@ -82,6 +82,14 @@ def test_repeated_passages_equal_brute_force(copies, crowded, monkeypatch):
     assert any(found[key] != text for key, text in rows)
 
 
+def test_crowded_names_fill_no_shard(copies, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 1)
+    in_shards, match = [], repeats.match_shards
+    monkeypatch.setattr(repeats, "match_shards", lambda rows, window: in_shards.append(rows.count()) or match(rows, window))
+    assert repeats.remove_repeats(copies[0]).where("n_removed > 0").count() > 0
+    assert in_shards == [0]
+
+
 def test_repeats_in_odd_documents(odd_docs, no_docs):
     found = repeats.remove_repeats(odd_docs).collect()
     assert len(found) == odd_docs.count()
