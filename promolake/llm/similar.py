@@ -4,8 +4,9 @@
    prefix: its rarest n-grams, so many that two similar sets must share one of them.
 2. Documents that share such an n-gram form a tile. Inside a tile, sets of near sizes are
    compared by the bits in which their bitmaps differ, which bound the overlap from above.
-3. What passes is joined into families. Each family's texts meet in one place, where exact
-   intersections decide the links.
+3. What passes is joined into families. Inside them, exact intersections decide the links.
+   A large family is dealt out in blocks: first each block is linked by itself, then all
+   sets outside the family's main component meet all others, one pair of blocks at a time.
 
 No step lists all pairs of a group: a document that is linked to a component already is
 not compared with the rest of it.
@@ -33,6 +34,10 @@ COUNTER_BITS = 20
 PARTS = 64
 #: Similar means: the sets differ in one element in seven of both sizes added up (0.75).
 DIFFERENT = 7
+#: A tile of more sets is joined into one family without a look at its bitmaps.
+TILE_SETS = 5000
+#: N-grams whose sets are compared exactly in one place.
+BLOCK_SHINGLES = 4 << 20
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -167,14 +172,19 @@ def reachable(
 
 
 def tiles_of(described: DataFrame) -> DataFrame:
-    """(tile, set_id) for the sets that share an n-gram of their prefixes; equal tiles count once."""
+    """(tile, set_id, hub) for the sets that share an n-gram of their prefixes; equal tiles count once.
+
+    ``hub`` is one set of the tile if that is large, else null.
+    """
 
     def grouped(tokens: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
         starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])[: len(tokens)])
         sizes = np.diff(np.append(starts, len(tokens)))
         names = np.add.reduceat(mixed(sets.view(np.uint64)), starts).view(np.int64) if len(starts) else starts
+        hubs = np.minimum.reduceat(sets, starts) if len(starts) else starts
         shared = np.repeat(sizes > 1, sizes)
-        return pa.RecordBatch.from_pydict({"tile": np.repeat(names, sizes)[shared], "set_id": sets[shared]})
+        hub = pa.array(np.repeat(hubs, sizes)[shared], pa.int64(), mask=np.repeat(sizes <= TILE_SETS, sizes)[shared])
+        return pa.RecordBatch.from_pydict({"tile": np.repeat(names, sizes)[shared], "set_id": sets[shared], "hub": hub})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = sets = np.zeros(0, np.int64)
@@ -188,7 +198,7 @@ def tiles_of(described: DataFrame) -> DataFrame:
 
     # A set that several tasks described has each n-gram as often; that only repeats tiles.
     postings = described.select(F.explode("prefix").alias("token"), "set_id")
-    return gathered(postings, "token").mapInArrow(run, "tile long, set_id long").distinct()
+    return gathered(postings, "token").mapInArrow(run, "tile long, set_id long, hub long").distinct()
 
 
 def candidate_links(tiles: DataFrame, described: DataFrame) -> DataFrame:
@@ -203,17 +213,20 @@ def candidate_links(tiles: DataFrame, described: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links, strict=True)], ["a", "b"])
 
     sets = described.where("prefix is not null").select("set_id", "n_shingles", "bits").dropDuplicates(["set_id"])
-    return gathered(tiles.join(sets, "set_id"), "tile", ["set_id"]).mapInArrow(run, "a long, b long").distinct()
+    tiles = saved(tiles, "tiles")
+    small = tiles.where("hub is null").select("tile", "set_id").join(sets, "set_id")
+    large = tiles.where("hub is not null").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
+    return gathered(small, "tile", ["set_id"]).mapInArrow(run, "a long, b long").union(large).distinct()
 
 
-def exact_groups(texts: DataFrame, words: int) -> DataFrame:
-    """(set_id, leader) from text, set_id and family: sets linked exactly share a leader."""
+def exact_links(texts: DataFrame, words: int) -> DataFrame:
+    """Links (a, b) that join all similar sets of a block, from text, set_id and block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for family in each_group(batches, "family"):
-            wanted = family.column("set_id").to_pylist()
+        for block in each_group(batches, "block"):
+            found = (grams for chunk in block.column("text").chunks for grams in shingle_sets(chunk, words))
             sets = {}
-            for set_id, grams in zip(wanted, shingle_sets(family.column("text").combine_chunks(), words), strict=True):
+            for set_id, grams in zip(block.column("set_id").to_pylist(), found, strict=True):
                 grams = np.unique(grams)
                 if digest(grams) == set_id:
                     sets[set_id] = grams
@@ -223,13 +236,39 @@ def exact_groups(texts: DataFrame, words: int) -> DataFrame:
                 both = len(np.intersect1d(grams[a], grams[b], assume_unique=True))
                 return 100 * both >= 75 * (len(grams[a]) + len(grams[b]) - both)
 
-            leader = dict(zip(ids, ids, strict=True))
-            for a, b in reachable(np.array([len(g) for g in grams]), [bitmap(g) for g in grams], similar):
-                leader[ids[b]] = leader[ids[a]]
-            arrays = [pa.array(leader.keys(), pa.int64()), pa.array(leader.values(), pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, ["set_id", "leader"])
+            links = [(ids[a], ids[b]) for a, b in reachable(np.array([len(g) for g in grams]), [bitmap(g) for g in grams], similar)]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links, strict=True)], ["a", "b"])
 
-    return gathered(texts, "family", ["set_id"]).mapInArrow(run, "set_id long, leader long")
+    return gathered(texts, "block", ["set_id"]).mapInArrow(run, "a long, b long")
+
+
+def single_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Add ``block``: one for each set, but all of a large family's for the set that names it."""
+    dealt = members.join(F.broadcast(large), "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.array(F.pmod(F.xxhash64("set_id"), "blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    dealt = dealt.withColumn("part", F.explode(F.when(F.col("set_id") == F.col("family"), every).otherwise(own)))
+    return dealt.withColumn("block", F.xxhash64("family", "part"))
+
+
+def paired_blocks(members: DataFrame, large: DataFrame, components: DataFrame) -> DataFrame:
+    """Blocks of large families in which each set outside the main component meets all others."""
+    known = components.withColumnRenamed("node", "set_id")
+    parts = members.join(F.broadcast(large.select("family")), "family").join(known, "set_id", "left")
+    parts = parts.withColumn("component", F.coalesce("component", "set_id"))
+    sizes = parts.groupBy("family", "component").agg(F.sum("n_shingles").alias("size"))
+    main = sizes.groupBy("family").agg(
+        F.max_by("component", "size").alias("main"),
+        F.ceil(2 * (F.sum("size") - F.max("size")) / BLOCK_SHINGLES).alias("loose"),
+        F.ceil(2 * F.max("size") / BLOCK_SHINGLES).alias("firm"),
+    )
+    dealt = parts.join(F.broadcast(main.where("loose > 0")), "family")
+    is_loose, place = F.col("component") != F.col("main"), F.xxhash64("set_id")
+    own = F.when(is_loose, F.pmod(place, "loose")).otherwise(F.col("loose") + F.pmod(place, "firm"))
+    last = F.when(is_loose, F.col("loose") + F.col("firm") - 1).otherwise(F.col("loose") - 1)
+    dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return dealt.withColumn("block", F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")))
 
 
 def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5) -> DataFrame:
@@ -242,11 +281,21 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text", words:
     """
     levels = count_shingles(df, text, words)
     described = describe(df, key, text, words, levels)
-    classes = saved(described.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("first")), "classes")
+    classes = saved(described.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("first"), F.first("n_shingles").alias("n_shingles")), "classes")
     families = connected_components(candidate_links(tiles_of(described), described))
-    members = families.withColumnsRenamed({"node": "set_id", "component": "family"}).join(classes, "set_id")
-    texts = df.select(key, text).join(members.withColumnRenamed("first", key), key)
-    leaders = saved(exact_groups(texts.select("family", "set_id", F.col(text).alias("text")), words), "similar")
+    members = saved(families.withColumnsRenamed({"node": "set_id", "component": "family"}).join(classes, "set_id"), "families")
+    blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks")
+    large = members.groupBy("family").agg(blocks).where("blocks > 1")
+
+    def confirmed(dealt: DataFrame) -> DataFrame:
+        texts = df.select(key, text).join(dealt.select("block", "set_id", F.col("first").alias(key)), key)
+        return saved(exact_links(texts.select("block", "set_id", F.col(text).alias("text")), words), "similar")
+
+    links = confirmed(single_blocks(members, large))
+    components = connected_components(links)
+    if not large.isEmpty():
+        components = connected_components(links.union(confirmed(paired_blocks(members, large, components))))
+    leaders = components.withColumnsRenamed({"node": "set_id", "component": "leader"})
     named = leaders.join(classes, "set_id").groupBy("leader").agg(F.min("first").alias("component_id"))
     groups = classes.join(leaders.join(named, "leader").select("set_id", "component_id"), "set_id", "left")
     groups = groups.select("set_id", F.coalesce("component_id", "first").alias("component_id"))

@@ -38,7 +38,10 @@ def shingles(text: str | None) -> set:
     return {tuple(tokens[k : k + 5]) for k in range(max(1, len(tokens) - 4))} if tokens else set()
 
 
-def test_groups_of_similar_documents_equal_brute_force(copies):
+@pytest.mark.parametrize(("tile", "block"), [(5000, 4 << 20), (2, 500)])
+def test_groups_of_similar_documents_equal_brute_force(copies, tile, block, monkeypatch):
+    monkeypatch.setattr(similar, "TILE_SETS", tile)
+    monkeypatch.setattr(similar, "BLOCK_SHINGLES", block)
     docs, rows = copies
     sets, group = {key: shingles(text) for key, text in rows}, {key: key for key, _ in rows}
     for a, b in combinations(sets, 2):
