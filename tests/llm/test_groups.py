@@ -140,6 +140,14 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert webtext.main_text(None) == ("", False)
 
 
+def test_names_never_hide_the_article():
+    text = "<p>Text</p><p class='ad'>Buy</p>"
+    assert webtext.main_text(f"<body class='post no-sidebar sidebar'><article class='has-comments comments'>{text}") == ("Text", True)
+    assert webtext.main_text(f"<div class='promo'>Menu<main>{text}</main></div>") == ("Text", True)
+    assert webtext.main_text(f"<article>{text}</article><div id='comments'><article>Nice!</article></div>") == ("Text", True)
+    assert webtext.main_text(f"<div class='no-sidebar'>{text}</div>") == ("Text", False)
+
+
 def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     notice = "all pages of this site start with the very same long words"
     rows = [(k, f"http://Host/{k}", f"<div>{notice}</div><div>own{k} text{k}</div>") for k in range(5)]
