@@ -157,6 +157,14 @@ def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     assert texts == {k: f"own{k} text{k}" for k in range(5)} | {8: notice, 9: "", 10: "A & B One bold Two three four"}
 
 
+def test_shared_runs_meet_from_all_tasks(spark):
+    notice = " ".join(f"word{k}" for k in range(12))
+    rows = [(1, k, f"own{k} {notice}") for k in range(6)]
+    texts = spark.createDataFrame(rows, "_site long, _text_id long, _text string").repartition(6)
+    found = {row._text_id: min(row._shared) for row in webtext.find_boilerplate(texts).collect()}
+    assert found == dict.fromkeys(range(6), 1)
+
+
 def test_every_stage_takes_odd_and_empty_documents(spark, odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         for name, stage in corpus_pipeline.STAGES:
