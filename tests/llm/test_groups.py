@@ -165,6 +165,14 @@ def test_shared_runs_meet_from_all_tasks(spark):
     assert found == dict.fromkeys(range(6), 1)
 
 
+def test_versions_of_an_article_keep_their_text(spark):
+    article = " ".join(f"word{k}" for k in range(100))
+    texts = {1: article, 2: f"{article} Printed", 3: "Something else"}
+    rows = [(k, f"http://host/{k}", f"<p>{text}</p>") for k, text in texts.items()]
+    found = webtext.extract_text(spark.createDataFrame(rows, PAGES), "html", "url").collect()
+    assert {row.page_id: row.text for row in found} == texts
+
+
 def test_every_stage_takes_odd_and_empty_documents(spark, odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         for name, stage in corpus_pipeline.STAGES:
