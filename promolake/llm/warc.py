@@ -29,6 +29,8 @@ DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 32 << 10
 #: Text that the dictionary is built from, and the most text in one archive.
 SAMPLE_BYTES = 1 << 20
+#: Longer records are several samples, since a dictionary is not built from a few.
+PIECE_BYTES = 16 << 10
 ARCHIVE_BYTES = 1 << 30
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
@@ -60,9 +62,10 @@ def record(page_id: int | None, url: str | None, html: str | None, refers_to: in
 
 
 def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
-    """A dictionary of what the records share; None if they are too few or too short."""
+    """A dictionary of what the records share; None if they are too short."""
+    pieces = [item[at : at + PIECE_BYTES] for item in records for at in range(0, len(item), PIECE_BYTES)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=512, d=8)
+        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces, k=512, d=8)
     except zstandard.ZstdError:
         return None
 

@@ -120,13 +120,14 @@ def test_archives_give_back_every_page(spark):
     assert warc.read_archives(empty).count() == 0
 
 
-def test_archives_start_with_their_dictionary(spark, tmp_path):
+@pytest.mark.parametrize(("pages", "words"), [(300, 300), (5, 50_000), (1, 250_000)])
+def test_archives_start_with_their_dictionary(spark, tmp_path, pages, words):
     chance = random.Random(2)
-    record = lambda k: warc.record(k, "http://example.com/", " ".join(chance.choices(["alpha", "beta", "gamma"], k=300)), None, "2020-01-01T00:00:00Z")
-    path, count, _ = warc.write_archive(str(tmp_path), iter([record(k) for k in range(300)]))
+    record = lambda k: warc.record(k, "http://example.com/", " ".join(chance.choices(["alpha", "beta", "gamma"], k=words)), None, "2020-01-01T00:00:00Z")
+    path, count, _ = warc.write_archive(str(tmp_path), iter([record(k) for k in range(pages)]))
     with open(path, "rb") as file:
         assert int.from_bytes(file.read(4), "little") == warc.DICTIONARY_FRAME
-    assert count == 300 == len(list(warc.read_archive(path)))
+    assert count == pages == len(list(warc.read_archive(path)))
 
 
 ARTICLE = """<html><head><title>No</title><style>p{}</style></head><body><header>Site</header><nav><a>Menu</a></nav>
