@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolake.operators import analytics, quality, reports
+from promolake.operators import analytics, customers, forecast, quality, reports
 from promolake.operators.cleanse import (
     cleanse_promotion_sales,
     matched_sales,
@@ -25,7 +25,11 @@ from promolake.operators.facts import (
     split_malformed_sales,
     union_fact_years,
 )
-from promolake.operators.promotions import merge_promotion_versions, promotion_version_history
+from promolake.operators.promotions import (
+    merge_promotion_versions,
+    promotion_sales_by_version,
+    promotion_version_history,
+)
 from promolake.plans import ingest, refresh
 from promolake.schema import (
     FACT_COLUMNS,
@@ -437,3 +441,34 @@ def repeat_customers_by_promotion_job(spark: SparkSession, source_dir: str) -> D
 def promotion_share_of_region_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each promotion's share of its region's monthly promoted sales."""
     return analytics.promotion_share_of_region_sales(matched_star(_sources(spark, source_dir)))
+
+
+def promotion_sales_by_version_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promoted sales credited to the promotion version in force on their day."""
+    src = _sources(spark, source_dir)
+    return promotion_sales_by_version(src.table("promotion"), union_fact_years(*_facts(src)), src.table("time_by_day"))
+
+
+def customers_won_by_promotion_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New customers each promotion brought in, and how many came back."""
+    src = _sources(spark, source_dir)
+    return customers.customers_won_by_promotion(
+        union_fact_years(*_facts(src)), src.table("promotion"), src.table("time_by_day")
+    )
+
+
+def products_bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in one basket, and how much more often than chance."""
+    return customers.products_bought_together(union_fact_years(*_facts(_sources(spark, source_dir))))
+
+
+def store_sales_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store's unbroken runs of days without sales."""
+    src = _sources(spark, source_dir)
+    return quality.store_sales_gaps(src.table("store"), src.table("time_by_day"), *_facts(src))
+
+
+def forecast_region_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each region's promoted sales forecast for the calendar's last four weeks."""
+    src = _sources(spark, source_dir)
+    return forecast.forecast_region_sales(matched_star(src), src.table("time_by_day"))

@@ -12,6 +12,7 @@ falls back to a sort-merge join, with skewed keys split by adaptive execution.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,24 @@ def cleanse_promotion_sales(
     )
 
 
+def sales_by_promotion(promotion: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
+    """All sales in the cleansed zone's columns, with the ``part`` they fall into and their ``table_name``.
+
+    ``cleansed`` are the rows of ``cleanse_promotion_sales``, ``unknown`` those whose promotion
+    has no row yet, ``unpromoted`` all others.
+    """
+    current = current_promotions(filter_promoted(promotion)).select(
+        "promotion_id", "cost", "promotion_name", F.lit(True).alias("_known")
+    )
+    named = [union_fact_years(fact).withColumn("table_name", F.lit(name)) for name, fact in facts.items()]
+    part = (
+        F.when(F.col("_known"), "cleansed").when(F.col("promotion_id") > 0, "unknown").otherwise("unpromoted")
+    )
+    return reduce(DataFrame.unionByName, named).join(current, "promotion_id", "left").select(
+        *CLEANSED_COLUMNS, part.alias("part"), "table_name"
+    )
+
+
 def cleansed_columns(df: DataFrame) -> DataFrame:
     """Project a cleansed DataFrame onto the cleansed zone's column order."""
     return df.select(*CLEANSED_COLUMNS)

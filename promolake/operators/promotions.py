@@ -8,9 +8,11 @@ break exact ties so the choice is deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promolake.operators.facts import filter_promoted
+
 _PRECEDENCE = ("last_update_date", "cost", "promotion_name")
 
 
@@ -60,3 +62,39 @@ def promotion_version_history(promotion: DataFrame) -> DataFrame:
         )
         .where(F.col("versions") >= 2)
     )
+
+
+def promotion_sales_by_version(promotion: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Promoted sales per promotion version: each sale counts for the version in force on its day.
+
+    A promotion has one version per distinct last_update_date, with the greatest cost of that
+    date; an undated version is the oldest. A sale belongs to the latest version dated on or
+    before its day, or to the oldest if it came before all. Sales of unknown promotions or days
+    are left out. Returns (promotion_id, version_date, cost, store_sales, sale_rows).
+
+    Sales are summed per promotion and day first. The versions are then laid between the
+    days, and each day takes the last version before it, so no sale is paired with every
+    version.
+    """
+    daily = (
+        filter_promoted(sales)
+        .join(calendar.select("time_id", "the_date"), "time_id")
+        .groupBy("promotion_id", F.col("the_date").alias("day"))
+        .agg(F.sum("store_sales").alias("store_sales"), F.count(F.lit(1)).alias("sale_rows"))
+    )
+    dated = filter_promoted(promotion).groupBy("promotion_id", "last_update_date").agg(F.max("cost").alias("cost"))
+    versions = dated.select(
+        "promotion_id", F.to_date("last_update_date").alias("day"),
+        F.struct(F.col("last_update_date").alias("version_date"), "cost").alias("version"),
+    )
+    # Of one day's rows, the versions come first, in their own order. NULL days come first of all.
+    in_order = Window.partitionBy("promotion_id").orderBy("day", F.col("version").isNull(), "version.version_date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_force = F.coalesce(F.last("version", ignorenulls=True).over(so_far), F.first("version", ignorenulls=True).over(whole))
+    laid = versions.unionByName(daily, allowMissingColumns=True).withColumn("in_force", in_force)
+    return (
+        laid.where(F.col("sale_rows").isNotNull() & F.col("in_force").isNotNull())
+        .groupBy("promotion_id", "in_force.version_date", "in_force.cost")
+        .agg(F.sum("store_sales").cast("decimal(38,4)").alias("store_sales"), F.sum("sale_rows").alias("sale_rows"))
+    )

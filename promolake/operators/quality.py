@@ -4,10 +4,26 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def copies_apart(left: DataFrame, right: DataFrame, left_copies: str, right_copies: str) -> DataFrame:
+    """The distinct rows that two tables hold in different numbers, with both numbers.
+
+    NULLs compare equal and text exactly. Copies are counted in each task before the shuffle.
+    """
+    keys = left.columns
+    tagged = left.select(*keys, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*keys, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    return (
+        tagged.groupBy(*keys)
+        .agg(F.sum("_l").cast("bigint").alias(left_copies), F.sum("_r").cast("bigint").alias(right_copies))
+        .where(F.col(left_copies) != F.col(right_copies))
+    )
+
+
 def sales_match_counts(facts: dict[str, DataFrame], calendar: DataFrame, store: DataFrame) -> DataFrame:
     """Fact rows per table, promotion (NULL if not promoted) and what day and store say of them.
 
@@ -130,6 +146,34 @@ def late_arriving_sales(facts: dict[str, DataFrame], calendar: DataFrame, days:
     return reduce(DataFrame.unionByName, per_table)
 
 
+def store_sales_gaps(store: DataFrame, calendar: DataFrame, *facts: DataFrame) -> DataFrame:
+    """Each store's longest runs of successive calendar dates without any sale.
+
+    Returns (store_id, gap_start, gap_end, days). A store that never sold has one gap over the
+    whole calendar, one that sold every day has none. Only the distinct selling days of each
+    store are compared, at most one for each calendar date.
+    """
+    # The calendar has a fixed size, so one task may number its dates.
+    dates = calendar.select("the_date").where(F.col("the_date").isNotNull()).distinct()
+    dates = dates.withColumn("number", F.row_number().over(Window.orderBy("the_date")))
+    days = calendar.select("time_id", "the_date").join(dates, "the_date").select("time_id", "number")
+    sold = reduce(DataFrame.unionByName, [f.select("store_id", "time_id").distinct() for f in facts])
+    stores = store.select("store_id").distinct()
+    selling = sold.join(days, "time_id").join(stores, "store_id", "left_semi").select("store_id", "number").distinct()
+    # Every store also "sells" just before the calendar starts and just after it ends.
+    borders = dates.agg(F.array(F.lit(0), F.coalesce(F.max("number"), F.lit(0)) + 1)).scalar()
+    selling = selling.unionByName(stores.select("store_id", F.explode(borders).alias("number")))
+    following = F.lead("number").over(Window.partitionBy("store_id").orderBy("number"))
+    gaps = selling.withColumn("next", following).where("next > number + 1")
+    first, last = (dates.select(F.col("number").alias(n), F.col("the_date").alias(d)) for n, d in
+                   (("first", "gap_start"), ("last", "gap_end")))
+    return (
+        gaps.select("store_id", (F.col("number") + 1).alias("first"), (F.col("next") - 1).alias("last"))
+        .join(first, "first").join(last, "last")
+        .select("store_id", "gap_start", "gap_end", (F.col("last") - F.col("first") + 1).cast("bigint").alias("days"))
+    )
+
+
 def sales_outside_promotion_run(cleansed_with_run: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per promotion: promoted sales on calendar days, how many fall outside the current
     version's planned run (before its start day or after its end day), and how many

@@ -17,17 +17,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolake.operators.cleanse import cleanse_promotion_sales, promoted_sales, star_join_calendar_store
+from promolake.operators.cleanse import sales_by_promotion, star_join_calendar_store
 from promolake.operators.daysplit import day_split_state, split_rows, weekday_weekend_sales, with_current_costs
-from promolake.operators.quality import audit_of_counts, merge_match_counts, sales_match_counts
+from promolake.operators.quality import audit_of_counts, copies_apart, merge_match_counts, sales_match_counts
 from promolake.operators.reports import best_promotions_report, total_sales_report
 from promolake.plans.incremental import add_new_sales
-from promolake.plans.ingest import incremental_load, snapshot_load
+from promolake.plans.ingest import incremental_load, settle_taken_back, snapshot_load, take_back_last_load
 from promolake.schema import FACT_TABLES, SOURCE_TABLES, TRACKED_TABLES
-from promolake.sources.files import write_cleansed, write_curated_csv
+from promolake.sources.files import write_curated_csv
 from promolake.sources.rawzone import RawZone
 from promolake.sources.records import rows_if_present
-from promolake.sources.versioned import latest_version, read_latest, write_version
+from promolake.sources.versioned import expire_versions, latest_version, read_latest, write_version
 from promolake.sources.warehouse import publish_aggregate, replace_table
 
 AGGREGATE_TABLE = "aggregate_sales"
@@ -43,7 +43,7 @@ class Zones:
     """Folders and warehouse names a refresh writes to."""
 
     raw: str
-    cleansed: str
+    sales: str
     curated: str
     published: str
     database: str
@@ -54,9 +54,14 @@ class Zones:
     @classmethod
     def under(cls, root: str, database: str) -> "Zones":
         root = root.rstrip("/")
-        return cls(f"{root}/raw", f"{root}/cleansed", f"{root}/curated", f"{root}/published",
+        return cls(f"{root}/raw", f"{root}/sales", f"{root}/curated", f"{root}/published",
                    database, f"{root}/warehouse", f"{root}/audit", f"{root}/state")
 
+    @property
+    def cleansed(self) -> str:
+        """The cleansed zone: the part of the stored sales whose promotion is known."""
+        return f"{self.sales}/part=cleansed"
+
     @property
     def audit_counts(self) -> str:
         """Where the counts behind the audit are kept, beside the aggregate's state."""
@@ -66,22 +71,22 @@ class Zones:
         return f"`{self.database}`.`{name}`"
 
 
-def build_cleansed(zone: RawZone) -> DataFrame:
-    """Cleansed promoted sales from the raw zone's current promotion and fact tables."""
-    return cleanse_promotion_sales(zone.read("promotion"), *[zone.read(t) for t in FACT_TABLES])
+def store_sales(zone: RawZone, path: str) -> DataFrame:
+    """Write all sales of the raw zone as Parquet in one pass, the cleansed zone as a part of
+    its own, and return them.
 
-
-def build_aggregate(spark: SparkSession, zone: RawZone, cleansed_path: str) -> DataFrame:
-    """The weekday/weekend aggregate from the cleansed zone and the raw dimensions."""
-    cleansed = spark.read.parquet(cleansed_path)
-    return weekday_weekend_sales(star_join_calendar_store(cleansed, zone.read("time_by_day"), zone.read("store")))
+    Everything derived is read from there: a few columns of a columnar copy instead of the
+    raw zone's whole rows.
+    """
+    sales = sales_by_promotion(zone.read("promotion"), {t: zone.read(t) for t in FACT_TABLES})
+    sales.write.mode("overwrite").partitionBy("part", "table_name").parquet(path)
+    return zone.spark.read.schema(sales.schema).parquet(path)
 
 
-def build_state(zone: RawZone) -> DataFrame:
-    """The aggregate's mergeable state from the raw zone: the cleansed zone lacks the
-    sales of promotions that are not known yet."""
-    facts = [zone.read(t) for t in FACT_TABLES]
-    return day_split_state(promoted_sales(zone.read("time_by_day"), zone.read("store"), *facts))
+def build_aggregate(sales: DataFrame, zone: RawZone) -> DataFrame:
+    """The weekday/weekend aggregate from the cleansed sales and the raw dimensions."""
+    cleansed = sales.where("part = 'cleansed'")
+    return weekday_weekend_sales(star_join_calendar_store(cleansed, zone.read("time_by_day"), zone.read("store")))
 
 
 def stored_aggregate(spark: SparkSession, zone: RawZone, zones: Zones) -> DataFrame:
@@ -117,13 +122,16 @@ def rebuild(spark: SparkSession, zone: RawZone, zones: Zones) -> DataFrame:
     ``zones.state`` is set, the aggregate is kept there as mergeable state.
     """
     state = zone.state(SOURCE_TABLES)
-    write_cleansed(build_cleansed(zone), zones.cleansed)
-    counts = sales_match_counts({t: zone.read(t) for t in FACT_TABLES}, zone.read("time_by_day"), zone.read("store"))
+    sales = store_sales(zone, zones.sales)
+    calendar, store = zone.read("time_by_day"), zone.read("store")
+    counts = sales_match_counts({t: sales.where(F.col("table_name") == t) for t in FACT_TABLES}, calendar, store)
     if zones.state:
-        # Keep the aggregate as mergeable state so later refreshes can apply deltas.
-        state[STATE_VERSION] = _store_state(spark, zones, build_state(zone), counts)
+        # Keep the aggregate as mergeable state so later refreshes can apply deltas. It
+        # includes the sales of promotions that are not known yet.
+        promoted = star_join_calendar_store(sales.where("part <> 'unpromoted'"), calendar, store)
+        state[STATE_VERSION] = _store_state(spark, zones, day_split_state(promoted), counts)
         return _publish_stored(spark, zone, zones, state)
-    return _publish(spark, zone, zones, state, build_aggregate(spark, zone, zones.cleansed), counts)
+    return _publish(spark, zone, zones, state, build_aggregate(sales, zone), counts)
 
 
 def _publish_stored(spark: SparkSession, zone: RawZone, zones: Zones, state: dict) -> DataFrame:
@@ -192,8 +200,8 @@ def refresh_from_deltas(spark: SparkSession, zone: RawZone, zones: Zones) -> Dat
     The batches are added to the version that was published, not to the newest: a
     refresh that stopped before publishing leaves a version that holds them already.
     Falls back to a full rebuild when there is no stored state or published
-    record yet, when a dimension (store or calendar) changed, or when a table
-    received a new snapshot. The cleansed zone is left to the next rebuild.
+    record yet, when a dimension (store or calendar) changed, when a table received a
+    new snapshot, or when a load that was published has been undone. The cleansed zone is left to the next rebuild.
     """
     published = _published_state(spark, zones)
     current = zone.state(SOURCE_TABLES)
@@ -204,7 +212,7 @@ def refresh_from_deltas(spark: SparkSession, zone: RawZone, zones: Zones) -> Dat
         or not zones.state
         or (zones.audit and counts is None)
         or any(published.get(t) != current[t] for t in SOURCE_TABLES if t not in TRACKED_TABLES)
-        or any(published.get(t, -1) < 0 for t in TRACKED_TABLES)
+        or any(published.get(t) not in {c.batch for c in zone.commits(t)} for t in TRACKED_TABLES)
         or any((zone.latest_snapshot(t) or -1) > published.get(t, -1) for t in TRACKED_TABLES)
     ):
         return rebuild(spark, zone, zones)
@@ -221,16 +229,41 @@ def refresh_from_deltas(spark: SparkSession, zone: RawZone, zones: Zones) -> Dat
 
 
 def reconcile(full: DataFrame, incremental: DataFrame) -> DataFrame:
-    """Rows whose number of copies differs between two aggregates, compared as multisets.
+    """Rows whose number of copies differs between two aggregates, compared as multisets."""
+    return copies_apart(full, incremental, "full_copies", "incremental_copies")
+
+
+def undo_last_load(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Take back the latest incremental load and publish everything as it stood before it.
 
-    One aggregation over both inputs tagged by side; NULLs compare equal.
+    The load's rows leave the raw zone and its marks fall back, so the next refresh loads the
+    rows again, mended or not. Without such a load nothing changes. A run that stopped is
+    finished by the next one, which takes back no other load. Returns the published
+    aggregate table.
     """
-    keys = full.columns
-    tagged = full.select(*keys, F.lit(1).alias("_f"), F.lit(0).alias("_i")).unionByName(
-        incremental.select(*keys, F.lit(0).alias("_f"), F.lit(1).alias("_i"))
-    )
-    return (
-        tagged.groupBy(*keys)
-        .agg(F.sum("_f").cast("bigint").alias("full_copies"), F.sum("_i").cast("bigint").alias("incremental_copies"))
-        .where(F.col("full_copies") != F.col("incremental_copies"))
-    )
+    zone = RawZone(spark, zones.raw)
+    if not take_back_last_load(zone):
+        return spark.table(zones.table(AGGREGATE_TABLE))
+    published = rebuild(spark, zone, zones)
+    settle_taken_back(zone)
+    return published
+
+
+def expire_superseded(spark: SparkSession, zones: Zones, tables=SOURCE_TABLES) -> DataFrame:
+    """Free the storage of raw batches that a newer snapshot has replaced, and of stored
+    versions of the aggregate older than the published one.
+
+    Returns (table_name, removed_rows, stored_rows, read_rows) from the raw zone's log:
+    ``stored_rows`` are left in storage, ``read_rows`` is what a reader gets. Marks stay.
+    """
+    zone = RawZone(spark, zones.raw)
+    out = []
+    for name in tables:
+        removed = zone.expire(name)
+        stored, read = (sum(c.rows for c in found) for found in (zone.commits(name), zone.visible_batches(name)))
+        out.append((name, removed, stored, read))
+    version = (_published_state(spark, zones) or {}).get(STATE_VERSION)
+    if version is not None:
+        for root in filter(None, (zones.state, zones.audit and zones.audit_counts)):
+            expire_versions(spark, root, before=version)
+    return spark.createDataFrame(out, "table_name STRING, removed_rows BIGINT, stored_rows BIGINT, read_rows BIGINT")

@@ -17,6 +17,10 @@ overwrites the same uncommitted batch folder, so nothing is duplicated or
 lost. A ``snapshot`` batch replaces everything before it for readers; deltas
 append. The mark in the newest commit record is the table's high-water mark.
 
+Batches can be taken out again: those that a newer snapshot has replaced, to free their
+storage, and those of a load that is undone. A further record says so, after which no
+reader looks at them, and then their files are replaced by empty ones.
+
 The zone also keeps a new-data flag as append-only records under
 ``_new_data/``: loads that add rows raise it, and it is cleared once the
 derived zones and reports have been published from those rows.
@@ -25,7 +29,7 @@ derived zones and reports have been published from those rows.
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,7 +40,12 @@ from promolake.schema import UPDATE_COLUMN
 from promolake.sources.files import AVRO
 from promolake.sources.records import read_records
 
-COMMIT_DDL = "batch BIGINT, kind STRING, rows BIGINT, previous_mark STRING, mark STRING, location STRING"
+COMMIT_DDL = (
+    "batch BIGINT, kind STRING, rows BIGINT, previous_mark STRING, mark STRING, location STRING, load BIGINT"
+)
+
+# Kinds of batches that were taken out of a table. Their ``rows`` turn 0 once that is settled.
+EXPIRED, UNDONE = "expired", "undone"
 
 
 @dataclass(frozen=True)
@@ -47,6 +56,12 @@ class Commit:
     previous_mark: str | None
     mark: str | None
     location: str | None = None
+    #: Number of the incremental load that the batch belongs to, the same in all tables.
+    load: int | None = None
+
+    @property
+    def taken_out(self) -> bool:
+        return self.kind in (EXPIRED, UNDONE)
 
     def folder_name(self) -> str:
         return self.location or f"batch={self.batch}"
@@ -54,7 +69,7 @@ class Commit:
 
 def _records_frame(spark: SparkSession, commits: list[Commit]) -> DataFrame:
     """A DataFrame of commit records."""
-    values = [(c.batch, c.kind, c.rows, c.previous_mark, c.mark, c.folder_name()) for c in commits]
+    values = [(c.batch, c.kind, c.rows, c.previous_mark, c.mark, c.folder_name(), c.load) for c in commits]
     return spark.createDataFrame(values, COMMIT_DDL)
 
 
@@ -87,18 +102,33 @@ class RawZone:
         return f"{self.folder(table)}/_commits"
 
     def commits(self, table: str) -> list[Commit]:
-        """Committed batches of a table in order (one small record per batch)."""
+        """Committed batches of a table in order (one small record per batch), without
+        those taken out again."""
+        return [c for c in self._log(table) if not c.taken_out]
+
+    def _log(self, table: str) -> list[Commit]:
         if table not in self._known:
-            self._known[table] = [] if self.fresh else self._read_commits(table)
+            self._known[table] = [] if self.fresh else self._read_log(table)
         return list(self._known[table])
 
-    def _read_commits(self, table: str) -> list[Commit]:
+    def _read_log(self, table: str) -> list[Commit]:
+        """The last record of every batch: its commit, that it was taken out, that this is settled."""
         rows = read_records(self.spark, self._commit_root(table), COMMIT_DDL)
-        return sorted((Commit(**r.asDict()) for r in rows), key=lambda c: c.batch)
+        found = sorted((Commit(**r.asDict()) for r in rows), key=lambda c: (c.batch, c.taken_out, -c.rows))
+        return list({c.batch: c for c in found}.values())
+
+    def has_location(self, table: str, name: str) -> bool:
+        """Whether a batch was ever committed under this folder name."""
+        return any(c.location == name for c in self._log(table))
 
     def next_batch(self, table: str) -> int:
-        done = self.commits(table)
-        return done[-1].batch + 1 if done else 0
+        """A number that no batch has had, not even one taken out."""
+        log = self._log(table)
+        return log[-1].batch + 1 if log else 0
+
+    def next_load(self, tables) -> int:
+        """A number for the next incremental load of these tables."""
+        return max((c.load for t in tables for c in self._log(t) if c.load is not None), default=-1) + 1
 
     def mark(self, table: str) -> str | None:
         """The table's high-water mark as text, or None when nothing is committed."""
@@ -125,10 +155,50 @@ class RawZone:
         """Make batches visible by writing their commit records in one small file."""
         if not commits:
             return
+        self._record(table, commits, f"{commits[0].batch:012d}")
+
+    def _record(self, table: str, commits: list[Commit], name: str) -> None:
         records = _records_frame(self.spark, commits)
-        records.coalesce(1).write.mode("overwrite").json(f"{self._commit_root(table)}/{commits[0].batch:012d}")
-        known = [c for c in self.commits(table) if c.batch < commits[0].batch]
-        self._known[table] = known + sorted(commits, key=lambda c: c.batch)
+        records.coalesce(1).write.mode("overwrite").json(f"{self._commit_root(table)}/{name}")
+        known = {c.batch: c for c in [*self._log(table), *commits]}
+        self._known[table] = [known[batch] for batch in sorted(known)]
+
+    def unsettled(self, table: str, kind: str) -> list[Commit]:
+        """Batches taken out as ``kind`` by a run that may have stopped before it was through."""
+        return [c for c in self._log(table) if c.kind == kind and c.rows > 0]
+
+    def take_out(self, table: str, batches: list[Commit], kind: str) -> None:
+        """Hide batches from readers, then replace their files by empty ones.
+
+        Can be run again after it stopped anywhere. ``settle`` ends the matter.
+        """
+        if not batches:
+            return
+        self._record(table, [replace(c, kind=kind) for c in batches], f"{batches[0].batch:012d}-{kind}")
+        in_use = {c.folder_name() for c in self.commits(table)}
+        for name in sorted({c.folder_name() for c in batches} - in_use):
+            path = f"{self.folder(table)}/{name}"
+            schema = self.spark.read.format(self.file_format).load(path).schema
+            self.spark.createDataFrame([], schema).write.mode("overwrite").format(self.file_format).save(path)
+
+    def settle(self, table: str, kind: str) -> None:
+        """Record that nothing is left to do for the batches taken out as ``kind``."""
+        if open_batches := self.unsettled(table, kind):
+            name = f"{open_batches[0].batch:012d}-{kind}-settled"
+            self._record(table, [replace(c, rows=0) for c in open_batches], name)
+
+    def expire(self, table: str) -> int:
+        """Free the storage of all batches that the newest snapshot has replaced; returns their rows.
+
+        Readers never use them: they start at the newest snapshot. One that opened the table
+        before that snapshot was committed should have ended.
+        """
+        start = self.latest_snapshot(table) or 0
+        old = [c for c in self.commits(table) if c.batch < start]
+        self.take_out(table, sorted(old + self.unsettled(table, EXPIRED), key=lambda c: c.batch), EXPIRED)
+        removed = sum(c.rows for c in self.unsettled(table, EXPIRED))
+        self.settle(table, EXPIRED)
+        return removed
 
     def write_batch(self, table: str, rows: DataFrame, kind: str, mark_column: str | None = None,
                     previous_mark: str | None = None, commit_empty: bool = False,
@@ -163,9 +233,13 @@ class RawZone:
         for c in self.visible_batches(table):
             if (after is None or c.batch > after) and (through is None or c.batch <= through):
                 chosen.setdefault(c.folder_name(), []).append(c)
+        load = lambda *names: self.spark.read.format(self.file_format).load([f"{self.folder(table)}/{n}" for n in names])
         if not chosen:
+            log = self._log(table)
+            if log and not self.commits(table):
+                # All loads were undone: an empty table of the same columns is left.
+                return load(log[-1].folder_name())
             raise FileNotFoundError(f"raw zone has no committed batch for {table} in that range")
-        load = lambda *names: self.spark.read.format(self.file_format).load([f"{self.folder(table)}/{n}" for n in names])
         sharing = Counter(c.folder_name() for c in self.commits(table))
         partly = [name for name, batches in chosen.items() if len(batches) < sharing[name]]
         parts = [load(name).where(_between_marks(chosen[name])) for name in partly]

@@ -3,7 +3,8 @@ small record names it, so readers always see a whole version.
 
 Layout: ``<root>/version=<n>/`` data (Parquet) and ``<root>/_versions/<n>/``
 records. Rewriting version ``n`` (a retried batch) replaces the same folder, so
-a retry is idempotent.
+a retry is idempotent. Versions that newer ones have replaced can be expired: their files
+give way to empty ones, and their records say that nothing is stored.
 """
 
 from __future__ import annotations
@@ -14,15 +15,33 @@ from promolake.sources.records import read_records
 
 
 def _records(spark: SparkSession, root: str) -> list[int]:
-    return sorted(r["version"] for r in read_records(spark, f"{root}/_versions", "version BIGINT"))
+    rows = read_records(spark, f"{root}/_versions", "version BIGINT, expired BOOLEAN")
+    return sorted(r["version"] for r in rows if not r["expired"])
+
+
+def _record(spark: SparkSession, root: str, version: int, expired: bool) -> None:
+    spark.createDataFrame([(version, expired)], "version BIGINT, expired BOOLEAN").coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{root}/_versions/{version:012d}")
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str, version: int) -> None:
     """Write ``df`` as version ``version`` and then record it."""
     df.write.mode("overwrite").parquet(f"{root}/version={version}")
-    spark.createDataFrame([(version,)], "version BIGINT").coalesce(1).write.mode("overwrite").json(
-        f"{root}/_versions/{version:012d}"
-    )
+    _record(spark, root, version, expired=False)
+
+
+def expire_versions(spark: SparkSession, root: str, before: int) -> list[int]:
+    """Free the storage of all versions below ``before``; returns their numbers.
+
+    Files go first: a run that stops in between finds the record again and repeats itself.
+    """
+    old = [version for version in _records(spark, root) if version < before]
+    for version in old:
+        path = f"{root}/version={version}"
+        spark.createDataFrame([], spark.read.parquet(path).schema).write.mode("overwrite").parquet(path)
+        _record(spark, root, version, expired=True)
+    return old
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:

@@ -20,8 +20,7 @@ def read_landing(spark: SparkSession, landing: str, schema, files_per_batch: int
 
 def append_micro_batch(zone: RawZone, table: str, rows: DataFrame, name: str) -> None:
     """Commit a micro-batch to the raw zone under a name of its own, unless it is there already."""
-    done = zone.commits(table)
-    if any(commit.location == name for commit in done):
+    if zone.has_location(table, name):
         return
     batch, previous = zone.next_batch(table), zone.mark(table)
     count, newest = zone.stage(table, rows, batch, UPDATE_COLUMN, location=name)
