@@ -88,13 +88,13 @@ def write_archive(folder: str, records: Iterator[bytes]) -> tuple[str, int, int]
         if words:
             held = words.as_bytes()
             out.write(struct.pack("<II", DICTIONARY_FRAME, len(held)) + held)
-        for source in (first, records):
-            for item in source:
-                out.write(packer.compress(item))
-                count += 1
-                size += len(item) if source is records else 0
-                if size >= ARCHIVE_BYTES:
-                    break
+        for item in first:
+            out.write(packer.compress(item))
+            count += 1
+        while size < ARCHIVE_BYTES and (item := next(records, None)) is not None:
+            out.write(packer.compress(item))
+            count += 1
+            size += len(item)
         written = out.tell()
     return f"{folder}/{path.rpartition('/')[2]}", count, written
 
