@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from promolake.llm.arrow import add_columns
 from promolake.llm.tables import documents
 
-#: Encoded words that a worker remembers before it starts afresh.
+#: Encoded words that a worker remembers before it starts afresh. Longer ones, such as texts
+#: without spaces, are encoded each time, so that the memory needed has a bound.
 REMEMBERED = 200_000
+REMEMBERED_LENGTH = 64
 
 
 class Encoded(dict):
@@ -38,7 +40,11 @@ class Encoded(dict):
         self.encode = encode
 
     def __missing__(self, unit: str) -> bytes:
-        ids = self[unit] = self.encode(unit)
+        ids = self.encode(unit)
+        if len(unit) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[unit] = ids
         return ids
 
 
@@ -228,8 +234,6 @@ class PieceModel:
         """The ids of a whole text, as the library's own encoder gives them."""
         if not text:
             return np.zeros(0, np.int32)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         units = self.unit.findall(" " + text.replace("▁", " "))
         return np.frombuffer(b"".join(map(self.known.__getitem__, units)), np.int32)
 
