@@ -67,13 +67,29 @@ class LanguageModel:
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         starts = offsets[owner] + nth * PIECE
         lengths = np.minimum(PIECE, offsets[owner + 1] - starts)
+        # The longest pieces come first. Each one's predecessor is looked up by its old place.
         order = np.argsort(-lengths, kind="stable")
-        owner, starts, lengths = owner[order], starts[order], lengths[order]
+        place = np.argsort(order)
+        before = np.where(nth > 0, np.roll(place, 1), -1)[order]
+        starts, lengths = starts[order], lengths[order]
         symbols = self.classes[data]
+        entry = np.zeros((len(self.languages), len(order)), np.int32)
+        count, end = np.zeros_like(entry), np.zeros_like(entry)
+        todo = np.arange(len(order))
+        while len(todo):
+            count[:, todo], end[:, todo] = self._walk(symbols, starts[todo], lengths[todo], entry[:, todo])
+            # A phrase goes on in the next piece. Where that was begun in another state, it is walked again.
+            carried = np.where(before >= 0, end[:, before], 0)
+            todo = np.flatnonzero((carried != entry).any(axis=0))
+            entry = carried
+        owner = owner[order]
+        found = [np.bincount(owner, of_language, len(sizes)) for of_language in count]
+        return np.stack(found, axis=1) + (sizes > 0)[:, None]
+
+    def _walk(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, state: np.ndarray) -> tuple:
+        """Phrases that end in each piece, and the state after it, for all languages."""
         active = np.searchsorted(-lengths, -np.arange(PIECE), "left")
-        out = np.zeros((len(sizes), len(self.languages)))
-        state = np.zeros((len(self.languages), len(owner)), np.int32)
-        count = np.ones((len(self.languages), len(owner)), np.int32)
+        state, count = state.copy(), np.zeros_like(state)
         for at in range(int(lengths.max(initial=0))):
             now = active[at]
             symbol = symbols[starts[:now] + at]
@@ -81,9 +97,7 @@ class LanguageModel:
                 step = table[state[k, :now] + symbol]
                 count[k, :now] += step & 1
                 np.right_shift(step, 1, out=state[k, :now])
-        for k in range(len(self.languages)):
-            out[:, k] = np.bincount(owner, count[k], len(sizes))
-        return out
+        return count, state
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """The best language of each lower-case text and its share of the evidence."""
