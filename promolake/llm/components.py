@@ -8,6 +8,32 @@ from pyspark.sql import functions as F
 from promolake.llm.tables import saved
 
 
+class Forest:
+    """Components known so far within one task."""
+
+    def __init__(self, most: int = 1 << 20):
+        self.parent: dict[int, int] = {}
+        self.most = most
+
+    def root(self, node: int) -> int:
+        parent = self.parent
+        while (above := parent.get(node, node)) != node:
+            parent[node] = parent.get(above, above)
+            node = above
+        return node
+
+    def joins(self, a: int, b: int) -> bool:
+        """Join two nodes; False if they were joined already.
+
+        Beyond ``most`` nodes it starts afresh, which repeats links and loses none.
+        """
+        if len(self.parent) > self.most:
+            self.parent.clear()
+        a, b = self.root(a), self.root(b)
+        self.parent[max(a, b)] = min(a, b)
+        return a != b
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for all nodes of the edges (a, b).
 

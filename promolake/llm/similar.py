@@ -2,7 +2,7 @@
 
 1. Every document's set gets a digest (equal sets are one class), a hashed bitmap and a
    prefix: its rarest n-grams, so many that two similar sets must share one of them.
-2. Documents that share such an n-gram form a tile. Inside a tile, sets of near sizes are
+2. Documents of near sizes that share such an n-gram form a tile. Inside a tile, sets are
    compared by the bits in which their bitmaps differ, which bound the overlap from above.
 3. What passes is joined into families. Inside them, exact intersections decide the links.
    A large family is dealt out in blocks: first each block is linked by itself, then all
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.llm.arrow import slices, utf8
-from promolake.llm.components import connected_components
+from promolake.llm.components import Forest, connected_components
 from promolake.llm.groups import each_group, gathered
 from promolake.llm.hashing import LOWER, hash_words, mixed, powers
 from promolake.llm.tables import documents, saved
@@ -100,7 +100,7 @@ def digest(shingles: np.ndarray) -> int:
 
 
 def describe(docs: DataFrame, key: str, text: str, words: int, levels: np.ndarray) -> DataFrame:
-    """For each document: n_shingles, set_id, bits and prefix (null if its task had that set before)."""
+    """For each document: text_id, n_shingles, set_id, bits and prefix (null if its task had that set before)."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,12 +121,12 @@ def describe(docs: DataFrame, key: str, text: str, words: int, levels: np.ndarra
                 rows.append((len(grams), set_id, bits, prefix))
             sizes, ids, bitmaps, prefixes = zip(*rows, strict=True) if rows else ((), (), (), ())
             arrays = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(bitmaps, pa.binary())]
-            names = [key, "n_shingles", "set_id", "bits", "prefix"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays, pa.array(prefixes, pa.list_(pa.int64()))], names)
+            names = [key, "text_id", "n_shingles", "set_id", "bits", "prefix"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *arrays, pa.array(prefixes, pa.list_(pa.int64()))], names)
 
     key_type = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {key_type}, n_shingles long, set_id long, bits binary, prefix array<long>"
-    return saved(docs.select(key, text).mapInArrow(run, schema), "shingles")
+    schema = f"`{key}` {key_type}, text_id long, n_shingles long, set_id long, bits binary, prefix array<long>"
+    return saved(docs.select(key, text, F.xxhash64(text)).mapInArrow(run, schema), "shingles")
 
 
 def reachable(
@@ -174,11 +174,18 @@ def reachable(
 def tiles_of(described: DataFrame) -> DataFrame:
     """(tile, set_id, hub) for the sets that share an n-gram of their prefixes; equal tiles count once.
 
-    ``hub`` is one set of the tile if that is large, else null.
+    The sets of an n-gram are in order of size. Where one has more than four thirds of the
+    elements of the one before, no set on one side is similar to any on the other, and a new
+    tile starts. ``hub`` is one set of the tile if that is large, else null.
     """
 
-    def grouped(tokens: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
-        starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])[: len(tokens)])
+    def grouped(tokens: np.ndarray, counts: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
+        new = np.ones(len(tokens), bool)
+        # A set that several tasks described has each n-gram as often.
+        new[1:] = (tokens[1:] != tokens[:-1]) | (sets[1:] != sets[:-1])
+        tokens, counts, sets = tokens[new], counts[new], sets[new]
+        apart = (tokens[1:] != tokens[:-1]) | (3 * counts[1:] > 4 * counts[:-1])
+        starts = np.flatnonzero(np.concatenate([[True], apart])[: len(tokens)])
         sizes = np.diff(np.append(starts, len(tokens)))
         names = np.add.reduceat(mixed(sets.view(np.uint64)), starts).view(np.int64) if len(starts) else starts
         hubs = np.minimum.reduceat(sets, starts) if len(starts) else starts
@@ -187,28 +194,37 @@ def tiles_of(described: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_pydict({"tile": np.repeat(names, sizes)[shared], "set_id": sets[shared], "hub": hub})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = sets = np.zeros(0, np.int64)
+        held = [np.zeros(0, np.int64)] * 3
         for batch in batches:
-            tokens = np.concatenate([tokens, batch.column("token").to_numpy()])
-            sets = np.concatenate([sets, batch.column("set_id").to_numpy()])
-            last = int(np.searchsorted(tokens, tokens[-1])) if len(tokens) else 0
-            yield grouped(tokens[:last], sets[:last])
-            tokens, sets = tokens[last:], sets[last:]
-        yield grouped(tokens, sets)
+            held = [np.concatenate([old, new.to_numpy()]) for old, new in zip(held, batch.columns, strict=True)]
+            last = int(np.searchsorted(held[0], held[0][-1])) if len(held[0]) else 0
+            yield grouped(*(column[:last] for column in held))
+            held = [column[last:] for column in held]
+        yield grouped(*held)
 
-    # A set that several tasks described has each n-gram as often; that only repeats tiles.
-    postings = described.select(F.explode("prefix").alias("token"), "set_id")
-    return gathered(postings, "token").mapInArrow(run, "tile long, set_id long, hub long").distinct()
+    postings = described.select(F.explode("prefix").alias("token"), "n_shingles", "set_id")
+    return gathered(postings, "token", ["n_shingles", "set_id"]).mapInArrow(run, "tile long, set_id long, hub long").distinct()
 
 
 def candidate_links(tiles: DataFrame, described: DataFrame) -> DataFrame:
-    """Links (a, b) that join all sets of a tile whose bitmaps do not rule similarity out."""
+    """Links (a, b) that join all sets of a tile whose bitmaps do not rule similarity out.
+
+    They lead to the smallest set of each component, so that tiles of nearly the same sets
+    give the same links, and a task repeats none that its earlier tiles imply.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Forest()
         for tile in each_group(batches, "tile"):
             ids = tile.column("set_id").to_numpy()
             bits = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("bits")]
-            links = [(ids[a], ids[b]) for a, b in reachable(tile.column("n_shingles").to_numpy(), bits)]
+            first = list(range(len(ids)))
+            links = []
+            for a, b in reachable(tile.column("n_shingles").to_numpy(), bits):
+                first[b] = first[a]
+                link = int(ids[first[a]]), int(ids[b])
+                if known.joins(*link):
+                    links.append(link)
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links, strict=True)], ["a", "b"])
 
@@ -281,15 +297,24 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text", words:
     """
     levels = count_shingles(df, text, words)
     described = describe(df, key, text, words, levels)
-    classes = saved(described.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("first"), F.first("n_shingles").alias("n_shingles")), "classes")
+    # Each set's row with the smallest key, or any row if none has a key.
+    lead = F.min(F.struct(F.col(key).isNull(), F.col(key).alias("first"), "text_id")).alias("lead")
+    found_sets = described.where("n_shingles > 0").groupBy("set_id").agg(lead, F.first("n_shingles").alias("n_shingles"))
+    classes = saved(found_sets.select("set_id", "lead.first", "lead.text_id", "n_shingles"), "classes")
     families = connected_components(candidate_links(tiles_of(described), described))
     members = saved(families.withColumnsRenamed({"node": "set_id", "component": "family"}).join(classes, "set_id"), "families")
     blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks")
     large = members.groupBy("family").agg(blocks).where("blocks > 1")
 
+    texts = df.select(F.col(key).alias("first"), F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
+    keyed, unkeyed = texts.where("first is not null"), texts.where("first is null").dropDuplicates(["text_id"])
+
     def confirmed(dealt: DataFrame) -> DataFrame:
-        texts = df.select(key, text).join(dealt.select("block", "set_id", F.col("first").alias(key)), key)
-        return saved(exact_links(texts.select("block", "set_id", F.col(text).alias("text")), words), "similar")
+        wanted = dealt.select("block", "set_id", "first", "text_id")
+        fetched = keyed.join(wanted, ["first", "text_id"]).unionByName(
+            unkeyed.join(wanted.where("first is null").drop("first"), "text_id"), allowMissingColumns=True
+        )
+        return saved(exact_links(fetched.select("block", "set_id", "text"), words), "similar")
 
     links = confirmed(single_blocks(members, large))
     components = connected_components(links)

@@ -187,3 +187,32 @@ def test_documents_stay_when_no_language_is_labelled(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     after = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted((row.doc_id, row.lang) for row in after) == [(1, None), (4, None)]
+
+
+def test_a_document_without_an_id_links_its_neighbours(spark):
+    words = [f"w{k}" for k in range(220)]
+    rows = [(1, " ".join(words[:200])), (None, " ".join(words[10:210])), (None, " ".join(words[10:210])), (3, " ".join(words[20:220]))]
+    found = similar.group_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 1), (0, 1), (1, 1), (3, 1)]
+
+
+def test_near_copies_give_few_links(spark):
+    """2,000 texts that differ in one word each need 1,999 links; tiles must not multiply them."""
+    words = [f"w{k}" for k in range(120)]
+    rows = [(k, " ".join([*words[: k % 120], f"x{k}", *words[k % 120 :]])) for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    described = similar.describe(docs, "doc_id", "text", 5, similar.count_shingles(docs, "text", 5))
+    links = similar.candidate_links(similar.tiles_of(described), described)
+    assert 1999 <= links.count() < 2 * 1999
+    assert {r.component_id for r in similar.group_similar(docs).collect()} == {0}
+
+
+def test_archive_keeps_its_whole_first_sample(tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 1000)
+    chance = random.Random(1)
+    records = iter([warc.record(k, None, " ".join(chance.choices("abcdefg", k=400_000)), None, "2020-01-01T00:00:00Z") for k in range(5)])
+    found = []
+    for _ in range(5):
+        path, count, _ = warc.write_archive(str(tmp_path), records)
+        found += [row[0] for row in warc.read_archive(path)]
+    assert found == list(range(5))

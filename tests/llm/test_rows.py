@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -173,3 +174,35 @@ def test_the_next_text_comes_from_the_next_lower_id(spark):
     following = {row.text: row._next for row in found.where("not _copy").collect()}
     texts = [text for _, text in sorted(rows, reverse=True)]
     assert following == dict(zip(texts, [*texts[1:], texts[0]], strict=True))
+
+
+def plain_phrases(text: bytes, sample: bytes) -> int:
+    """Cut the text into the longest pieces that the sample has; an unknown symbol opens a new one."""
+    piece, count = b"", min(1, len(text))
+    for at in range(len(text)):
+        symbol = text[at : at + 1]
+        if piece + symbol in sample:
+            piece += symbol
+        else:
+            piece, count = symbol if symbol in sample else b"", count + 1
+    return count
+
+
+def test_phrases_reach_over_any_distance():
+    chance = random.Random(4)
+    samples = {name: "".join(chance.choices(letters, k=3000)) for name, letters in (("one", "ab "), ("two", "abc "))}
+    model = language.LanguageModel(samples)
+    texts = ["".join(chance.choices("abc ", k=size)) for size in (1, 40, 511, 512, 513, 5000)] + [samples["one"][:2000], ""]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    found = model.phrases(data, np.cumsum([0, *map(len, texts)]))
+    expected = [[plain_phrases(t.encode(), samples[name].encode()) for name in ("one", "two")] for t in texts]
+    assert found.astype(int).tolist() == expected
+
+
+def test_long_words_are_not_remembered():
+    model = pieces.PieceModel(pieces.default_model())
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    chance = random.Random(6)
+    texts = ["".join(chance.choices("日本語文字列", k=4000)) for _ in range(5)]
+    assert [model.encode(t).tolist() for t in texts] == library.encode(texts)
+    assert sum(map(len, model.known)) < 1000
