@@ -1,6 +1,6 @@
 """The command line lists and runs jobs."""
 
-from promolake.__main__ import available_jobs, main
+from promolake.__main__ import ON_ZONES, available_jobs, main
 from tests.compare import normalized
 from tests.conftest import data_dir
 
@@ -8,7 +8,7 @@ from tests.conftest import data_dir
 def test_lists_every_job(capsys):
     main(["--list"])
     listed = {line.split(":")[0] for line in capsys.readouterr().out.splitlines()}
-    assert listed == set(available_jobs()) | {"full-refresh", "incremental-refresh"}
+    assert listed == set(available_jobs()) | set(ON_ZONES)
     assert "weekday_weekend_sales" in listed
 
 
@@ -27,3 +27,7 @@ def test_refreshes_from_the_command_line(spark, scratch_dir):
     full = spark.read.parquet(f"{scratch_dir}/full").collect()
     assert normalized(full) == normalized(spark.read.parquet(f"{scratch_dir}/inc").collect())
     assert len(full) > 0
+    for command in ("repair-raw-zone", "expire-superseded"):
+        main([command, folder, "--zones", f"{scratch_dir}/zones", "--output", f"{scratch_dir}/{command}"])
+    repaired = spark.read.parquet(f"{scratch_dir}/repair-raw-zone").collect()
+    assert [r.rows_added + r.rows_removed for r in repaired] == [0, 0, 0]
