@@ -14,21 +14,36 @@ from pyspark.sql import DataFrame, SparkSession
 from promolake.sources.records import read_records
 
 
+_RECORD_DDL = "version BIGINT, expired BOOLEAN, made_from STRING"
+
+
+def _read(spark: SparkSession, root: str) -> dict[int, str | None]:
+    """What each version was made from, for those still stored."""
+    rows = read_records(spark, f"{root}/_versions", _RECORD_DDL)
+    return {r["version"]: r["made_from"] for r in rows if not r["expired"]}
+
+
 def _records(spark: SparkSession, root: str) -> list[int]:
-    rows = read_records(spark, f"{root}/_versions", "version BIGINT, expired BOOLEAN")
-    return sorted(r["version"] for r in rows if not r["expired"])
+    return sorted(_read(spark, root))
+
+
+def _record(spark: SparkSession, root: str, version: int, expired: bool, made_from: str | None = None) -> None:
+    spark.createDataFrame([(version, expired, made_from)], _RECORD_DDL).coalesce(1).write.mode("overwrite").json(
+        f"{root}/_versions/{version:012d}"
+    )
 
 
-def _record(spark: SparkSession, root: str, version: int, expired: bool) -> None:
-    spark.createDataFrame([(version, expired)], "version BIGINT, expired BOOLEAN").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{root}/_versions/{version:012d}")
+def version_made_from(spark: SparkSession, root: str, made_from: str) -> int | None:
+    """The newest version, if it was written with this ``made_from``."""
+    found = _read(spark, root)
+    newest = max(found, default=None)
+    return newest if newest is not None and found[newest] == made_from else None
 
 
-def write_version(spark: SparkSession, df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as version ``version`` and then record it."""
+def write_version(spark: SparkSession, df: DataFrame, root: str, version: int, made_from: str | None = None) -> None:
+    """Write ``df`` as version ``version`` and then record it, with what it was made from."""
     df.write.mode("overwrite").parquet(f"{root}/version={version}")
-    _record(spark, root, version, expired=False)
+    _record(spark, root, version, expired=False, made_from=made_from)
 
 
 def expire_versions(spark: SparkSession, root: str, before: int) -> list[int]:

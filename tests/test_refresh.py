@@ -83,6 +83,9 @@ def test_merging_the_delta_equals_a_rebuild(spark, scratch_dir):
     merged = update_stored_aggregate(spark, scratch_dir, promotion, facts, cal, store, saved)
     rebuilt = weekday_weekend_sales(matched_sales(promotion, cal, store, *facts.values()), merge_null_keys=True)
     assert normalized(merged.collect()) == normalized(rebuilt.collect())
+    # The same marks once more: a retry adds no sale twice.
+    again = update_stored_aggregate(spark, scratch_dir, promotion, facts, cal, store, saved)
+    assert normalized(again.collect()) == normalized(rebuilt.collect())
 
 
 class _UpTo:
