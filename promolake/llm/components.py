@@ -44,7 +44,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     left out.
     """
     stars = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
+
+    def fingerprint() -> tuple:
+        return tuple(stars.agg(F.count("a"), F.sum(F.xxhash64("a", "b") / 2**32)).first())
+
+    before = fingerprint()
     while True:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
@@ -52,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = above.groupBy("a").agg(F.min("b").alias("least"))
         below = above.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         stars = saved(below.where("a <> b").distinct(), "stars")
-        now = tuple(stars.agg(F.count("a"), F.sum(F.xxhash64("a", "b") / 2**32)).first())
+        now = fingerprint()
         if now == before:
             roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component"))
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots).distinct()

@@ -310,7 +310,8 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text", words:
     keyed, unkeyed = texts.where("first is not null"), texts.where("first is null").dropDuplicates(["text_id"])
 
     def confirmed(dealt: DataFrame) -> DataFrame:
-        wanted = dealt.select("block", "set_id", "first", "text_id")
+        # Saved, so that Spark knows its size when it decides whether all texts must be shuffled.
+        wanted = saved(dealt.select("block", "set_id", "first", "text_id"), "wanted")
         fetched = keyed.join(wanted, ["first", "text_id"]).unionByName(
             unkeyed.join(wanted.where("first is null").drop("first"), "text_id"), allowMissingColumns=True
         )
