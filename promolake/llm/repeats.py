@@ -9,8 +9,12 @@ equal names, and neighbouring windows mostly share theirs. Such a stretch of win
 segment, one row. A segment whose words another document has just so is settled by a
 minimum. The others that share a name form a reference shard: its suffix automaton is fed
 with one document after another, and the matching statistics of the next one against it
-show which of its windows have been there before. Where so many segments share a name that
-a shard could outgrow its task, each window's hash and the smallest id that has it decide.
+show which of its windows have been there before.
+
+Where so many segments share a name that a shard could outgrow its task, they are first
+compared with the segment of the smallest id. Windows that both have are settled. The rest
+lies left or right of where the two part, and gets a new name from the words up to there,
+so that only segments that go on alike meet again.
 """
 
 from __future__ import annotations
@@ -33,9 +37,14 @@ from promolake.llm.tables import documents, saved
 RUN = 8
 #: Texts of so many bytes are hashed at once.
 TOGETHER = 1 << 19
-#: A name shared by more different segments gets no shard; its windows are settled one by one.
+#: A name shared by more different segments is divided before its segments go to a shard.
 CROWDED = 500
 
+SEGMENT = "doc_id long, text_id long, name long, words_id long, start int, windows int"
+PART = f"{SEGMENT}, anchor int, words binary, known boolean"
+ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "boolean": pa.bool_()}
+PART_SCHEMA = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (column.split() for column in PART.split(", "))])
+
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each ``width`` consecutive values."""
@@ -77,7 +86,7 @@ def find_segments(docs: DataFrame, window: int) -> DataFrame:
                     ["doc_id", "text_id", "name", "words_id", "start", "windows"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, text_id long, name long, words_id long, start int, windows int")
+    return docs.mapInArrow(run, SEGMENT)
 
 
 def sort_out(segments: DataFrame) -> DataFrame:
@@ -90,15 +99,11 @@ def sort_out(segments: DataFrame) -> DataFrame:
     inside = saved(segments.join(shared.select("name"), "name"), "segments")
     firsts = inside.groupBy("name", "words_id").agg(F.min("doc_id").alias("first"))
     rivals = firsts.groupBy("name").agg(F.count(F.lit(1)).alias("rivals"))
-    return inside.join(firsts.join(rivals, "name"), ["name", "words_id"]).withColumn("seen", F.col("doc_id") > F.col("first"))
+    return inside.join(firsts.join(rivals, "name"), ["name", "words_id"]).withColumn("seen", F.col("doc_id") > F.col("first")).drop("first")
 
 
 def cut_passages(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """(shard, doc_id, text_id, start, words) for the wanted segments, words as hashes.
-
-    Segments of crowded names come window by window, with the window's hash as shard and
-    null words.
-    """
+    """(name, doc_id, text_id, start, rivals, words) for the wanted segments, words as hashes."""
     cuts = wanted.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("name", "start", "windows", "rivals")).alias("cuts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,36 +111,114 @@ def cut_passages(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
             for row in range(batch.num_rows):
                 one = batch.slice(row, 1)
                 hashes, _ = hash_words(*utf8(one.column("text")))
-                found = []
-                for cut in one.column("cuts")[0].as_py():
-                    start, count = cut["start"], cut["windows"]
-                    if cut["rivals"] <= CROWDED:
-                        found.append((cut["name"], start, hashes[start : start + count + window - 1]))
-                    else:
-                        at = np.arange(start, start + count)
-                        shards = spans(hashes, at, at + window).view(np.int64).tolist()
-                        found += [(shard, k, None) for shard, k in zip(shards, at.tolist(), strict=True)]
-                shards, starts, words = zip(*found, strict=True)
+                found = one.column("cuts")[0].as_py()
+                words = [hashes[cut["start"] : cut["start"] + cut["windows"] + window - 1].tobytes() for cut in found]
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "shard": pa.array(shards, pa.int64()),
+                        "name": pa.array([cut["name"] for cut in found], pa.int64()),
                         "doc_id": pa.array(one.column("doc_id").to_pylist() * len(found), pa.int64()),
                         "text_id": pa.array(one.column("text_id").to_pylist() * len(found), pa.int64()),
-                        "start": pa.array(starts, pa.int32()),
-                        "words": pa.array([None if w is None else w.tobytes() for w in words], pa.binary()),
+                        "start": pa.array([cut["start"] for cut in found], pa.int32()),
+                        "rivals": pa.array([cut["rivals"] for cut in found], pa.int64()),
+                        "words": pa.array(words, pa.binary()),
                     }
                 )
 
     return docs.join(cuts, ["doc_id", "text_id"]).mapInArrow(
-        run, "shard long, doc_id long, text_id long, start int, words binary"
+        run, "name long, doc_id long, text_id long, start int, rivals long, words binary"
     )
 
 
+def span_id(values: np.ndarray, start: int, end: int) -> int:
+    """The hash of one span as a signed number."""
+    return int(spans(values[start:end], np.array([0]), np.array([end - start])).view(np.int64)[0])
+
+
+def part_of(row: dict, name: int, words: np.ndarray, first: int, end: int, anchor: int, window: int, known: bool = False) -> dict:
+    """The windows from ``first`` to before ``end`` of a segment as a segment of its own."""
+    kept = words[first : end - 1 + window]
+    return {
+        "doc_id": row["doc_id"],
+        "text_id": row["text_id"],
+        "name": name,
+        "words_id": span_id(kept, 0, len(kept)),
+        "start": row["start"] + first,
+        "windows": end - first,
+        "anchor": anchor - first,
+        "words": kept.tobytes(),
+        "known": known,
+    }
+
+
+def anchor_segments(passages: DataFrame, window: int) -> DataFrame:
+    """Cut passages where the run that names their windows comes again.
+
+    All windows of a row then have the same run at ``anchor``, the first of that hash in each.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                words = np.frombuffer(row["words"], np.uint64)
+                at = np.arange(len(words) - RUN + 1)
+                first = 0
+                for anchor in np.flatnonzero(spans(words, at, at + RUN).view(np.int64) == row["name"]).tolist():
+                    end = min(anchor, len(words) - window) + 1
+                    if first < end:
+                        found.append(part_of(row, row["name"], words, first, end, anchor, window))
+                    first = end
+            yield pa.RecordBatch.from_pylist(found, PART_SCHEMA)
+
+    return passages.mapInArrow(run, PART).drop("known")
+
+
+def same(own: np.ndarray, other: np.ndarray) -> int:
+    """How many leading values are equal."""
+    size = min(len(own), len(other))
+    differ = np.flatnonzero(own[:size] != other[:size])
+    return int(differ[0]) if len(differ) else size
+
+
+def divide_crowd(crowd: DataFrame, window: int) -> DataFrame:
+    """Compare anchored segments with the one of their name that has the smallest id.
+
+    Returns their parts, with ``known`` for windows that this smallest id has too. The other
+    parts are named after the words from the anchor to the first that differs. Equal windows
+    differ from the first segment at the same word, so they get equal names again. That name
+    takes one word more than all its segments shared before, so dividing comes to an end.
+    """
+    first = F.min(F.struct("doc_id", "words_id", "anchor", "words")).alias("first")
+    firsts = saved(crowd.groupBy("name").agg(first), "firsts")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                words, anchor, first = np.frombuffer(row["words"], np.uint64), row["anchor"], row["first"]
+                other = np.frombuffer(first["words"], np.uint64)
+                left = same(words[:anchor][::-1], other[: first["anchor"]][::-1])
+                right = same(words[anchor:], other[first["anchor"] :])
+                # Windows before ``begin`` hold the word that differs on the left, those from ``end`` the one on the right.
+                begin, end = min(row["windows"], max(0, anchor - left)), min(row["windows"], anchor + right - window + 1)
+                if begin > 0:
+                    name = ~span_id(words, anchor - left - 1, anchor + RUN)
+                    found.append(part_of(row, name, words, 0, begin, anchor, window))
+                if begin < end and row["doc_id"] > first["doc_id"]:
+                    found.append(part_of(row, row["name"], words, begin, end, anchor, window, known=True))
+                if max(begin, end) < row["windows"]:
+                    name = span_id(words, anchor, anchor + right + 1)
+                    found.append(part_of(row, name, words, max(begin, end), row["windows"], anchor, window))
+            yield pa.RecordBatch.from_pylist(found, PART_SCHEMA)
+
+    return crowd.join(firsts, "name").mapInArrow(run, PART)
+
+
 def match_shards(passages: DataFrame, window: int) -> DataFrame:
     """(doc_id, text_id, start, end) of words in windows that an earlier document of the shard has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in each_group(batches, "shard"):
+        for shard in each_group(batches, "name"):
             known, found = SuffixAutomaton(), []
             rows = zip(*(shard.column(name).to_pylist() for name in ("doc_id", "text_id", "start", "words")), strict=True)
             for _, same in groupby(rows, key=lambda row: row[0]):
@@ -154,15 +237,32 @@ def match_shards(passages: DataFrame, window: int) -> DataFrame:
                 arrays = [pa.array(doc_ids, pa.int64()), pa.array(text_ids, pa.int64()), pa.array(starts, pa.int32())]
                 yield pa.RecordBatch.from_arrays([*arrays, pa.array(ends, pa.int32())], ["doc_id", "text_id", "start", "end"])
 
-    sorted_rows = gathered(passages, "shard", ["doc_id", "text_id", "start"])
+    sorted_rows = gathered(passages.select("name", "doc_id", "text_id", "start", "words"), "name", ["doc_id", "text_id", "start"])
     return sorted_rows.mapInArrow(run, "doc_id long, text_id long, start int, end int")
 
 
-def match_windows(windows: DataFrame, window: int) -> DataFrame:
-    """(doc_id, text_id, start, end) of single windows that a document with a smaller id has."""
-    ids = windows.groupBy("shard").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = windows.join(ids.where("first < last"), "shard").where("doc_id > first")
-    return later.select("doc_id", "text_id", "start", (F.col("start") + window).alias("end"))
+def repeated_words(texts: DataFrame, window: int) -> DataFrame:
+    """(doc_id, text_id, start, end) of words in windows that a document with a smaller id has."""
+
+    def covered(segments: DataFrame) -> DataFrame:
+        return segments.select("doc_id", "text_id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
+
+    segments = saved(sort_out(saved(find_segments(texts, window), "windows")), "repeats")
+    gone = covered(segments.where("seen"))
+    passages = cut_passages(texts, segments.where("not seen and rivals > 1"), window)
+    if segments.where(~F.col("seen") & (F.col("rivals") > CROWDED)).isEmpty():
+        return gone.unionByName(match_shards(passages, window))
+    passages = saved(passages, "passages")
+    gone = gone.unionByName(match_shards(passages.where(F.col("rivals") <= CROWDED), window))
+    crowd = saved(anchor_segments(passages.where(F.col("rivals") > CROWDED), window), "crowd")
+    while not crowd.isEmpty():
+        parts = saved(divide_crowd(crowd, window), "parts")
+        segments = saved(sort_out(parts.where("not known").drop("known")), "repeats")
+        few = segments.where(~F.col("seen") & F.col("rivals").between(2, CROWDED))
+        gone = gone.unionByName(covered(parts.where("known"))).unionByName(covered(segments.where("seen")))
+        gone = gone.unionByName(match_shards(few, window))
+        crowd = segments.where(~F.col("seen") & (F.col("rivals") > CROWDED)).drop("seen", "rivals")
+    return gone
 
 
 def remove_repeats(df: DataFrame, window: int = 50) -> DataFrame:
@@ -175,18 +275,7 @@ def remove_repeats(df: DataFrame, window: int = 50) -> DataFrame:
     """
     docs = df.withColumn("text_id", F.xxhash64("text"))
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text_id", "text")
-    segments = saved(find_segments(texts, window), "windows")
-    sorted_out = saved(sort_out(segments), "repeats")
-    seen = sorted_out.where("seen").select("doc_id", "text_id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    wanted = sorted_out.where("not seen and rivals > 1")
-    passages = cut_passages(texts, wanted, window)
-    if wanted.where(F.col("rivals") > CROWDED).isEmpty():
-        matched = match_shards(passages, window)
-    else:
-        passages = saved(passages, "passages")
-        matched = match_shards(passages.where("words is not null"), window)
-        matched = matched.unionByName(match_windows(passages.where("words is null"), window))
-    gone = seen.unionByName(matched).groupBy("doc_id", "text_id")
+    gone = repeated_words(texts, window).groupBy("doc_id", "text_id")
     marked = docs.join(gone.agg(F.collect_set(F.struct("start", "end")).alias("gone")), ["doc_id", "text_id"], "left")
 
     def compute(batch: pa.RecordBatch) -> list:

@@ -85,12 +85,43 @@ def test_repeated_passages_equal_brute_force(copies, crowded, monkeypatch):
     assert any(found[key] != text for key, text in rows)
 
 
-def test_crowded_names_fill_no_shard(copies, monkeypatch):
+def test_a_frequent_passage_takes_one_row_a_document(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+    chance = random.Random(8)
+    word = lambda: "".join(chance.choices("abcdefgh", k=5))
+    passage = " ".join(word() for _ in range(70))
+    around = lambda: " ".join(word() for _ in range(60))
+    sizes, divide = [], repeats.divide_crowd
+
+    def watched(crowd, window):
+        parts = divide(crowd, window)
+        sizes.append((crowd.count(), parts.where("known").count()))
+        return parts
+
+    monkeypatch.setattr(repeats, "divide_crowd", watched)
+    for copies in (60, 240):
+        sizes.clear()
+        rows = [(k, f"{around()} {passage} {around()}") for k in range(copies)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        assert {row.doc_id: row.kept for row in repeats.remove_repeats(docs).collect()} == without_repeats(rows, 50)
+        # The passage's windows have few names, each of them one row in a document.
+        assert len(sizes) == 1
+        assert copies <= sizes[0][0] <= 8 * copies
+        assert sizes[0][1] <= sizes[0][0]
+
+
+def test_repeating_words_and_branching_passages_are_divided(spark, monkeypatch):
     monkeypatch.setattr(repeats, "CROWDED", 1)
-    in_shards, match = [], repeats.match_shards
-    monkeypatch.setattr(repeats, "match_shards", lambda rows, window: in_shards.append(rows.count()) or match(rows, window))
-    assert repeats.remove_repeats(copies[0]).where("n_removed > 0").count() > 0
-    assert in_shards == [0]
+    chance = random.Random(9)
+    # Few different words: runs come again within a window, and passages part at many places.
+    base = " ".join(chance.choices("ab", k=120)).split()
+    rows = [(0, "x " * 130), (1, "y " + "x " * 90), (2, "x y " * 60), (3, "z " + "x y " * 70)]
+    for key in range(4, 40):
+        cut = chance.randrange(20, 100)
+        text = base[:cut] + chance.choices("ab", k=chance.randint(0, 2)) + base[cut - chance.randint(0, 3) :]
+        rows.append((key, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row.doc_id: row.kept for row in repeats.remove_repeats(docs).collect()} == without_repeats(rows, 50)
 
 
 def test_repeats_in_odd_documents(odd_docs, no_docs):
