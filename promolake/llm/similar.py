@@ -36,6 +36,8 @@ PARTS = 64
 DIFFERENT = 7
 #: A tile of more sets is joined into one family without a look at its bitmaps.
 TILE_SETS = 5000
+#: Marks that tell most unwanted texts before a shuffle; at most so many are broadcast.
+MARKS = 1 << 21
 #: N-grams whose sets are compared exactly in one place.
 BLOCK_SHINGLES = 4 << 20
 
@@ -312,7 +314,10 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text", words:
     def confirmed(dealt: DataFrame) -> DataFrame:
         # Saved, so that Spark knows its size when it decides whether all texts must be shuffled.
         wanted = saved(dealt.select("block", "set_id", "first", "text_id"), "wanted")
-        fetched = keyed.join(wanted, ["first", "text_id"]).unionByName(
+        # Without this, too many ids for a broadcast would mean a shuffle of all texts.
+        mark = F.pmod("text_id", F.lit(MARKS)).alias("mark")
+        marked = keyed.select("*", mark).join(F.broadcast(wanted.select(mark).distinct()), "mark", "left_semi")
+        fetched = marked.drop("mark").join(wanted, ["first", "text_id"]).unionByName(
             unkeyed.join(wanted.where("first is null").drop("first"), "text_id"), allowMissingColumns=True
         )
         return saved(exact_links(fetched.select("block", "set_id", "text"), words), "similar")
