@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolake.operators import analytics, customers, forecast, quality, reports
+from promolake.operators import analytics, campaigns, customers, forecast, quality, reports, segments
 from promolake.operators.cleanse import (
     cleanse_promotion_sales,
     matched_sales,
@@ -472,3 +472,25 @@ def forecast_region_sales_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Each region's promoted sales forecast for the calendar's last four weeks."""
     src = _sources(spark, source_dir)
     return forecast.forecast_region_sales(matched_star(src), src.table("time_by_day"))
+
+
+def promotion_aftereffects_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each promotion's customers spent before, during and after it."""
+    src = _sources(spark, source_dir)
+    cleansed = cleansed_sales(src, promotion_columns=("cost", "start_date", "end_date"))
+    return campaigns.promotion_aftereffects(cleansed, union_fact_years(*_facts(src)), src.table("time_by_day"))
+
+
+def widest_joint_reach_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twenty promotions that together reach as many different customers as possible."""
+    path = new_run_folder(spark, "customers-by-promotions")
+    campaigns.customers_by_promotions(cleansed_sales(_sources(spark, source_dir))).write.parquet(path)
+    return campaigns.widest_joint_reach(spark.read.parquet(path))
+
+
+def segment_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers in five segments by how recently, how often and for how much they bought."""
+    src = _sources(spark, source_dir)
+    path = new_run_folder(spark, "customer-measures")
+    segments.customer_measures(union_fact_years(*_facts(src)), src.table("time_by_day")).write.parquet(path)
+    return segments.segment_customers(spark.read.parquet(path))
