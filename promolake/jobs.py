@@ -494,3 +494,9 @@ def segment_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     path = new_run_folder(spark, "customer-measures")
     segments.customer_measures(union_fact_years(*_facts(src)), src.table("time_by_day")).write.parquet(path)
     return segments.segment_customers(spark.read.parquet(path))
+
+
+def predict_promotion_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What promotions planned for the second half of 1998 will sell, predicted from their plans."""
+    src = _sources(spark, source_dir)
+    return forecast.predict_promotion_sales(src.table("promotion"), cleansed_sales(src), src.table("time_by_day"), "1998-07-01")

@@ -1,10 +1,13 @@
-"""Forecasts of daily sales per region."""
+"""Forecasts: daily sales per region, and what planned promotions will sell."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolake.operators.facts import filter_promoted
+from promolake.operators.promotions import current_promotions
+
 #: A year in whole weeks, so that a day is compared with the same weekday.
 YEAR = 364
 
@@ -71,3 +74,40 @@ def forecast_region_sales(star: DataFrame, calendar: DataFrame, days: int = 28,
         "region_id", "the_date", "forecast_sales",
         F.coalesce("actual_sales", F.lit(0)).cast("decimal(20,4)").alias("actual_sales"),
     )
+
+
+def predict_promotion_sales(promotion: DataFrame, cleansed: DataFrame, calendar: DataFrame, first_day: str) -> DataFrame:
+    """Predict what each promotion that starts on or after ``first_day`` and ends within the calendar will sell.
+
+    The longer a promotion runs, the more it sells: a line through the logarithms of length and
+    sales is fitted to the promotions that ended before ``first_day``, with their sales before
+    that day. Costs and media say next to nothing about sales and are not used. Logarithms keep
+    the few very large campaigns from deciding the fit. Without earlier promotions all
+    predictions are 0.
+
+    Returns (promotion_id, predicted_sales, actual_sales). Sales are summed per promotion
+    before anything else, so all that follows is as small as the promotion table.
+    """
+    start = F.lit(first_day).cast("date")
+    plans = current_promotions(filter_promoted(promotion)).select(
+        "promotion_id", F.to_date("start_date").alias("begins"), F.to_date("end_date").alias("ends")
+    ).withColumn("length", F.ln(F.greatest(F.datediff("ends", "begins") + 1, F.lit(1)).cast("double")))
+    early_days = calendar.where(F.col("the_date") < start).select("time_id", F.lit(True).alias("early"))
+    sums = cleansed.join(early_days, "time_id", "left").groupBy("promotion_id").agg(
+        F.sum("store_sales").alias("total"), F.sum(F.when(F.col("early"), F.col("store_sales"))).alias("known")
+    )
+    sold = plans.join(sums, "promotion_id", "left")
+    known = F.log1p(F.greatest(F.coalesce("known", F.lit(0)).cast("double"), F.lit(0.0)))
+    past = sold.where((F.col("ends") < start) & F.col("begins").isNotNull()).withColumn("known", known)
+    line = past.agg(F.struct(
+        F.regr_slope("known", "length").alias("slope"),
+        F.regr_intercept("known", "length").alias("intercept"),
+        F.avg("known").alias("mean"),
+    )).scalar()
+    expected = F.coalesce(line["intercept"] + line["slope"] * F.col("length"), line["mean"], F.lit(0.0))
+    last_day = calendar.agg(F.max("the_date")).scalar()
+    return sold.where((F.col("begins") >= start) & (F.col("ends") <= last_day)).select(
+        "promotion_id",
+        F.greatest(F.expm1(expected), F.lit(0.0)).alias("predicted_sales"),
+        F.coalesce("total", F.lit(0)).cast("decimal(38,4)").alias("actual_sales"),
+    )
