@@ -11,6 +11,9 @@ index finds them:
    bound. One more gram than that, and at least one is shared with every near word.
 3. So only the lists of a word's rarest grams are merged, as many as its bound and one more.
    What they hold is verified.
+
+Grams and words grow with the texts, and there are many more grams than the size of the words
+lets Spark expect. So their joins ask for a merge: none of them is sent to every task.
 """
 
 from __future__ import annotations
@@ -73,7 +76,7 @@ def gram_index(words: DataFrame) -> DataFrame:
     placed = placed.withColumn("gram", F.substring("marked", F.col("start") + 1, F.col("length")))
     frequency = placed.groupBy("gram").agg(F.count_distinct("word").alias("words"))
     all_grams = F.collect_list(F.struct("start", "length", "words")).alias("grams")
-    listed = placed.join(frequency, "gram").groupBy("word", "n").agg(all_grams)
+    listed = placed.join(frequency.hint("merge"), "gram").groupBy("word", "n").agg(all_grams)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +101,7 @@ def near_words(words: DataFrame) -> DataFrame:
     places = [F.struct((F.col("start") + by).alias("start"), (F.col("size") + more).alias("size")) for by, more in moves]
     wanted = index.where("wanted").select(F.col("word").alias("to"), "gram", F.explode(F.array(*places)).alias("place"))
     wanted = wanted.select("to", "gram", "place.start", "place.size")
-    found = wanted.join(index.drop("wanted"), ["gram", "start", "size"])
+    found = wanted.join(index.drop("wanted").hint("merge"), ["gram", "start", "size"])
     # Beyond the limit the distance is -1.
     verified = found.where(F.levenshtein("to", "word", 1) == 1)
     return verified.select(F.col("to").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")).distinct()
@@ -112,7 +115,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     roots = forms.select("word", F.col("form").alias("root"))
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = saved(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
+        roots = saved(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
         if roots.where("next is not null").isEmpty():
             return roots.select("word", "root")
         roots = roots.drop("next")
@@ -135,7 +138,7 @@ def group_variants(words: DataFrame, shortest: int = 6, fewest: int = 5, times:
     best = F.min(F.struct((-F.col("near_n")).alias("order"), F.col("near").alias("form"), F.col("near_n").alias("form_n")))
     near = near_words(counted).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     leads = F.col("best.form_n") >= times * F.col("n")
-    found = counted.join(near, "word", "left").select(
+    found = counted.join(near.hint("merge"), "word", "left").select(
         "word",
         F.when(leads, F.col("best.form")).alias("form"),
         "n",
@@ -143,5 +146,5 @@ def group_variants(words: DataFrame, shortest: int = 6, fewest: int = 5, times:
         F.when(leads, F.col("best.form_n")).alias("form_n"),
     )
     found = saved(found, "forms")
-    rooted = found.join(last_forms(found.where("form is not null")), "word", "left")
+    rooted = found.join(last_forms(found.where("form is not null")).hint("merge"), "word", "left")
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
