@@ -132,12 +132,19 @@ def top_products_by_region(star: DataFrame, n: int = 10) -> DataFrame:
 
 def promotion_return_on_cost(cleansed: DataFrame) -> DataFrame:
     """Per promotion: its current name and cost, total promoted sales and rows, and
-    sales per unit of cost (NULL when the cost is NULL or 0)."""
-    summed = cleansed.groupBy("promotion_id").agg(
+    sales per unit of cost (NULL when the cost is NULL or 0).
+
+    The sales are summed with the name as a key first. Its maximum, a text, would have
+    Spark sort every sale.
+    """
+    named = cleansed.groupBy("promotion_id", "promotion_name", "cost").agg(
+        F.sum("store_sales").alias("store_sales"), F.count(F.lit(1)).alias("sale_rows")
+    )
+    summed = named.groupBy("promotion_id").agg(
         F.max("promotion_name").alias("promotion_name"),
         F.max("cost").alias("cost"),
         F.sum("store_sales").cast("decimal(20,4)").alias("store_sales"),
-        F.count(F.lit(1)).alias("sale_rows"),
+        F.sum("sale_rows").alias("sale_rows"),
     )
     per_cost = F.when(F.col("cost") != 0, F.col("store_sales").cast("double") / F.col("cost").cast("double"))
     return summed.withColumn("sales_per_cost", per_cost.cast("double"))

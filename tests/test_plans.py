@@ -40,6 +40,13 @@ def test_mark_filter_reaches_the_scan(spark):
     assert "GreaterThan(last_update_date," in plan
 
 
+def test_promoted_sales_are_summed_without_sorting_them(spark):
+    plan = _plan(jobs.promotion_return_on_cost_job(spark, data_dir("sf0.01")))
+    # The second sum has only a row for each promotion and name.
+    sales, _ = [node for node in plan.split("\n\n") if "partial_sum(store_sales" in node]
+    assert ") HashAggregate" in sales
+
+
 def _all_jobs():
     from promolake.__main__ import available_jobs
 
