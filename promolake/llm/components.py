@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
 
     def fingerprint() -> tuple:
-        return tuple(stars.agg(F.count("a"), F.sum(F.xxhash64("a", "b") / 2**32)).first())
+        # Not a sum of fractions: it depends on the order of the rows, and the rounds would go on.
+        return tuple(stars.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
     before = fingerprint()
     while True:

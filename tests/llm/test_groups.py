@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from promolake.llm import repeats, similar, warc, webtext
+from promolake.llm import components, repeats, similar, warc, webtext
 from promolake.llm.components import connected_components
 from promolake.settings import new_run_folder
 
@@ -66,6 +66,20 @@ def test_components_join_chains_and_cycles(spark):
     assert found == dict.fromkeys(range(41), 0) | dict.fromkeys((100, 101, 102), 100)
 
 
+def test_components_end_when_nothing_changes(spark, monkeypatch):
+    rounds, saved = [], components.saved
+
+    def spread(df, label):
+        rounds.append(label)
+        # Many files, so that their rows come in another order each time.
+        return saved(df.repartition(40), label)
+
+    monkeypatch.setattr(components, "saved", spread)
+    stars = spark.range(4000).select(F.col("id").alias("a"), (F.col("id") % 7).alias("b"))
+    assert connected_components(stars).count() == 4000
+    assert rounds == ["edges", "stars"]
+
+
 def without_repeats(rows: list[tuple], window: int) -> dict:
     first, kept = {}, {}
     for key, text in sorted(rows):
