@@ -24,7 +24,7 @@ from promolake.operators.reports import best_promotions_report, total_sales_repo
 from promolake.plans.incremental import add_new_sales
 from promolake.plans.ingest import incremental_load, settle_taken_back, snapshot_load, take_back_last_load
 from promolake.schema import FACT_TABLES, SOURCE_TABLES, TRACKED_TABLES
-from promolake.sources.files import write_curated_csv
+from promolake.sources.files import open_files, write_curated_csv
 from promolake.sources.rawzone import RawZone
 from promolake.sources.records import rows_if_present
 from promolake.sources.versioned import expire_versions, latest_version, read_latest, write_version
@@ -34,6 +34,9 @@ AGGREGATE_TABLE = "aggregate_sales"
 TOTAL_SALES_TABLE = "total_sales"
 BEST_PROMOTIONS_TABLE = "best_promotions"
 
+#: How many parts the stored sales have: cleansed, unknown and unpromoted.
+PARTS = 3
+
 #: Names the published version of the aggregate's state in the record of what was published.
 STATE_VERSION = "state_version"
 
@@ -79,7 +82,8 @@ def store_sales(zone: RawZone, path: str) -> DataFrame:
     raw zone's whole rows.
     """
     sales = sales_by_promotion(zone.read("promotion"), {t: zone.read(t) for t in FACT_TABLES})
-    sales.write.mode("overwrite").partitionBy("part", "table_name").parquet(path)
+    with open_files(zone.spark, PARTS * len(FACT_TABLES)):
+        sales.write.mode("overwrite").partitionBy("part", "table_name").parquet(path)
     return zone.spark.read.schema(sales.schema).parquet(path)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from promolake.schema import CURATED_COLUMNS, CURATED_DDL
@@ -72,3 +75,19 @@ def limit_files(df: DataFrame, max_files: int) -> DataFrame:
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
     return df.repartition(max_files)
+
+
+@contextmanager
+def open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let each task of a partitioned write keep so many files open at once.
+
+    By default a task has one open file, so Spark sorts all its rows by partition first,
+    which takes memory in proportion to them.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

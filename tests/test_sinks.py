@@ -76,3 +76,19 @@ def test_unreadable_records_are_not_taken_for_missing_ones(spark, scratch_dir):
         f.write("{broken")  # made-up damaged record
     with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
         read_records(spark, scratch_dir, "version BIGINT")
+
+
+def test_a_task_with_enough_open_files_does_not_sort_its_rows(spark):
+    spark.sql("CREATE TABLE sales_in_parts (id BIGINT, part BIGINT) USING parquet PARTITIONED BY (part)")
+
+    def plan() -> str:
+        return spark.sql("EXPLAIN INSERT INTO sales_in_parts SELECT id, id % 3 FROM range(9)").first()[0]
+
+    try:
+        assert "Sort" in plan()
+        with pytest.raises(ZeroDivisionError), files.open_files(spark, 3):
+            assert "Sort" not in plan()
+            1 / 0
+        assert "Sort" in plan()
+    finally:
+        spark.sql("DROP TABLE sales_in_parts")
