@@ -3,10 +3,13 @@ dimensions, one shuffle for the aggregate and no Python in the hot path."""
 
 import contextlib
 import io
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from promolake import jobs
+from promolake.operators.cleanse import sales_by_promotion
 from promolake.sources.tables import FileSources
 from tests.conftest import data_dir
 
@@ -47,6 +50,40 @@ def test_promoted_sales_are_summed_without_sorting_them(spark):
     assert ") HashAggregate" in sales
 
 
+def test_sales_without_a_promotion_are_split_among_tasks(spark):
+    # Made-up sales, nearly all without a promotion, and versions that are not broadcast.
+    amounts = ["store_sales", "store_cost", "unit_sales"]
+    keys = ["product_id", "time_id", "customer_id", "store_id"]
+    sales = spark.range(0, 20_000, 1, 8).select(
+        *[F.col("id").alias(c) for c in keys],
+        F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(0).alias("promotion_id"),
+        *[F.lit(1).cast("decimal(10,4)").alias(c) for c in amounts],
+        F.lit(None).cast("timestamp_ntz").alias("last_update_date"),
+    )
+    promotion = spark.range(0, 20_000, 100).repartition(2).selectExpr(
+        "id as promotion_id", "cast(id as decimal(10,4)) as cost", "string(id) as promotion_name",
+        "cast(null as timestamp_ntz) as last_update_date",
+    )
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        parts = sales_by_promotion(promotion, {"sales_fact_1997": sales})
+        found = Counter(row["part"] for row in parts.collect())
+        plan = _plan(parts)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert found == {"cleansed": 199, "unpromoted": 19_801}
+    assert "AQEShuffleRead" in plan and "skewed" in plan
+
+
 def _all_jobs():
     from promolake.__main__ import available_jobs
 
