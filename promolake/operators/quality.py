@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def copies_apart(left: DataFrame, right: DataFrame, left_copies: str, right_copies: str) -> DataFrame:
-    """The distinct rows that two tables hold in different numbers, with both numbers.
+def count_copies(left: DataFrame, right: DataFrame, left_copies: str, right_copies: str) -> DataFrame:
+    """The distinct rows of two tables, with how often each table holds them.
 
     NULLs compare equal and text exactly. Copies are counted in each task before the shuffle.
     """
@@ -17,13 +17,17 @@ def copies_apart(left: DataFrame, right: DataFrame, left_copies: str, right_copi
     tagged = left.select(*keys, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
         right.select(*keys, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
-    return (
-        tagged.groupBy(*keys)
-        .agg(F.sum("_l").cast("bigint").alias(left_copies), F.sum("_r").cast("bigint").alias(right_copies))
-        .where(F.col(left_copies) != F.col(right_copies))
+    return tagged.groupBy(*keys).agg(
+        F.sum("_l").cast("bigint").alias(left_copies), F.sum("_r").cast("bigint").alias(right_copies)
     )
 
 
+def copies_apart(left: DataFrame, right: DataFrame, left_copies: str, right_copies: str) -> DataFrame:
+    """The distinct rows that two tables hold in different numbers, with both numbers."""
+    counted = count_copies(left, right, left_copies, right_copies)
+    return counted.where(F.col(left_copies) != F.col(right_copies))
+
+
 def sales_match_counts(facts: dict[str, DataFrame], calendar: DataFrame, store: DataFrame) -> DataFrame:
     """Fact rows per table, promotion (NULL if not promoted) and what day and store say of them.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from promolake.functions.marks import format_mark
 from promolake.schema import SOURCE_TABLES, TRACKED_TABLES, UPDATE_COLUMN
-from promolake.operators.quality import copies_apart
+from promolake.operators.quality import count_copies
 from promolake.settings import new_run_folder
 from promolake.sources.rawzone import UNDONE, Commit, RawZone
 
@@ -225,9 +225,9 @@ def repair_raw_zone(spark: SparkSession, sources, zone: RawZone, tables=TRACKED_
 
     Loads miss rows that were written late under an old date or without one, and never see
     that the source has deleted rows. One aggregation of both sides counts the copies of every
-    distinct row. If rows are only missing, they are appended as a delta. If the zone has
-    rows too many, the others are written as a new snapshot. The source is read once for
-    the comparison alone; what is added comes from its result. A second run finds nothing to do.
+    distinct row, and its result is kept: if rows are only missing, they are appended from there
+    as a delta, and if the zone has rows too many, a new snapshot is written from there. So the
+    source is read once, and no row is shuffled again. A second run finds nothing to do.
 
     Returns (table_name, rows_before, rows_added, rows_removed, rows_after).
     """
@@ -235,10 +235,11 @@ def repair_raw_zone(spark: SparkSession, sources, zone: RawZone, tables=TRACKED_
     for name in tables:
         stored = zone.read(name)
         path = f"{new_run_folder(spark, 'repair')}/{name}"
-        copies_apart(sources.table(name).select(*stored.columns), stored, "source_copies", "stored_copies").write.parquet(path)
-        apart = spark.read.parquet(path)
+        counted = count_copies(sources.table(name).select(*stored.columns), stored, "source_copies", "stored_copies")
+        counted.write.option("compression", "zstd").parquet(path)
+        rows = spark.read.parquet(path)
         missing, surplus = F.col("source_copies") - F.col("stored_copies"), F.col("stored_copies") - F.col("source_copies")
-        added, removed = apart.agg(
+        added, removed = rows.agg(
             F.coalesce(F.sum(F.greatest(missing, F.lit(0))), F.lit(0)),
             F.coalesce(F.sum(F.greatest(surplus, F.lit(0))), F.lit(0)),
         ).first()
@@ -246,11 +247,9 @@ def repair_raw_zone(spark: SparkSession, sources, zone: RawZone, tables=TRACKED_
         if added or removed:
             raise_flag(zone)
         if removed:
-            same = [stored[c].eqNullSafe(apart[c]) for c in stored.columns]
-            kept = stored.join(apart, same, "left_anti").unionByName(_repeated(apart, F.col("source_copies"), stored.columns))
-            _write_repaired(zone, name, kept, "snapshot")
+            _write_repaired(zone, name, _repeated(rows, F.col("source_copies"), stored.columns), "snapshot")
         elif added:
-            _write_repaired(zone, name, _repeated(apart, missing, stored.columns), "delta")
+            _write_repaired(zone, name, _repeated(rows, missing, stored.columns), "delta")
         out.append((name, before, int(added), int(removed), before + int(added) - int(removed)))
     return spark.createDataFrame(out, REPAIR_SUMMARY_DDL)
 

@@ -12,6 +12,9 @@ from promolake.schema import CURATED_COLUMNS, CURATED_DDL
 # Spark's built-in Avro file format, addressed by class name so no extra package is needed.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
+#: How files of the raw format are compressed. They hold whole rows of all tables.
+AVRO_OPTIONS = {"compression": "zstandard"}
+
 
 def write_raw(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows to a raw-zone folder in the row-oriented raw format.
@@ -19,7 +22,7 @@ def write_raw(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     ``mode`` is a Spark save mode: ``overwrite`` replaces the folder, ``append``
     adds files beside the existing ones, ``errorifexists`` refuses an existing folder.
     """
-    df.write.mode(mode).format(AVRO).save(path)
+    df.write.mode(mode).format(AVRO).options(**AVRO_OPTIONS).save(path)
 
 
 def append_raw_delta(delta: DataFrame, path: str) -> None:

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from promolake.functions.marks import format_mark
 from promolake.schema import UPDATE_COLUMN
-from promolake.sources.files import AVRO
+from promolake.sources.files import AVRO, AVRO_OPTIONS
 from promolake.sources.records import read_records
 
 COMMIT_DDL = (
@@ -147,7 +147,8 @@ class RawZone:
             metrics.append(format_mark(F.max(mark_column)).alias("mark"))
         obs = Observation(f"raw_{table}_{batch}")
         path = f"{self.folder(table)}/{location}" if location else self.batch_path(table, batch)
-        rows.observe(obs, *metrics).write.mode("overwrite").format(self.file_format).save(path)
+        options = AVRO_OPTIONS if self.file_format == AVRO else {}
+        rows.observe(obs, *metrics).write.mode("overwrite").format(self.file_format).options(**options).save(path)
         seen = obs.get
         return int(seen["rows"]), seen.get("mark")
 

@@ -107,6 +107,22 @@ def test_repair_counts_copies_and_runs_once(spark, scratch_dir, chain):
     assert all(r.rows_loaded == 0 for r in ingest.incremental_load(spark, chain, RawZone(spark, scratch_dir)).collect())
 
 
+def test_repaired_rows_are_written_without_another_shuffle(spark, scratch_dir, chain, monkeypatch):
+    zone = RawZone(spark, scratch_dir)
+    fact = chain.tables["sales_fact_1997"]
+    zone.write_batch("sales_fact_1997", fact.unionByName(_sales(fact, "1998-02-01")), "snapshot", "last_update_date")
+    plans, stage = [], RawZone.stage
+
+    def seen(self, table, rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(self, table, rows, *rest)
+
+    monkeypatch.setattr(RawZone, "stage", seen)
+    ingest.repair_raw_zone(spark, chain, zone, tables=["sales_fact_1997"])
+    assert normalized(zone.read("sales_fact_1997").collect()) == normalized(fact.collect())
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_expiry_frees_storage_and_readers_see_the_same(spark, scratch_dir, chain):
     zone = RawZone(spark, scratch_dir)
     fact = chain.tables["sales_fact_1997"]
