@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from promolake.schema import CURATED_COLUMNS, CURATED_DDL
+from promolake.settings import new_run_folder
 
 # Spark's built-in Avro file format, addressed by class name so no extra package is needed.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -68,16 +69,20 @@ def read_curated_csv(spark: SparkSession, path: str, schema: str = CURATED_DDL,
     )
 
 
-def limit_files(df: DataFrame, max_files: int) -> DataFrame:
+def limit_files(df: DataFrame, max_files: int, *order: str) -> DataFrame:
     """Bound the number of files a write produces without changing the rows.
 
-    A round-robin repartition adds one shuffle but keeps every upstream stage at
-    full parallelism; ``coalesce`` would instead shrink the whole upstream stage
-    to ``max_files`` tasks. Empty partitions write no file, so the bound holds.
+    One task writes a file and has to read all its rows. So all tasks first store the rows in
+    compressed columns, which take a fraction of shuffled rows, and ``max_files`` tasks then
+    copy those. Sorted by columns whose values repeat (``order``), they take the least; rows
+    are rebalanced for that, so that no task sorts many at once.
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    return df.repartition(max_files)
+    path = new_run_folder(df.sparkSession, "file-parts")
+    rows = df.hint("rebalance", order[0]).sortWithinPartitions(*order) if order else df
+    rows.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).coalesce(max_files)
 
 
 @contextmanager

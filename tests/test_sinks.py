@@ -48,6 +48,14 @@ def test_file_limit_bounds_data_files(spark, scratch_dir, limit):
     assert normalized(spark.read.parquet(path).collect()) == normalized(cleansed.collect())
 
 
+def test_limited_files_are_copied_from_sorted_columns(spark):
+    mixed = spark.range(0, 100_000, 1, 4).selectExpr("pmod(hash(id), 10) as a")
+    limited = files.limit_files(mixed, 2, "a")
+    read = [path.removeprefix("file:").replace("///", "/") for path in limited.inputFiles()]
+    assert read and sum(os.path.getsize(path) for path in read) < 10_000
+    assert normalized(limited.groupBy("a").count().collect()) == normalized(mixed.groupBy("a").count().collect())
+
+
 def test_curated_csv_fails_on_a_malformed_file(spark, scratch_dir):
     agg = jobs.curated_aggregate(FileSources(spark, data_dir("sf0.001")))
     path = f"{scratch_dir}/curated"
