@@ -14,7 +14,9 @@ show which of its windows have been there before.
 Where so many segments share a name that a shard could outgrow its task, they are first
 compared with the segment of the smallest id. Windows that both have are settled. The rest
 lies left or right of where the two part, and gets a new name from the words up to there,
-so that only segments that go on alike meet again.
+so that only segments that go on alike meet again. A passage that repeats the same words over
+and over, such as a line printed many times, has few different windows: they take one row,
+however long it is.
 """
 
 from __future__ import annotations
@@ -41,7 +43,8 @@ TOGETHER = 1 << 19
 CROWDED = 500
 
 SEGMENT = "doc_id long, text_id long, name long, words_id long, start int, windows int"
-PART = f"{SEGMENT}, anchor int, words binary, known boolean"
+#: ``further``: the same windows come again and again, without a gap, up to so many words later.
+PART = f"{SEGMENT}, anchor int, further int, words binary, known boolean"
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "boolean": pa.bool_()}
 PART_SCHEMA = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (column.split() for column in PART.split(", "))])
 
@@ -145,15 +148,40 @@ def part_of(row: dict, name: int, words: np.ndarray, first: int, end: int, ancho
         "start": row["start"] + first,
         "windows": end - first,
         "anchor": anchor - first,
+        "further": row["further"],
         "words": kept.tobytes(),
         "known": known,
     }
 
 
+def same(own: np.ndarray, other: np.ndarray) -> int:
+    """How many leading values are equal."""
+    size = min(len(own), len(other))
+    differ = np.flatnonzero(own[:size] != other[:size])
+    return int(differ[0]) if len(differ) else size
+
+
+def choose_anchors(words: np.ndarray, anchors: np.ndarray, window: int) -> np.ndarray:
+    """For each window one of the places in it where the given run starts.
+
+    It is the first, or the last if the window starts amid words that repeat up to the second.
+    So all windows that reach into such a repetition from one side have the same anchor. Equal
+    windows have theirs at the same word.
+    """
+    starts = np.arange(len(words) - window + 1)
+    first = np.searchsorted(anchors, starts)
+    last = np.searchsorted(anchors, starts + window - RUN, "right") - 1
+    amid = np.full(len(anchors), -1)
+    for k in np.unique(first[first < last]).tolist():
+        here, after = anchors[k], anchors[k + 1]
+        amid[k] = same(words[max(0, here - window) : here][::-1], words[max(0, after - window) : after][::-1])
+    return anchors[np.where((first < last) & (anchors[first] - starts <= amid[first]), last, first)]
+
+
 def anchor_segments(passages: DataFrame, window: int) -> DataFrame:
-    """Cut passages where the run that names their windows comes again.
+    """Cut passages so that all windows of a row have the run that names them at ``anchor``.
 
-    All windows of a row then have the same run at ``anchor``, the first of that hash in each.
+    Neighbouring rows of the same words are one, with ``further``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,24 +190,20 @@ def anchor_segments(passages: DataFrame, window: int) -> DataFrame:
             for row in batch.to_pylist():
                 words = np.frombuffer(row["words"], np.uint64)
                 at = np.arange(len(words) - RUN + 1)
-                first = 0
-                for anchor in np.flatnonzero(spans(words, at, at + RUN).view(np.int64) == row["name"]).tolist():
-                    end = min(anchor, len(words) - window) + 1
-                    if first < end:
-                        found.append(part_of(row, row["name"], words, first, end, anchor, window))
-                    first = end
+                anchors = np.flatnonzero(spans(words, at, at + RUN).view(np.int64) == row["name"])
+                chosen = choose_anchors(words, anchors, window)
+                starts = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
+                ends = np.append(starts[1:], len(chosen))
+                looks = np.stack([spans(words, starts, ends - 1 + window).view(np.int64), ends - starts, chosen[starts] - starts])
+                heads = np.flatnonzero(np.append(True, (looks[:, 1:] != looks[:, :-1]).any(axis=0)))
+                further = starts[np.append(heads[1:], len(starts)) - 1] - starts[heads]
+                for first, end, more in zip(starts[heads].tolist(), ends[heads].tolist(), further.tolist(), strict=True):
+                    found.append(part_of(row | {"further": more}, row["name"], words, first, end, int(chosen[first]), window))
             yield pa.RecordBatch.from_pylist(found, PART_SCHEMA)
 
     return passages.mapInArrow(run, PART).drop("known")
 
 
-def same(own: np.ndarray, other: np.ndarray) -> int:
-    """How many leading values are equal."""
-    size = min(len(own), len(other))
-    differ = np.flatnonzero(own[:size] != other[:size])
-    return int(differ[0]) if len(differ) else size
-
-
 def divide_crowd(crowd: DataFrame, window: int) -> DataFrame:
     """Compare anchored segments with the one of their name that has the smallest id.
 
@@ -216,17 +240,18 @@ def divide_crowd(crowd: DataFrame, window: int) -> DataFrame:
 
 def match_shards(passages: DataFrame, window: int) -> DataFrame:
     """(doc_id, text_id, start, end) of words in windows that an earlier document of the shard has."""
+    columns = ["name", "doc_id", "text_id", "start", "further", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in each_group(batches, "name"):
             known, found = SuffixAutomaton(), []
-            rows = zip(*(shard.column(name).to_pylist() for name in ("doc_id", "text_id", "start", "words")), strict=True)
+            rows = zip(*(shard.column(name).to_pylist() for name in columns[1:]), strict=True)
             for _, same in groupby(rows, key=lambda row: row[0]):
                 fresh = []
-                for doc_id, text_id, start, words in same:
+                for doc_id, text_id, start, further, words in same:
                     symbols = np.frombuffer(words, np.int64).tolist()
                     ends = [at + 1 for at, size in enumerate(known.matches(symbols)) if size >= window]
-                    found += [(doc_id, text_id, start + end - window, start + end) for end in ends]
+                    found += [(doc_id, text_id, start + end - window, start + end + further) for end in ends]
                     if len(ends) < len(symbols) - window + 1:
                         fresh.append(symbols)
                 for number, symbols in enumerate(fresh):
@@ -237,7 +262,7 @@ def match_shards(passages: DataFrame, window: int) -> DataFrame:
                 arrays = [pa.array(doc_ids, pa.int64()), pa.array(text_ids, pa.int64()), pa.array(starts, pa.int32())]
                 yield pa.RecordBatch.from_arrays([*arrays, pa.array(ends, pa.int32())], ["doc_id", "text_id", "start", "end"])
 
-    sorted_rows = gathered(passages.select("name", "doc_id", "text_id", "start", "words"), "name", ["doc_id", "text_id", "start"])
+    sorted_rows = gathered(passages.select(*columns), "name", ["doc_id", "text_id", "start"])
     return sorted_rows.mapInArrow(run, "doc_id long, text_id long, start int, end int")
 
 
@@ -245,11 +270,12 @@ def repeated_words(texts: DataFrame, window: int) -> DataFrame:
     """(doc_id, text_id, start, end) of words in windows that a document with a smaller id has."""
 
     def covered(segments: DataFrame) -> DataFrame:
-        return segments.select("doc_id", "text_id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
+        end = F.col("start") + F.col("further") + F.col("windows") + window - 1
+        return segments.select("doc_id", "text_id", "start", end.alias("end"))
 
     segments = saved(sort_out(saved(find_segments(texts, window), "windows")), "repeats")
-    gone = covered(segments.where("seen"))
-    passages = cut_passages(texts, segments.where("not seen and rivals > 1"), window)
+    gone = covered(segments.where("seen").withColumn("further", F.lit(0)))
+    passages = cut_passages(texts, segments.where("not seen and rivals > 1"), window).withColumn("further", F.lit(0))
     if segments.where(~F.col("seen") & (F.col("rivals") > CROWDED)).isEmpty():
         return gone.unionByName(match_shards(passages, window))
     passages = saved(passages, "passages")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from promolake.llm import components, repeats, similar, warc, webtext
 from promolake.llm.components import connected_components
+from promolake.llm.hashing import hash_words, spans
 from promolake.settings import new_run_folder
 
 
@@ -124,6 +126,34 @@ def test_a_frequent_passage_takes_one_row_a_document(spark, monkeypatch):
         assert sizes[0][1] <= sizes[0][0]
 
 
+def test_a_line_printed_many_times_takes_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+    chance = random.Random(12)
+    word = lambda: "".join(chance.choices("abcdefgh", k=5))
+
+    def lowest_run(line: str) -> int:
+        data = np.frombuffer((line * repeats.RUN * 2).encode(), np.uint8)
+        hashes, _ = hash_words(data, np.array([0, len(data)]))
+        return int(spans(hashes, np.arange(3), np.arange(3) + repeats.RUN).min())
+
+    # Windows that reach beyond the lines are named after them as well, so all documents differ there.
+    line = min((f"{word()} {word()} {word()} " for _ in range(2000)), key=lowest_run)
+    around = lambda: " ".join(word() for _ in range(60))
+    sizes, divide = [], repeats.divide_crowd
+
+    def watched(crowd, window):
+        parts = divide(crowd, window)
+        sizes.append((crowd.count(), parts.count()))
+        return parts
+
+    monkeypatch.setattr(repeats, "divide_crowd", watched)
+    rows = [(k, f"{around()} {line * (100 + k % 3)}{around()}") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row.doc_id: row.kept for row in repeats.remove_repeats(docs).collect()} == without_repeats(rows, 50)
+    assert sizes
+    assert sum(crowd + parts for crowd, parts in sizes) <= 15 * len(rows)
+
+
 def test_repeating_words_and_branching_passages_are_divided(spark, monkeypatch):
     monkeypatch.setattr(repeats, "CROWDED", 1)
     chance = random.Random(9)
